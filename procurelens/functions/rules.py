@@ -6,9 +6,9 @@ in days. Rules are tried in list order and the first match wins. Matching is
 case-sensitive and ``\\d`` is ASCII-only, so ``DELAYED`` matches ``DELAY`` while
 ``delay``, a leading blank or a no-break space after the date match nothing.
 
-The whole rule list compiles into one CASE expression that runs inside
+The whole rule list compiles into native expressions that run inside
 whole-stage code generation; patterns are literals, so each compiles once per
-task.
+task and is tried once per comment.
 """
 
 from __future__ import annotations
@@ -62,13 +62,24 @@ def _anchored(pattern: str) -> str:
 
 
 def rule_index(comment: Column | str, rules: Sequence[CommentRule] = DEFAULT_RULES) -> Column:
-    """0-based index of the first rule the comment matches, null if none."""
+    """1-based position of the first rule the comment matches, 0 if none.
+
+    Built as ``array_position`` over the match flags rather than a CASE chain:
+    the index is never null and is not itself a CASE, so the optimizer cannot
+    push comparisons on it into branches and every pattern is tried exactly
+    once per row."""
     c = _col(comment)
+    flags = [F.coalesce(c.rlike(_anchored(r.pattern)), F.lit(False)) for r in rules]
+    if not flags:
+        return F.lit(0)
+    return F.array_position(F.array(*flags), True).cast("int")
+
+
+def _pick(idx: Column, values: Sequence[Column]) -> Column:
     expr = None
-    for i, rule in enumerate(rules):
-        cond = c.rlike(_anchored(rule.pattern))
-        expr = F.when(cond, F.lit(i)) if expr is None else expr.when(cond, F.lit(i))
-    return expr if expr is not None else F.lit(None).cast("int")
+    for i, v in enumerate(values, start=1):
+        expr = F.when(idx == i, v) if expr is None else expr.when(idx == i, v)
+    return expr if expr is not None else F.lit(None)
 
 
 def classify_comment(
@@ -78,22 +89,17 @@ def classify_comment(
     """Struct ``(rule, validity_days, date_text, comment_date, expires)`` for a comment.
 
     ``rule`` is null when no rule matches; ``comment_date`` is null when the
-    captured date is not a real date (31/02, 00/13, year 0).
+    captured date is not a real date (31/02, 00/13, year 0). Only the matched
+    rule's pattern is run again to capture the date.
     """
     c = _col(comment)
     idx = rule_index(c, rules)
-    names = F.array(*[F.lit(r.name) for r in rules])
-    days = F.array(*[F.lit(r.validity) for r in rules])
-    date_text = None
-    for i, rule in enumerate(rules):
-        piece = F.regexp_extract(c, _anchored(rule.pattern), 1)
-        date_text = (
-            F.when(idx == i, piece) if date_text is None else date_text.when(idx == i, piece)
-        )
+    name = F.get(F.array(*[F.lit(r.name) for r in rules]), idx - 1)
+    validity = F.get(F.array(*[F.lit(r.validity) for r in rules]), idx - 1)
+    date_text = _pick(idx, [F.regexp_extract(c, _anchored(r.pattern), 1) for r in rules])
     comment_date = parse_day_first(date_text)
-    validity = F.element_at(days, idx + 1)
     return F.struct(
-        F.element_at(names, idx + 1).alias("rule"),
+        name.alias("rule"),
         validity.alias("validity_days"),
         date_text.alias("date_text"),
         comment_date.alias("comment_date"),

@@ -20,9 +20,13 @@ def attach_comments(lines: DataFrame, comments: DataFrame) -> DataFrame:
 
     Each matching comment gives one row (two buyers' notes on one line give two
     rows); a line without any gives one row with null comment. Comments with a
-    null key or naming no line of the batch do not appear. Both sides are
-    hash-partitioned on the line key, which the snapshot window already did for
-    the lines.
+    null key or naming no line of the batch do not appear.
+
+    Lines are unique per key, but one key may carry very many comments. The
+    join is therefore planned as an inner join (whose skewed partitions
+    adaptive execution can split) plus the lines with no comment key (an
+    anti-join against the distinct comment keys, which collapse map-side).
+    Both reuse the lines' partitioning by the key from the snapshot window.
     """
     c = comments.select(
         *SNAPSHOT_KEY,
@@ -30,7 +34,16 @@ def attach_comments(lines: DataFrame, comments: DataFrame) -> DataFrame:
         F.col("source_row").alias("comment_row"),
         "comment",
     )
-    return lines.join(c, on=list(SNAPSHOT_KEY), how="left")
+    keys = list(SNAPSHOT_KEY)
+    matched = lines.join(c, on=keys, how="inner")
+    commented = comments.select(*SNAPSHOT_KEY).distinct()
+    alone = lines.join(commented, on=keys, how="left_anti").select(
+        *lines.columns,
+        F.lit(None).cast("string").alias("comment_file"),
+        F.lit(None).cast("bigint").alias("comment_row"),
+        F.lit(None).cast("string").alias("comment"),
+    )
+    return matched.select(*alone.columns).unionByName(alone)
 
 
 def validate_comments(

@@ -138,17 +138,30 @@ def orphan_comments(spark: SparkSession, root: str) -> DataFrame:
     return seen.select("batch_date", "source_file", "source_row", *LINE_KEY, "last_seen")
 
 
+def note_set_fingerprint(comments: DataFrame) -> DataFrame:
+    """Per ``(batch_date, po, pos, ev)``: an order-free fingerprint of the set of
+    distinct non-null comment texts (count, total length and two independent
+    64-bit hash sums), built with map-side combined aggregations instead of
+    collecting the texts, so a line with very many notes costs no memory.
+    Equal sets give equal fingerprints; different sets collide with
+    probability about 2^-128."""
+    distinct = comments.where(F.col("comment").isNotNull()).select(*SNAPSHOT_KEY, "comment").distinct()
+    return distinct.groupBy(*SNAPSHOT_KEY).agg(
+        F.struct(
+            F.count(F.lit(1)).alias("n"),
+            F.sum(F.length("comment").cast("bigint")).alias("chars"),
+            F.sum(F.xxhash64(F.lit("a"), "comment").cast("decimal(38,0)")).alias("h1"),
+            F.sum(F.xxhash64(F.lit("b"), "comment").cast("decimal(38,0)")).alias("h2"),
+        ).alias("notes")
+    )
+
+
 def stale_comments(spark: SparkSession, root: str, min_streak: int = 4) -> DataFrame:
     """Open lines whose note set has stayed the same for ``min_streak`` or more
     consecutive weeks (gaps-and-islands over the weekly snapshots)."""
     inputs = WeeklyInputs.load(spark, root)
     lines = snapshots.with_delivered(snapshots.weekly_lines(inputs.po_lines)).where(~F.col("delivered"))
-    notes = (
-        snapshots.weekly_comments(inputs.buyer_comments)
-        .where(F.col("comment").isNotNull())
-        .groupBy(*SNAPSHOT_KEY)
-        .agg(F.array_sort(F.collect_set("comment")).alias("notes"))
-    )
+    notes = note_set_fingerprint(snapshots.weekly_comments(inputs.buyer_comments))
     open_noted = lines.select(*SNAPSHOT_KEY).join(notes, list(SNAPSHOT_KEY))
     week_no = F.floor(F.datediff(F.col("batch_date"), F.lit("1970-01-05").cast("date")) / 7)
     by_notes = Window.partitionBy(*LINE_KEY, "notes").orderBy("batch_date")
@@ -236,15 +249,17 @@ def snapshot_key_conflicts(spark: SparkSession, root: str) -> DataFrame:
     """Line keys landed more than once in a week, with the file that stands."""
     rows = landed_once(Tables(spark, root).po_lines.where(F.col("po").isNotNull()))
     content = [c for c in rows.columns if c not in ("source_file", "source_row", "loaded_at") + SNAPSHOT_KEY]
-    # A window count keeps keys with null parts together (a join would not).
-    repeated = rows.withColumn(
-        "_n", F.count(F.lit(1)).over(Window.partitionBy(*SNAPSHOT_KEY))
-    ).where(F.col("_n") > 1)
-    return repeated.groupBy(*SNAPSHOT_KEY).agg(
-        F.count(F.lit(1)).alias("row_count"),
-        F.count_distinct("source_file").alias("file_count"),
-        F.max_by("source_file", F.struct("loaded_at", "source_file", "source_row")).alias("winning_file"),
-        (F.count_distinct(F.struct(*content)) > 1).alias("differing"),
+    # One aggregation: map-side combined, so a key landed very many times is
+    # not gathered in one task; grouping keeps keys with null parts together.
+    return (
+        rows.groupBy(*SNAPSHOT_KEY)
+        .agg(
+            F.count(F.lit(1)).alias("row_count"),
+            F.count_distinct("source_file").alias("file_count"),
+            F.max_by("source_file", F.struct("loaded_at", "source_file", "source_row")).alias("winning_file"),
+            (F.count_distinct(F.struct(*content)) > 1).alias("differing"),
+        )
+        .where(F.col("row_count") > 1)
     )
 
 

@@ -77,18 +77,20 @@ def catalog_variants_frame(
 
 def latest_prices(price_listing: DataFrame) -> DataFrame:
     """Each variant's latest listing date and every distinct price listed that
-    day (a null price is a row). Exact repeats collapse before the shuffle."""
+    day (a null price is a row).
+
+    Exact repeats collapse map-side; the latest date per variant is an
+    aggregate (map-side combined, so a variant with very many listings is not
+    gathered in one task) joined back on ``(variant, date)``."""
     dated = (
         price_listing.where(F.col("clothes_attributes_id").isNotNull() & F.col("listed").isNotNull())
         .select("clothes_attributes_id", "listed", "price")
         .distinct()
     )
-    w = Window.partitionBy("clothes_attributes_id")
-    return (
-        dated.withColumn("latest_date", F.max("listed").over(w))
-        .where(F.col("listed") == F.col("latest_date"))
-        .select("clothes_attributes_id", "latest_date", "price")
-    )
+    latest = dated.groupBy("clothes_attributes_id").agg(F.max("listed").alias("latest_date"))
+    return dated.join(
+        latest.withColumnRenamed("latest_date", "listed"), ["clothes_attributes_id", "listed"]
+    ).select("clothes_attributes_id", F.col("listed").alias("latest_date"), "price")
 
 
 def current_prices(price_listing: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from procurelens.functions.dates import due_timestamp, receipt_date
 from procurelens.functions.flags import safe_ratio
 from procurelens.operators import enrich, kpis, snapshots
+from procurelens.operators.ranking import dense_rank_desc
 from procurelens.operators.snapshots import LINE_KEY, SNAPSHOT_KEY, is_due_last_week, is_late, landed_once
 from procurelens.plans.history import DEFAULT_END, DEFAULT_START, history_frame
 from procurelens.plans.weekly import WeeklyInputs
@@ -153,10 +154,8 @@ def supplier_scorecard(spark: SparkSession, root: str) -> DataFrame:
         F.coalesce(F.col("notifications"), F.lit(0).cast("bigint")).alias("notifications"),
         safe_ratio("delivered", "scheduled").alias("otd"),
     )
-    # One row per supplier: the ranking runs over the supplier dimension.
-    rank = F.dense_rank().over(Window.orderBy(F.col("otd").desc()))
-    return card.withColumn(
-        "otd_rank", F.when(F.col("otd").isNotNull(), rank).cast("int")
+    return dense_rank_desc(card, "otd", "otd_rank").select(
+        "supplier_id", "weeks", "scheduled", "delivered", "late", "notifications", "otd", "otd_rank"
     )
 
 

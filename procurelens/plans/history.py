@@ -34,9 +34,8 @@ from procurelens.plans.weekly import (
     kpi_all_frame,
     po_comments_frame,
     po_final_frame,
-    qn_final_frame,
 )
-from procurelens.operators import snapshots
+from procurelens.operators import quality, snapshots
 from procurelens.session import work_folder
 from procurelens.sources.sinks import append_partitioned, write_weekly, write_whole
 from procurelens.sources.tables import Tables
@@ -63,18 +62,30 @@ def run_week(
         f"{out}/comments", fmt,
     )
     write_weekly(po_comments_frame(inputs).select(*PO_COMMENTS_COLUMNS), f"{out}/po_comments", fmt)
-    write_weekly(po_final_frame(inputs), f"{out}/po_final", "parquet")
-    write_weekly(snapshots.weekly_notifications(inputs.quality_notes), f"{out}/quality_notifications", fmt)
-    write_weekly(qn_final_frame(inputs), f"{out}/qn_final", "parquet")
+    facts = po_final_frame(inputs)
+    write_weekly(facts, f"{out}/po_final", "parquet")
     day = batch_date if isinstance(batch_date, dt.date) else dt.date.fromisoformat(batch_date)
-    po_final = spark.read.parquet(f"{out}/po_final").where(F.col("batch_date") == F.lit(day))
-    qn_final = spark.read.parquet(f"{out}/qn_final").where(F.col("batch_date") == F.lit(day))
+    # Read back with the known schema: a week may have written no rows.
+    po_final = spark.read.schema(facts.schema).parquet(f"{out}/po_final").where(
+        F.col("batch_date") == F.lit(day)
+    )
+    notifications = snapshots.weekly_notifications(inputs.quality_notes)
+    write_weekly(notifications, f"{out}/quality_notifications", fmt)
+    # Positions come from the stored facts, so the snapshot is not rebuilt.
+    attributed = quality.attribute_notifications(notifications, quality.first_event_per_position(po_final))
+    write_weekly(attributed, f"{out}/qn_final", "parquet")
+    qn_final = spark.read.schema(attributed.schema).parquet(f"{out}/qn_final").where(
+        F.col("batch_date") == F.lit(day)
+    )
     write_weekly(kpis.kpi_deliveries(po_final), f"{out}/kpi_deliveries", fmt)
     write_weekly(kpis.kpi_late_parts(po_final), f"{out}/kpi_late_parts", fmt)
     write_weekly(kpis.kpi_comment_rate(po_final), f"{out}/kpi_comment_rate", fmt)
     write_weekly(kpis.kpi_rejections(qn_final), f"{out}/kpi_rejections", fmt)
-    write_weekly(kpis.kpi_stacked(po_final, qn_final), f"{out}/kpi_all", "parquet")
-    return spark.read.parquet(f"{out}/kpi_all").where(F.col("batch_date") == F.lit(day))
+    stacked = kpis.kpi_stacked(po_final, qn_final)
+    write_weekly(stacked, f"{out}/kpi_all", "parquet")
+    return spark.read.schema(stacked.schema).parquet(f"{out}/kpi_all").where(
+        F.col("batch_date") == F.lit(day)
+    )
 
 
 class HistoryStore:

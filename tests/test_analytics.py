@@ -107,3 +107,19 @@ def test_weekly_late_forecast_has_one_row_per_area(spark, small_dir):
     f = analytics.weekly_late_forecast(spark, small_dir)
     assert f.count() == f.select("area").distinct().count() > 0
     assert f.where(F.col("forecast_late") < 0).count() == 0
+
+
+def test_dense_rank_matches_window_rank(spark):
+    from pyspark.sql import Window
+
+    from procurelens.operators.ranking import dense_rank_desc
+
+    # made-up scores with ties and nulls, spread over several partitions
+    rows = [(i, None if i % 7 == 0 else float((i * 37) % 23)) for i in range(200)]
+    df = spark.createDataFrame(rows, "id int, score double").repartition(5)
+    got = {r["id"]: r["rank"] for r in dense_rank_desc(df, "score").collect()}
+    want = {
+        r["id"]: (r["rank"] if r["score"] is not None else None)
+        for r in df.withColumn("rank", F.dense_rank().over(Window.orderBy(F.col("score").desc()))).collect()
+    }
+    assert got == want

@@ -72,3 +72,20 @@ def test_area_rates_between_zero_and_one(spark, small_dir):
 def test_ordered_positions_have_no_gaps(spark, small_dir):
     pos = [r[0] for r in reports.area_report_ordered(spark, small_dir).select("position").collect()]
     assert sorted(pos) == list(range(1, len(pos) + 1))
+
+
+def test_run_week_writes_every_stage_and_matches_the_plan(spark, small_dir, tmp_path):
+    from procurelens.plans import weekly
+
+    out = str(tmp_path / "weekly")
+    stored = history.run_week(spark, small_dir, out, "2026-03-02")
+    want = weekly.kpi_all_stacked(spark, small_dir, "2026-03-02")
+    assert sorted(stored.select(*want.columns).collect()) == sorted(want.collect())
+    qn_want = weekly.qn_final_attributed(spark, small_dir).where("batch_date = DATE'2026-03-02'")
+    qn = spark.read.schema(qn_want.schema).parquet(out + "/qn_final").where("batch_date = DATE'2026-03-02'")
+    assert sorted(qn.select(*qn_want.columns).collect()) == sorted(qn_want.collect())
+    import os
+
+    for name in ("purchase_orders", "comments", "po_comments", "po_final", "quality_notifications",
+                 "qn_final", "kpi_deliveries", "kpi_late_parts", "kpi_comment_rate", "kpi_rejections", "kpi_all"):
+        assert os.path.isdir(os.path.join(out, name))

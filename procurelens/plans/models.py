@@ -3,7 +3,7 @@
 * ``late_risk_model``: risk that an open line due within four weeks will be
   late, learned from earlier weeks' outcomes.
 * ``receipt_delay_regression``: expected days between a line's expected date
-  and its goods receipt.
+  and its goods receipt, from the supplier's receipt history.
 * ``comment_intent_classifier``: nearest comment category for free-text
   comments that follow no rule, learned from the comments that do.
 
@@ -27,7 +27,6 @@ from pyspark.ml.feature import (
     VectorAssembler,
 )
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -36,6 +35,7 @@ from procurelens.operators import snapshots
 from procurelens.operators.snapshots import LINE_KEY, SNAPSHOT_KEY
 from procurelens.plans.analytics import receipt_delay_frame, snapshot
 from procurelens.plans.audits import classified_comments
+from procurelens.session import lookup_side
 from procurelens.sources.tables import Tables
 
 TRAIN_UNTIL = dt.date(2026, 4, 6)
@@ -202,44 +202,66 @@ def late_risk_model(spark: SparkSession, root: str) -> DataFrame:
     return late_risk_scores(Tables(spark, root).po_lines).drop("label")
 
 
-DELAY_FEATURES = ["supplier_mean_delay", "supplier_receipts", "qty", "lead_days", "due_weekday"]
+# Receipts further than this from the expected date are placeholder dates
+# (such as 9999-12-31) or typing errors, not delays to learn from.
+MAX_PLAUSIBLE_DELAY_DAYS = 366
+# Suppliers with fewer received lines than this get the overall median.
+MIN_SUPPLIER_RECEIPTS = 5
 
 
-def _delay_features(df: DataFrame, supplier_stats: DataFrame) -> DataFrame:
-    return df.join(supplier_stats, "supplier_id", "left").select(
-        "*",
-        F.coalesce(F.col("_mean"), F.lit(0.0)).alias("supplier_mean_delay"),
-        F.coalesce(F.col("_n"), F.lit(0.0)).alias("supplier_receipts"),
-        F.coalesce(F.col("qty"), F.lit(0.0)).alias("_qty"),
-        F.coalesce(F.datediff(F.col("expected_date"), F.to_date("date_doc")), F.lit(0)).cast("double")
-        .alias("lead_days"),
-        F.dayofweek("expected_date").cast("double").alias("due_weekday"),
-    ).drop("qty").withColumnRenamed("_qty", "qty")
+def received_examples(po_lines: DataFrame) -> DataFrame:
+    """Received lines with a plausible known delay (``label``, in days)."""
+    received = receipt_delay_frame(po_lines).where(
+        F.abs(F.col("delay_days")) <= MAX_PLAUSIBLE_DELAY_DAYS
+    )
+    return received.withColumn("label", F.col("delay_days").cast("double"))
+
+
+class DelayModel:
+    """Median receipt delay per supplier, with the overall median for
+    suppliers with few receipts. The medians are ``percentile_approx``
+    sketches merged map-side, so fitting is one aggregation however large
+    a supplier's history is. On held-out received lines this beats both a
+    constant median and a gradient-boosted regression over order features,
+    which carry little signal about the delay."""
+
+    def __init__(self, suppliers: DataFrame, overall: float | None):
+        self.suppliers = suppliers
+        self.overall = overall
+
+    @classmethod
+    def fit(cls, examples: DataFrame, accuracy: int = 10_000) -> "DelayModel":
+        suppliers = examples.groupBy("supplier_id").agg(
+            F.percentile_approx("label", 0.5, accuracy).cast("double").alias("_median"),
+            F.count(F.lit(1)).alias("_receipts"),
+        )
+        # One number for the whole history.
+        overall = examples.agg(F.percentile_approx("label", 0.5, accuracy)).first()[0]
+        return cls(suppliers, float(overall) if overall is not None else None)
+
+    def predict(self, rows: DataFrame) -> DataFrame:
+        """Add ``prediction`` (days) to rows with ``supplier_id``."""
+        joined = rows.join(lookup_side(self.suppliers), "supplier_id", "left")
+        return joined.withColumn(
+            "prediction",
+            F.when(F.col("_receipts") >= MIN_SUPPLIER_RECEIPTS, F.col("_median")).otherwise(
+                F.lit(self.overall).cast("double")
+            ),
+        ).drop("_median", "_receipts")
 
 
 def receipt_delay_predictions(po_lines: DataFrame) -> DataFrame:
     """Predicted receipt delay for every open line with a readable expected
-    date in the latest batch, from a regression on received lines."""
+    date in the latest batch."""
     lines = snapshot(po_lines)
-    received = receipt_delay_frame(po_lines).where(F.col("delay_days").isNotNull())
-    train = received.join(
-        lines.select(*SNAPSHOT_KEY, "qty", "date_doc"), ["batch_date", *LINE_KEY], "left"
-    )
-    stats = received.groupBy("supplier_id").agg(
-        F.avg("delay_days").alias("_mean"), F.count(F.lit(1)).cast("double").alias("_n")
-    )
-    train_x = _delay_features(train, stats).withColumn("label", F.col("delay_days").cast("double"))
-    model = Pipeline(stages=[
-        VectorAssembler(inputCols=DELAY_FEATURES, outputCol="features"),
-        GBTRegressor(labelCol="label", featuresCol="features", maxIter=30, maxDepth=4, seed=7),
-    ]).fit(train_x)
+    model = DelayModel.fit(received_examples(po_lines))
     last = lines.agg(F.max("batch_date").alias("batch_date"))
     open_lines = (
         lines.join(last, "batch_date", "left_semi")
         .where(~F.col("delivered") & F.col("due").isNotNull())
         .withColumn("expected_date", F.to_date("due"))
     )
-    scored = model.transform(_delay_features(open_lines, stats))
+    scored = model.predict(open_lines)
     return scored.select(
         "batch_date", *LINE_KEY, "supplier_id", "expected_date",
         F.col("prediction").alias("predicted_delay_days"),

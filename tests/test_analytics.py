@@ -123,3 +123,30 @@ def test_dense_rank_matches_window_rank(spark):
         for r in df.withColumn("rank", F.dense_rank().over(Window.orderBy(F.col("score").desc()))).collect()
     }
     assert got == want
+
+
+def test_forecast_matches_least_squares_by_hand(spark, small_dir):
+    import numpy as np
+
+    from procurelens.plans.history import history_frame
+    from procurelens.plans.weekly import WeeklyInputs
+
+    hist = history_frame(spark, WeeklyInputs.load(spark, small_dir))
+    series = {}
+    for r in hist.groupBy("area", "batch_date").agg(F.sum("late").alias("late")).collect():
+        series.setdefault(r["area"], []).append((r["batch_date"], r["late"]))
+    got = {r["area"]: r for r in analytics.area_late_forecast(hist).collect()}
+    assert set(got) == set(series)
+    for area, points in series.items():
+        points.sort()
+        last = points[-1][0]
+        recent = [((d - last).days / 7, v) for d, v in points if (last - d).days < 56]
+        x = np.array([p[0] for p in recent])
+        y = np.array([p[1] for p in recent], dtype=float)
+        if len(recent) >= 2 and np.ptp(x) > 0:
+            slope, intercept = np.polyfit(x, y, 1)
+            want = max(intercept + slope, 0.0)
+        else:
+            want = max(float(y.mean()), 0.0)
+        assert abs(got[area]["forecast_late"] - want) < 1e-6
+        assert got[area]["weeks_used"] == len(recent)

@@ -69,3 +69,15 @@ def test_receipt_delay_regression_scores_open_lines(spark, small_dir):
     assert out.count() > 0
     assert out.where(F.col("predicted_delay_days").isNull()).count() == 0
     assert out.select("batch_date").distinct().count() == 1
+
+
+def test_delay_model_beats_constant_median_on_held_out_lines(spark, medium_dir):
+    ex = models.received_examples(spark.read.parquet(medium_dir + "/po_lines.parquet")).cache()
+    fold = F.pmod(F.xxhash64("po", "pos", "ev"), F.lit(5))
+    train, test = ex.where(fold != 0), ex.where(fold == 0)
+    model = models.DelayModel.fit(train)
+    mae = model.predict(test).agg(F.avg(F.abs(F.col("prediction") - F.col("label")))).first()[0]
+    median = train.approxQuantile("label", [0.5], 0.0)[0]
+    baseline = test.agg(F.avg(F.abs(F.lit(median) - F.col("label")))).first()[0]
+    assert test.count() > 100
+    assert mae <= baseline

@@ -21,7 +21,7 @@ import time
 from typing import Iterable, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from procurelens.functions.dates import batch_calendar, calendar_dates, week_label
@@ -256,6 +256,45 @@ def kpi_all_weeks(
     return build_history(spark, WeeklyInputs.load(spark, root), path, start, end)
 
 
+def landing_steps(inputs: WeeklyInputs, dates: Sequence[dt.date], cutoffs: Sequence[dt.datetime]) -> list:
+    """Landing watermark of every batch date after each replay step, in one job.
+
+    An input file row becomes visible at the first step whose cutoff is after
+    its ``loaded_at``. Per batch date and step this gives the latest landing
+    and the number of files seen so far (running sums over the steps); only
+    steps where a batch changed are returned: at most ``len(dates) x
+    (len(cutoffs) + 1)`` rows, bounded by the calendar."""
+    events = (
+        for_batches(inputs.po_lines, dates).select("batch_date", "source_file", "loaded_at")
+        .unionByName(for_batches(inputs.buyer_comments, dates).select("batch_date", "source_file", "loaded_at"))
+        .unionByName(for_batches(inputs.quality_notes, dates).select("batch_date", "source_file", "loaded_at"))
+    )
+    marks = F.array(*[F.lit(c) for c in cutoffs])
+    step = F.size(F.filter(marks, lambda c: c <= F.col("loaded_at")))
+    files = events.withColumn("step", step).groupBy("batch_date", "source_file").agg(
+        F.min("step").alias("first_step"), F.max("loaded_at").alias("_last"),
+        F.max_by("step", "loaded_at").alias("_last_step"),
+    )
+    per_step = (
+        events.withColumn("step", step)
+        .groupBy("batch_date", "step")
+        .agg(F.max("loaded_at").alias("landed"))
+        .join(
+            files.groupBy("batch_date", F.col("first_step").alias("step")).agg(
+                F.count(F.lit(1)).alias("new_files")
+            ),
+            ["batch_date", "step"], "full",
+        )
+    )
+    w = Window.partitionBy("batch_date").orderBy("step").rowsBetween(Window.unboundedPreceding, 0)
+    running = per_step.select(
+        "batch_date", "step",
+        F.max("landed").over(w).alias("inputs_landed"),
+        F.sum(F.coalesce(F.col("new_files"), F.lit(0))).over(w).cast("bigint").alias("input_files"),
+    )
+    return running.collect()
+
+
 def kpi_history_incremental(
     spark: SparkSession,
     root: str,
@@ -267,25 +306,47 @@ def kpi_history_incremental(
     when late files change it.
 
     Landing is replayed from ``loaded_at``: after each batch date of the range
-    (in increasing order) the store is updated with the files landed by the
-    end of that batch's week; late files (corrections, late comment files, a
-    late export) make their week stale and it is recomputed at the next step.
-    A final step sees every file.
+    (in increasing order) the weeks up to it are brought up to date with the
+    files landed by the end of that batch's week; late files (corrections,
+    late comment files, a late export) make their week stale and it is
+    recomputed at the next step. The watermarks of all steps come from one
+    job, so each step only computes and appends the weeks it changes. A final
+    update sees every file.
     """
     path = store_path or work_folder(spark, "kpi-history-incremental")
     store = HistoryStore(spark, path)
     full = WeeklyInputs.load(spark, root)
     dates = calendar_dates(start, end)
+    cutoffs = [dt.datetime.combine(b + dt.timedelta(days=7), dt.time()) for b in dates]
+    timeline: dict = {}
+    for r in landing_steps(full, dates, cutoffs):
+        timeline.setdefault(r["step"], []).append(r)
+    current: dict = {}
+    done = {r["batch_date"]: (r["inputs_landed"], r["input_files"]) for r in store.latest_runs().collect()}
     for i, b in enumerate(dates):
-        cutoff = dt.datetime.combine(b + dt.timedelta(days=7), dt.time())
+        for r in timeline.get(i, []):
+            current[r["batch_date"]] = (r["inputs_landed"], int(r["input_files"]))
+        due = dates[: i + 1]
+        stale = [d for d in due if d not in done or done[d] != current.get(d, (None, 0))]
+        if not stale:
+            continue
         landed = WeeklyInputs(
-            full.po_lines.where(F.col("loaded_at") < F.lit(cutoff)),
-            full.buyer_comments.where(F.col("loaded_at") < F.lit(cutoff)),
-            full.quality_notes.where(F.col("loaded_at") < F.lit(cutoff)),
+            for_batches(full.po_lines, stale).where(F.col("loaded_at") < F.lit(cutoffs[i])),
+            for_batches(full.buyer_comments, stale).where(F.col("loaded_at") < F.lit(cutoffs[i])),
+            for_batches(full.quality_notes, stale).where(F.col("loaded_at") < F.lit(cutoffs[i])),
             full.pep_programs,
             full.supplier_owners,
         )
-        update_history(spark, landed, store, dates[: i + 1])
+        run_id = time.time_ns()
+        rows = kpi_all_frame(landed).withColumn("run_id", F.lit(run_id))
+        append_partitioned(rows, store.kpi_all, ["batch_date", "run_id"])
+        record = spark.createDataFrame(
+            [(d, run_id, current.get(d, (None, 0))[0], current.get(d, (None, 0))[1]) for d in stale],
+            "batch_date date, run_id bigint, inputs_landed timestamp_ntz, input_files bigint",
+        )
+        append_partitioned(record, store.completed, ["batch_date"])
+        for d in stale:
+            done[d] = current.get(d, (None, 0))
     return build_history(spark, full, path, start, end)
 
 

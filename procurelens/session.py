@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,9 +34,26 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/procurelens/{purpose}/{uuid.uuid4().hex}"
 
 
+_SIZE_PROOFS: dict[tuple[int, int], tuple[float, bool]] = {}
+# A size proof is reused for this many seconds for the same lookup plan.
+SIZE_PROOF_SECONDS = 600.0
+
+
 def fits_broadcast(df: DataFrame, max_rows: int = LOOKUP_BROADCAST_MAX_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (reads at most max_rows + 1)."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    """True when ``df`` has at most ``max_rows`` rows (reads at most max_rows + 1).
+
+    The answer is remembered for a few minutes per lookup plan, so a job that
+    joins the same lookup several times counts it once."""
+    key = (df.semanticHash(), max_rows)
+    now = time.monotonic()
+    hit = _SIZE_PROOFS.get(key)
+    if hit is not None and now - hit[0] < SIZE_PROOF_SECONDS:
+        return hit[1]
+    small = df.limit(max_rows + 1).count() <= max_rows
+    if len(_SIZE_PROOFS) > 1024:
+        _SIZE_PROOFS.clear()
+    _SIZE_PROOFS[key] = (now, small)
+    return small
 
 
 def lookup_side(df: DataFrame, max_rows: int = LOOKUP_BROADCAST_MAX_ROWS) -> DataFrame:

@@ -13,14 +13,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from procurelens.functions.dates import due_timestamp, receipt_date
+from procurelens.functions.dates import receipt_date
 from procurelens.functions.flags import safe_ratio
-from procurelens.operators import enrich, kpis, snapshots
+from procurelens.operators import enrich, snapshots
 from procurelens.operators.ranking import dense_rank_desc
-from procurelens.operators.snapshots import LINE_KEY, SNAPSHOT_KEY, is_due_last_week, is_late, landed_once
+from procurelens.operators.snapshots import LINE_KEY, SNAPSHOT_KEY, is_due_last_week, is_late
 from procurelens.plans.history import DEFAULT_END, DEFAULT_START, history_frame
 from procurelens.plans.weekly import WeeklyInputs
-from procurelens.session import checkpoint_root, lookup_side
+from procurelens.session import checkpoint_root
 from procurelens.sources.tables import Tables
 
 

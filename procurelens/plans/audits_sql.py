@@ -9,7 +9,6 @@ from procurelens.plans.weekly_sql import (
     DUE_SQL,
     LINES_CTE,
     NOTIFICATIONS_CTE,
-    RULE_NAME_SQL,
 )
 
 ONCE_CTE = """

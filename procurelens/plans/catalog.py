@@ -9,8 +9,6 @@ handling for the brand that owns a large share of the products).
 from __future__ import annotations
 
 import datetime as dt
-from typing import Sequence
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 

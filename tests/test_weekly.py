@@ -46,8 +46,6 @@ def test_kpi_laws(spark, small_dir):
 
 
 def test_single_week_equals_slice_of_all_weeks(spark, small_dir):
-    import datetime as dt
-
     one = weekly.kpi_all_stacked(spark, small_dir, "2026-03-02")
     all_weeks = weekly.kpi_all_stacked(spark, small_dir).where(
         f"batch_date = DATE'2026-03-02'"

@@ -2,7 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
+
+# CSV output keeps text exactly: no trimming, quotes doubled inside quoted
+# fields (as ``read_csv_table`` reads them), a header row.
+CSV_OPTIONS = {
+    "header": True,
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
+
+def _csv(writer: DataFrameWriter) -> DataFrameWriter:
+    return writer.options(**CSV_OPTIONS)
 
 
 def write_weekly(df: DataFrame, path: str, fmt: str = "parquet") -> None:
@@ -10,7 +23,7 @@ def write_weekly(df: DataFrame, path: str, fmt: str = "parquet") -> None:
 
     Dynamic partition overwrite replaces only the weeks present in ``df``;
     other weeks stay as they are, so weeks can be (re)computed independently.
-    CSV output carries a header row.
+    CSV output carries a header row and keeps text exactly.
     """
     writer = (
         df.write.mode("overwrite")
@@ -19,7 +32,7 @@ def write_weekly(df: DataFrame, path: str, fmt: str = "parquet") -> None:
         .format(fmt)
     )
     if fmt == "csv":
-        writer = writer.option("header", True)
+        writer = _csv(writer)
     writer.save(path)
 
 
@@ -32,5 +45,5 @@ def write_whole(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Store a table whole, replacing any earlier version (CSV with header)."""
     writer = df.write.mode("overwrite").format(fmt)
     if fmt == "csv":
-        writer = writer.option("header", True)
+        writer = _csv(writer)
     writer.save(path)

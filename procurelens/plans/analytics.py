@@ -177,6 +177,28 @@ def due_date_changes(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def reschedule_rate_by_supplier(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly reschedule rate per supplier: among the supplier's lines that
+    were also lines in the previous snapshot with readable expected dates in
+    both, the share whose expected date moved, and the mean shift in days of
+    those that moved (positive = later)."""
+    lines = _lines(spark, root)
+    w = Window.partitionBy(*LINE_KEY).orderBy("batch_date")
+    paired = lines.select(
+        "batch_date", "supplier_id", "due", F.lag("due").over(w).alias("_old_due"),
+    ).where(
+        F.col("supplier_id").isNotNull() & F.col("due").isNotNull() & F.col("_old_due").isNotNull()
+    )
+    shift = F.datediff(F.to_date("due"), F.to_date("_old_due"))
+    moved = F.col("due") != F.col("_old_due")
+    agg = paired.groupBy("batch_date", "supplier_id").agg(
+        F.count(F.lit(1)).alias("compared_lines"),
+        F.count_if(moved).alias("rescheduled_lines"),
+        F.avg(F.when(moved, shift)).alias("mean_shift_days"),
+    )
+    return agg.withColumn("reschedule_rate", safe_ratio("rescheduled_lines", "compared_lines"))
+
+
 def line_lifecycle(spark: SparkSession, root: str) -> DataFrame:
     """First and last appearance and first delivered week of every line."""
     lines = _lines(spark, root)

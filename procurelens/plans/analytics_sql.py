@@ -147,3 +147,16 @@ SELECT batch_date, program, count(*) FILTER (WHERE NOT delivered) AS open_lines,
             THEN (count(*) FILTER (WHERE {LATE}))::DOUBLE / count(*) FILTER (WHERE NOT delivered) END
          AS late_share
 FROM o GROUP BY ALL"""
+
+RESCHEDULE_RATE_BY_SUPPLIER_SQL = "WITH " + LINES_CTE + """,
+p AS (
+  SELECT batch_date, supplier_id, due,
+         lag(due) OVER (PARTITION BY po, pos, ev ORDER BY batch_date) AS old_due
+  FROM lines
+)
+SELECT batch_date, supplier_id, count(*) AS compared_lines,
+       count(*) FILTER (WHERE due <> old_due) AS rescheduled_lines,
+       avg(CASE WHEN due <> old_due THEN CAST(due AS DATE) - CAST(old_due AS DATE) END) AS mean_shift_days,
+       (count(*) FILTER (WHERE due <> old_due))::DOUBLE / count(*) AS reschedule_rate
+FROM p WHERE supplier_id IS NOT NULL AND due IS NOT NULL AND old_due IS NOT NULL
+GROUP BY ALL"""

@@ -23,6 +23,7 @@ CASES = [
     ("rejection_rate_by_part", analytics_sql.REJECTION_RATE_BY_PART_SQL),
     ("notifications_by_supplier_month", analytics_sql.NOTIFICATIONS_BY_SUPPLIER_MONTH_SQL),
     ("program_late_share", analytics_sql.PROGRAM_LATE_SHARE_SQL),
+    ("reschedule_rate_by_supplier", analytics_sql.RESCHEDULE_RATE_BY_SUPPLIER_SQL),
 ]
 
 

@@ -342,32 +342,43 @@ def weekly_late_forecast(
     return area_late_forecast(history_frame(spark, WeeklyInputs.load(spark, root), start, end))
 
 
-def supplier_components_frame(edges: DataFrame, max_rounds: int = 64, checkpoint_every: int = 4) -> DataFrame:
-    """Connected components of the supplier-part graph by label propagation.
-
-    Every supplier starts with its own id as label; each round a part takes the
-    smallest label of its suppliers and a supplier the smallest label of its
-    parts, until no label changes. Each round is two map-side-combined
-    aggregations and one join; lineage is cut with ``checkpoint()`` every few
-    rounds so a lost executor recomputes at most those rounds.
+def supplier_components_frame(edges: DataFrame, checkpoint_every: int = 4) -> DataFrame:
+    """Connected components of the supplier-part graph by label propagation
+    with pointer jumping.
+
+    Every supplier starts with its own id as label. Each round a part takes
+    the smallest label of its suppliers, a supplier the smallest label of its
+    parts, and then the label of its label (labels are supplier ids), which
+    halves the distance along long chains. Rounds repeat until no label
+    changes, so the result is exact however long the chains are. Each round
+    is map-side combined aggregations and joins; lineage is cut with
+    ``checkpoint()`` every few rounds so a lost executor recomputes at most
+    those rounds.
     """
     edges = edges.select("supplier_id", "pn").distinct()
     labels = edges.select("supplier_id").distinct().withColumn("label", F.col("supplier_id"))
-    for i in range(max_rounds):
+    rounds = 0
+    while True:
+        rounds += 1
         part_label = edges.join(labels, "supplier_id").groupBy("pn").agg(F.min("label").alias("label"))
-        new_labels = (
-            edges.join(part_label, "pn").groupBy("supplier_id").agg(F.min("label").alias("label"))
+        spread = edges.join(part_label, "pn").groupBy("supplier_id").agg(F.min("label").alias("label"))
+        jumped = (
+            spread.join(
+                spread.select(F.col("supplier_id").alias("label"), F.col("label").alias("_via")),
+                "label", "left",
+            )
+            .select("supplier_id", F.least("label", F.coalesce("_via", "label")).alias("label"))
         )
-        if (i + 1) % checkpoint_every == 0:
-            new_labels = new_labels.checkpoint()
+        if rounds % checkpoint_every == 0:
+            jumped = jumped.checkpoint()
         previous = labels.select("supplier_id", F.col("label").alias("_previous"))
         changed = (
-            new_labels.join(previous, "supplier_id")
+            jumped.join(previous, "supplier_id")
             .where(F.col("label") != F.col("_previous"))
             .limit(1)
             .count()
         )
-        labels = new_labels
+        labels = jumped
         if changed == 0:
             break
     sizes = (

@@ -151,3 +151,12 @@ def test_forecast_matches_least_squares_by_hand(spark, small_dir):
             want = max(float(y.mean()), 0.0)
         assert abs(got[area]["forecast_late"] - want) < 1e-6
         assert got[area]["weeks_used"] == len(recent)
+
+
+def test_components_on_a_long_made_up_chain(spark):
+    # made-up chain: supplier i shares part i with supplier i + 1
+    n = 120
+    edges = [(i, f"p{i}") for i in range(n)] + [(i + 1, f"p{i}") for i in range(n - 1)]
+    df = spark.createDataFrame(edges, "supplier_id bigint, pn string")
+    got = {r[0]: (r[1], r[2], r[3]) for r in analytics.supplier_components_frame(df, checkpoint_every=3).collect()}
+    assert got == _brute_components(edges)

@@ -109,18 +109,30 @@ def po_final_frame(
 
 
 def positions_frame(inputs: WeeklyInputs) -> DataFrame:
-    """One enriched row per order position (its first delivery event).
-
-    Comment copies never change a line's program, area or buyer, so positions
-    are taken from the lines joined to the two lookups only, which skips the
-    comment join on this path."""
-    lines = snapshots.weekly_lines(inputs.po_lines).select(
-        "batch_date", "po", "pos", "ev", "supplier_id", "supplier", "pep"
-    )
-    enriched = enrich.attach_owner(
-        enrich.attach_program(lines, inputs.pep_programs), inputs.supplier_owners
+    """One enriched row per order position: its first delivery event.
+
+    Equivalent to taking ``first_event_per_position`` of the enriched facts,
+    computed with a single shuffle: the row of a position's smallest event and
+    latest landing is one ranked window over the raw export rows (with a
+    partial top-1 before the shuffle). Comment copies never change a line's
+    program, area or buyer, and repeated lookup entries are reduced first to
+    the entry the tie-break would pick (smallest area, then buyer; a null
+    program before any other), so the result has one row per position."""
+    order = [F.col("ev").asc_nulls_last()] + snapshots.latest_first()
+    first = snapshots.first_by(
+        inputs.po_lines.where(F.col("po").isNotNull()), ["batch_date", "po", "pos"], order
+    ).select("batch_date", "po", "pos", "ev", "supplier_id", "supplier", "pep")
+    owners = inputs.supplier_owners.groupBy("supplier_id").agg(
+        F.min(F.struct(
+            F.coalesce("area", F.lit(enrich.DEFAULT_OWNER)).alias("area"),
+            F.coalesce("buyer", F.lit(enrich.DEFAULT_OWNER)).alias("buyer"),
+        )).alias("_owner")
+    ).select("supplier_id", "_owner.area", "_owner.buyer")
+    programs = inputs.pep_programs.groupBy("pep").agg(
+        F.when(F.count_if(F.col("program").isNull()) > 0, F.lit(None).cast("string"))
+        .otherwise(F.min("program")).alias("program")
     )
-    return quality.first_event_per_position(enriched)
+    return enrich.attach_owner(enrich.attach_program(first, programs), owners)
 
 
 def qn_final_frame(inputs: WeeklyInputs) -> DataFrame:

@@ -68,11 +68,11 @@ def attach_program(
 ) -> DataFrame:
     """Left lookup of ``program`` by exact ``pep`` text (case and spaces matter).
 
-    A pep listed twice gives one row per program; no match gives a null
-    program. Afterwards a null ``pep`` reads ``Others``; ``program`` stays null
+    A pep listed twice gives one row per distinct program (an entry repeated
+    exactly counts once); no match gives a null program. Afterwards a null ``pep`` reads ``Others``; ``program`` stays null
     unless ``default_program`` is given.
     """
-    lookup = lookup_side(programs.select("pep", "program"))
+    lookup = lookup_side(programs.select("pep", "program").distinct())
     out = lines.join(lookup, on="pep", how="left").withColumn(
         "pep", F.coalesce(F.col("pep"), F.lit(DEFAULT_PEP))
     )
@@ -83,9 +83,9 @@ def attach_program(
 
 def attach_owner(lines: DataFrame, owners: DataFrame) -> DataFrame:
     """Left lookup of ``area`` and ``buyer`` by ``supplier_id``; a supplier listed
-    twice gives one row per owner entry; missing or null values read
+    twice gives one row per distinct owner entry; missing or null values read
     ``external``."""
-    lookup = lookup_side(owners.select("supplier_id", "area", "buyer"))
+    lookup = lookup_side(owners.select("supplier_id", "area", "buyer").distinct())
     return (
         lines.join(lookup, on="supplier_id", how="left")
         .withColumn("area", F.coalesce(F.col("area"), F.lit(DEFAULT_OWNER)))
@@ -94,14 +94,16 @@ def attach_owner(lines: DataFrame, owners: DataFrame) -> DataFrame:
 
 
 def attach_program_raw(lines: DataFrame, programs: DataFrame) -> DataFrame:
-    """Left lookup of ``program`` by exact ``pep`` without any defaulting."""
-    lookup = lookup_side(programs.select("pep", "program"))
+    """Left lookup of ``program`` by exact ``pep`` (one row per distinct
+    program) without any defaulting."""
+    lookup = lookup_side(programs.select("pep", "program").distinct())
     return lines.join(lookup, on="pep", how="left")
 
 
 def attach_buyer_raw(lines: DataFrame, owners: DataFrame) -> DataFrame:
-    """Left lookup of ``buyer`` by ``supplier_id``; missing or null reads ``external``."""
-    lookup = lookup_side(owners.select("supplier_id", "buyer"))
+    """Left lookup of ``buyer`` by ``supplier_id`` (one row per distinct
+    buyer); missing or null reads ``external``."""
+    lookup = lookup_side(owners.select("supplier_id", "buyer").distinct())
     return lines.join(lookup, on="supplier_id", how="left").withColumn(
         "buyer", F.coalesce(F.col("buyer"), F.lit(DEFAULT_OWNER))
     )

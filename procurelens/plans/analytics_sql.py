@@ -20,7 +20,7 @@ FROM lines WHERE {LATE} GROUP BY ALL"""
 OPEN_BACKLOG_VALUE_SQL = "WITH " + LINES_CTE + """,
 o AS (SELECT l.*, p.program,
              CASE WHEN qty IS NOT NULL THEN greatest(qty - coalesce(qty_del, 0), 0) END AS rem
-      FROM lines l LEFT JOIN pep_programs p ON l.pep = p.pep WHERE NOT delivered)
+      FROM lines l LEFT JOIN (SELECT DISTINCT pep, program FROM pep_programs) p ON l.pep = p.pep WHERE NOT delivered)
 SELECT batch_date, program, count(*) AS open_lines, sum(rem) AS open_qty, sum(net_price * rem) AS open_value
 FROM o GROUP BY ALL"""
 
@@ -29,7 +29,7 @@ o AS (
   SELECT l.*, coalesce(s.buyer, 'external') AS buyer,
          EXISTS (SELECT 1 FROM comments c WHERE c.batch_date = l.batch_date AND c.po = l.po
                  AND c.pos = l.pos AND c.ev = l.ev AND c.comment IS NOT NULL) AS commented
-  FROM lines l LEFT JOIN supplier_owners s ON l.supplier_id = s.supplier_id WHERE NOT l.delivered
+  FROM lines l LEFT JOIN (SELECT DISTINCT supplier_id, buyer FROM supplier_owners) s ON l.supplier_id = s.supplier_id WHERE NOT l.delivered
 )
 SELECT batch_date, buyer, count(*) AS open_lines, count(*) FILTER (WHERE {LATE}) AS overdue_lines,
        count(*) FILTER (WHERE NOT commented) AS uncommented
@@ -140,7 +140,7 @@ SELECT s.supplier_id, CAST(date_trunc('month', x[1]) AS DATE) AS month,
 FROM f LEFT JOIN s ON x[2] = s.po GROUP BY ALL"""
 
 PROGRAM_LATE_SHARE_SQL = "WITH " + LINES_CTE + f""",
-o AS (SELECT l.*, p.program FROM lines l LEFT JOIN pep_programs p ON l.pep = p.pep)
+o AS (SELECT l.*, p.program FROM lines l LEFT JOIN (SELECT DISTINCT pep, program FROM pep_programs) p ON l.pep = p.pep)
 SELECT batch_date, program, count(*) FILTER (WHERE NOT delivered) AS open_lines,
        count(*) FILTER (WHERE {LATE}) AS late_lines,
        CASE WHEN count(*) FILTER (WHERE NOT delivered) > 0

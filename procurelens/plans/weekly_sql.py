@@ -94,8 +94,9 @@ final AS (
          coalesce(o.area, 'external') AS area, coalesce(o.buyer, 'external') AS buyer,
          v.date_stat, v.due, v.delivered, v.comment, v.comment_valid
   FROM validated v
-  LEFT JOIN pep_programs p ON v.pep = p.pep
-  LEFT JOIN supplier_owners o ON v.supplier_id = o.supplier_id
+  LEFT JOIN (SELECT DISTINCT pep, program FROM pep_programs) p ON v.pep = p.pep
+  LEFT JOIN (SELECT DISTINCT supplier_id, area, buyer FROM supplier_owners) o
+    ON v.supplier_id = o.supplier_id
 )"""
 
 

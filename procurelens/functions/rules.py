@@ -56,7 +56,7 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _anchored(pattern: str) -> str:
+def anchored(pattern: str) -> str:
     # rlike searches anywhere; rules always match at the start of the comment.
     return pattern if pattern.startswith("^") else "^(?:" + pattern + ")"
 
@@ -69,7 +69,7 @@ def rule_index(comment: Column | str, rules: Sequence[CommentRule] = DEFAULT_RUL
     push comparisons on it into branches and every pattern is tried exactly
     once per row."""
     c = _col(comment)
-    flags = [F.coalesce(c.rlike(_anchored(r.pattern)), F.lit(False)) for r in rules]
+    flags = [F.coalesce(c.rlike(anchored(r.pattern)), F.lit(False)) for r in rules]
     if not flags:
         return F.lit(0)
     return F.array_position(F.array(*flags), True).cast("int")
@@ -96,7 +96,7 @@ def classify_comment(
     idx = rule_index(c, rules)
     name = F.get(F.array(*[F.lit(r.name) for r in rules]), idx - 1)
     validity = F.get(F.array(*[F.lit(r.validity) for r in rules]), idx - 1)
-    date_text = _pick(idx, [F.regexp_extract(c, _anchored(r.pattern), 1) for r in rules])
+    date_text = _pick(idx, [F.regexp_extract(c, anchored(r.pattern), 1) for r in rules])
     comment_date = parse_day_first(date_text)
     return F.struct(
         name.alias("rule"),

@@ -7,7 +7,8 @@ from typing import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from procurelens.functions.rules import DEFAULT_RULES, CommentRule, comment_validity
+from procurelens.functions.rules import DEFAULT_RULES, CommentRule
+from procurelens.operators import comments
 from procurelens.operators.snapshots import SNAPSHOT_KEY
 from procurelens.session import lookup_side
 
@@ -54,13 +55,10 @@ def validate_comments(
     with_reason: bool = False,
 ) -> DataFrame:
     """Add ``comment_valid`` (and optionally ``rule`` and ``reason``) for each row
-    as of its batch date. See ``comment_validity`` for the order of the checks."""
-    v = comment_validity("comment", "date_doc", as_of, rules=rules, expiry=expiry)
-    out = df.withColumn("_validity", v)
-    cols = [c for c in df.columns] + [F.col("_validity.comment_valid").alias("comment_valid")]
-    if with_reason:
-        cols += [F.col("_validity.rule").alias("rule"), F.col("_validity.reason").alias("reason")]
-    return out.select(*cols)
+    as of its batch date. See ``comments.validate`` for the order of the checks."""
+    return comments.validate(
+        df, "comment", "date_doc", as_of, rules=rules, expiry=expiry, with_reason=with_reason
+    )
 
 
 def attach_program(

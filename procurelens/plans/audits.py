@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from procurelens.functions.dates import due_timestamp
 from procurelens.functions.flags import delivered_flag
-from procurelens.functions.rules import DEFAULT_RULES, CommentRule, classify_comment
-from procurelens.operators import quality, snapshots
+from procurelens.functions.rules import DEFAULT_RULES, CommentRule
+from procurelens.operators import comments, quality, snapshots
 from procurelens.operators.snapshots import LINE_KEY, SNAPSHOT_KEY, first_by, landed_once
 from procurelens.plans.weekly import WeeklyInputs, po_comments_frame
 from procurelens.session import lookup_side
@@ -27,14 +27,7 @@ NO_RULE = "no rule"
 
 def classified_comments(buyer_comments: DataFrame, rules: Sequence[CommentRule] = DEFAULT_RULES) -> DataFrame:
     """Each landed comment row once with its rule, validity, date and expiry."""
-    c = landed_once(buyer_comments).withColumn("_c", classify_comment("comment", rules))
-    return c.select(
-        *buyer_comments.columns,
-        F.col("_c.rule").alias("rule"),
-        F.col("_c.validity_days").alias("validity_days"),
-        F.col("_c.comment_date").alias("comment_date"),
-        F.col("_c.expires").alias("expires"),
-    )
+    return comments.classify(landed_once(buyer_comments), "comment", rules)
 
 
 def comment_classification(spark: SparkSession, root: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from procurelens.session import lookup_side, work_folder
-from procurelens.sources.sinks import write_whole
+from procurelens.sources.sinks import VersionedTable
 from procurelens.sources.tables import CATALOG_TABLES, Tables
 
 DEFAULT_TITLE = "Pleated Skirt"
@@ -367,16 +367,16 @@ def typed(df: DataFrame, name: str) -> DataFrame:
 
 def load_catalog(spark: SparkSession, root: str, out: str) -> DataFrame:
     """Load the seven catalog tables with declared types, number rows without
-    ids, store each under ``out/<table>`` and return a load report: per table
+    ids, store each as a new version under ``out/<table>`` (read it back with
+    ``VersionedTable(spark, path).read()``) and return a load report: per table
     the rows stored, the rows numbered, and the id range."""
     t = Tables(spark, root)
     report = []
     for name in CATALOG_TABLES:
         raw = typed(t.read(name), name)
-        write_whole(number_missing_ids(raw), f"{out}/{name}")
-        stored = spark.read.parquet(f"{out}/{name}").agg(
-            F.count(F.lit(1)), F.min("id"), F.max("id")
-        ).first()
+        table = VersionedTable(spark, f"{out}/{name}")
+        table.write(number_missing_ids(raw))
+        stored = table.read().agg(F.count(F.lit(1)), F.min("id"), F.max("id")).first()
         numbered = raw.where(F.col("id").isNull()).count()
         report.append((name, stored[0], numbered, stored[1], stored[2]))
     # Seven summary rows, one per table.

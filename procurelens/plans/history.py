@@ -6,7 +6,8 @@ A history store is a folder with three tables:
                  ``batch_date`` and ``run_id``;
 * ``completed``  one record per (batch_date, run_id) written *after* that run's
                  rows, with the landing watermark of the batch's inputs;
-* ``kpi_all_weeks``  the history over the requested range, rewritten whole.
+* ``kpi_all_weeks``  the history over the requested range, written whole as
+                 a new version on each run.
 
 A week is (re)computed only when it has no completed run or when input files
 landed after its last run. Readers take, per week, the rows of its latest
@@ -37,7 +38,7 @@ from procurelens.plans.weekly import (
 )
 from procurelens.operators import quality, snapshots
 from procurelens.session import work_folder
-from procurelens.sources.sinks import append_partitioned, write_weekly, write_whole
+from procurelens.sources.sinks import VersionedTable, WeeklyTable, append_partitioned
 from procurelens.sources.tables import Tables
 
 DEFAULT_START = dt.date(2025, 12, 29)
@@ -48,44 +49,49 @@ HISTORY_COLUMNS = ("week",) + kpis.STACKED_COLUMNS
 def run_week(
     spark: SparkSession, root: str, out: str, batch_date: dt.date | str, fmt: str = "parquet"
 ) -> DataFrame:
-    """Run one week end to end and store every stage table under ``out``,
-    each partitioned by ``batch_date`` (other weeks stay untouched).
-
-    The enriched fact table is written once and the four KPIs read it back,
-    so the facts are computed once and their lineage is cut. Returns the
-    week's stacked KPI table as stored.
+    """Run one week end to end and store every stage table under ``out`` as a
+    new version of that week (``WeeklyTable``: partitioned by ``batch_date``,
+    other weeks untouched, nothing overwritten).
+
+    The enriched fact table is written once and the notification attribution
+    and the four KPIs read it back, so the facts are computed once and their
+    lineage is cut. Stage tables other than the facts use ``fmt`` (parquet or
+    csv). Returns the week's stacked KPI table as stored.
     """
-    inputs = WeeklyInputs.load(spark, root, [batch_date])
-    write_weekly(snapshots.flagged_lines(inputs.po_lines), f"{out}/purchase_orders", fmt)
-    write_weekly(
+    day = batch_date if isinstance(batch_date, dt.date) else dt.date.fromisoformat(batch_date)
+    week = [day]
+    inputs = WeeklyInputs.load(spark, root, week)
+
+    def store(df: DataFrame, name: str, table_fmt: str = fmt) -> WeeklyTable:
+        table = WeeklyTable(spark, f"{out}/{name}", table_fmt)
+        table.replace_weeks(df, week)
+        return table
+
+    def stored(table: WeeklyTable, like: DataFrame) -> DataFrame:
+        rows = table.current()
+        if rows is None:
+            return spark.createDataFrame([], like.schema)
+        return rows.where(F.col("batch_date") == F.lit(day)).select(*like.columns)
+
+    store(snapshots.flagged_lines(inputs.po_lines), "purchase_orders")
+    store(
         snapshots.weekly_comments(inputs.buyer_comments).select("batch_date", "po", "pos", "ev", "comment"),
-        f"{out}/comments", fmt,
+        "comments",
     )
-    write_weekly(po_comments_frame(inputs).select(*PO_COMMENTS_COLUMNS), f"{out}/po_comments", fmt)
+    store(po_comments_frame(inputs).select(*PO_COMMENTS_COLUMNS), "po_comments")
     facts = po_final_frame(inputs)
-    write_weekly(facts, f"{out}/po_final", "parquet")
-    day = batch_date if isinstance(batch_date, dt.date) else dt.date.fromisoformat(batch_date)
-    # Read back with the known schema: a week may have written no rows.
-    po_final = spark.read.schema(facts.schema).parquet(f"{out}/po_final").where(
-        F.col("batch_date") == F.lit(day)
-    )
+    po_final = stored(store(facts, "po_final", "parquet"), facts)
     notifications = snapshots.weekly_notifications(inputs.quality_notes)
-    write_weekly(notifications, f"{out}/quality_notifications", fmt)
+    store(notifications, "quality_notifications")
     # Positions come from the stored facts, so the snapshot is not rebuilt.
     attributed = quality.attribute_notifications(notifications, quality.first_event_per_position(po_final))
-    write_weekly(attributed, f"{out}/qn_final", "parquet")
-    qn_final = spark.read.schema(attributed.schema).parquet(f"{out}/qn_final").where(
-        F.col("batch_date") == F.lit(day)
-    )
-    write_weekly(kpis.kpi_deliveries(po_final), f"{out}/kpi_deliveries", fmt)
-    write_weekly(kpis.kpi_late_parts(po_final), f"{out}/kpi_late_parts", fmt)
-    write_weekly(kpis.kpi_comment_rate(po_final), f"{out}/kpi_comment_rate", fmt)
-    write_weekly(kpis.kpi_rejections(qn_final), f"{out}/kpi_rejections", fmt)
+    qn_final = stored(store(attributed, "qn_final", "parquet"), attributed)
+    store(kpis.kpi_deliveries(po_final), "kpi_deliveries")
+    store(kpis.kpi_late_parts(po_final), "kpi_late_parts")
+    store(kpis.kpi_comment_rate(po_final), "kpi_comment_rate")
+    store(kpis.kpi_rejections(qn_final), "kpi_rejections")
     stacked = kpis.kpi_stacked(po_final, qn_final)
-    write_weekly(stacked, f"{out}/kpi_all", "parquet")
-    return spark.read.schema(stacked.schema).parquet(f"{out}/kpi_all").where(
-        F.col("batch_date") == F.lit(day)
-    )
+    return stored(store(stacked, "kpi_all", "parquet"), stacked)
 
 
 class HistoryStore:
@@ -230,15 +236,16 @@ def build_history(
     start: dt.date | str = DEFAULT_START,
     end: dt.date | str = DEFAULT_END,
 ) -> DataFrame:
-    """Bring the store up to date for the range and rewrite its history table
-    whole; returns the stored history."""
+    """Bring the store up to date for the range and write its history table
+    whole as a new version; returns the stored history."""
     store = HistoryStore(spark, store_path)
     dates = calendar_dates(start, end)
     update_history(spark, inputs, store, dates)
     calendar = batch_calendar(spark, start, end)
     history = kpis.tag_week(store.current_rows(calendar)).select(*HISTORY_COLUMNS)
-    write_whole(history, store.history)
-    return spark.read.parquet(store.history).select(*HISTORY_COLUMNS)
+    table = VersionedTable(spark, store.history)
+    table.write(history)
+    return table.read().select(*HISTORY_COLUMNS)
 
 
 def kpi_all_weeks(

@@ -30,7 +30,6 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from procurelens.functions.rules import DEFAULT_RULES
 from procurelens.operators import snapshots
 from procurelens.operators.snapshots import LINE_KEY, SNAPSHOT_KEY
 from procurelens.plans.analytics import receipt_delay_frame, snapshot

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from procurelens.plans import catalog, catalog_sql
+from procurelens.sources.sinks import VersionedTable
 from tests.oracle import assert_same_rows, duckdb_for
 
 CASES = [
@@ -72,5 +73,5 @@ def test_catalog_load_reports_every_table(spark, odd_dir, tmp_path):
     con = duckdb_for(odd_dir)
     for r in report:
         assert r["rows"] == con.sql(f"SELECT count(*) FROM {r['table_name']}").fetchall()[0][0]
-        stored = spark.read.parquet(str(tmp_path / "catalog" / r["table_name"]))
+        stored = VersionedTable(spark, str(tmp_path / "catalog" / r["table_name"])).read()
         assert stored.where(F.col("id").isNull()).count() == 0

@@ -82,8 +82,11 @@ def test_run_week_writes_every_stage_and_matches_the_plan(spark, small_dir, tmp_
     want = weekly.kpi_all_stacked(spark, small_dir, "2026-03-02")
     assert sorted(stored.select(*want.columns).collect()) == sorted(want.collect())
     qn_want = weekly.qn_final_attributed(spark, small_dir).where("batch_date = DATE'2026-03-02'")
-    qn = spark.read.schema(qn_want.schema).parquet(out + "/qn_final").where("batch_date = DATE'2026-03-02'")
-    assert sorted(qn.select(*qn_want.columns).collect()) == sorted(qn_want.collect())
+    from procurelens.sources.sinks import WeeklyTable
+
+    qn = WeeklyTable(spark, out + "/qn_final").current()
+    got = [] if qn is None else sorted(qn.where("batch_date = DATE'2026-03-02'").select(*qn_want.columns).collect())
+    assert got == sorted(qn_want.collect())
     import os
 
     for name in ("purchase_orders", "comments", "po_comments", "po_final", "quality_notifications",

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from procurelens.operators import kpis
 from procurelens.plans import weekly
 from procurelens.plans.weekly import WeeklyInputs, kpi_all_frame
-from procurelens.sources.sinks import write_weekly
+from procurelens.sources.sinks import WeeklyTable
 from procurelens.sources.workbooks import read_csv_table
 
 
@@ -43,9 +43,9 @@ def test_weekly_table_round_trips_through_csv(spark, odd_dir, tmp_path):
     ).select("batch_date", "po", "pos", "ev", "comment")
     assert comments.where(F.col("comment").contains("\n")).count() > 0
     out = str(tmp_path / "comments")
-    write_weekly(comments, out, "csv")
+    WeeklyTable(spark, out, "csv").replace_weeks(comments)
     back = read_csv_table(
-        spark, out, {"po": "bigint", "pos": "int", "ev": "int", "comment": "string", "batch_date": "string"}
+        spark, out + "/rows", {"po": "bigint", "pos": "int", "ev": "int", "comment": "string", "batch_date": "string"}
     ).withColumn("batch_date", F.to_date("batch_date"))
     assert Counter(map(tuple, back.select(*comments.columns).collect())) == \
         Counter(map(tuple, comments.collect()))
@@ -56,3 +56,24 @@ def test_fact_windows_are_partitioned(spark, small_dir):
         plan = df._jdf.queryExecution().executedPlan().toString()
         windows = re.findall(r"Window \[.*?\], \[(.*?)\], \[", plan)
         assert windows and all(part.strip() for part in windows)
+
+
+def test_versioned_writes_keep_old_versions_readable(spark, tmp_path):
+    from procurelens.sources.sinks import VersionedTable
+
+    table = VersionedTable(spark, str(tmp_path / "t"))
+    first = table.write(spark.createDataFrame([(1,)], "x int"))
+    table.write(spark.createDataFrame([(2,), (3,)], "x int"))
+    assert sorted(r[0] for r in table.read().collect()) == [2, 3]
+    assert [r[0] for r in spark.read.parquet(first).collect()] == [1]
+
+
+def test_weekly_table_replaces_only_the_written_weeks(spark, tmp_path):
+    import datetime as dt
+
+    weeks = WeeklyTable(spark, str(tmp_path / "w"))
+    a, b = dt.date(2026, 1, 5), dt.date(2026, 1, 12)
+    weeks.replace_weeks(spark.createDataFrame([(a, 1), (b, 2)], "batch_date date, v int"))
+    weeks.replace_weeks(spark.createDataFrame([], "batch_date date, v int"), [a])
+    weeks.replace_weeks(spark.createDataFrame([(b, 3)], "batch_date date, v int"))
+    assert sorted(tuple(r) for r in weeks.current().select("batch_date", "v").collect()) == [(b, 3)]

@@ -60,7 +60,9 @@ def test_intent_classifier_held_out_accuracy(spark, medium_dir):
 def test_intent_classifier_labels_only_unruled(spark, small_dir):
     out = models.comment_intent_classifier(spark, small_dir)
     assert out.count() > 0
-    names = {r.name for r in models.DEFAULT_RULES}
+    from procurelens.functions.rules import DEFAULT_RULES
+
+    names = {r.name for r in DEFAULT_RULES}
     assert {r[0] for r in out.select("category").distinct().collect()} <= names
 
 

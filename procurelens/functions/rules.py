@@ -57,7 +57,7 @@ def _col(c: Column | str) -> Column:
 
 
 def anchored(pattern: str) -> str:
-    # rlike searches anywhere; rules always match at the start of the comment.
+    """The pattern anchored at the start of the text (``rlike`` searches anywhere)."""
     return pattern if pattern.startswith("^") else "^(?:" + pattern + ")"
 
 

@@ -192,6 +192,7 @@ def duplicate_keys(df: DataFrame, table_name: str, key: str = "id") -> DataFrame
 
 
 def catalog_duplicate_keys_frame(tables: dict[str, DataFrame]) -> DataFrame:
+    """Null or repeated ids of every catalog table, one union."""
     parts = [duplicate_keys(tables[name], name) for name in CATALOG_TABLES]
     out = parts[0]
     for p in parts[1:]:
@@ -362,6 +363,7 @@ def number_missing_ids(df: DataFrame, key: str = "id") -> DataFrame:
 
 
 def typed(df: DataFrame, name: str) -> DataFrame:
+    """A catalog table cast to its declared column types."""
     return df.select(*[F.col(c).cast(t).alias(c) for c, t in CATALOG_SCHEMAS[name]])
 
 
@@ -395,15 +397,18 @@ def _tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 
 def catalog_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Every colour variant with its product's title, brand and colour name."""
     t = Tables(spark, root)
     return catalog_variants_frame(t.clothes, t.title, t.brand, t.clothes_attributes, t.color)
 
 
 def latest_variant_prices(spark: SparkSession, root: str) -> DataFrame:
+    """Each variant's latest listing date and every price listed that day."""
     return latest_prices(Tables(spark, root).price_listing)
 
 
 def brands_for_title(spark: SparkSession, root: str, title_text: str = DEFAULT_TITLE) -> DataFrame:
+    """Brands that offer products with a title (compared ignoring case)."""
     t = Tables(spark, root)
     return brands_for_title_frame(t.clothes, t.title, t.brand, title_text)
 
@@ -411,6 +416,8 @@ def brands_for_title(spark: SparkSession, root: str, title_text: str = DEFAULT_T
 def max_latest_price(
     spark: SparkSession, root: str, title_text: str = DEFAULT_TITLE, brand_text: str | None = None
 ) -> DataFrame:
+    """Highest latest price among colour variants of a title and brand
+    (default brand: the one with the most products)."""
     t = Tables(spark, root)
     return max_latest_price_frame(
         t.clothes, t.title, t.brand, t.clothes_attributes, t.color, t.price_listing,
@@ -419,35 +426,43 @@ def max_latest_price(
 
 
 def catalog_orphans(spark: SparkSession, root: str) -> DataFrame:
+    """Catalog rows whose foreign key names no parent row."""
     return catalog_orphans_frame(_tables(spark, root))
 
 
 def catalog_duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Ids that are null or repeated in the seven catalog tables."""
     return catalog_duplicate_keys_frame(_tables(spark, root))
 
 
 def price_as_of(spark: SparkSession, root: str, as_of: dt.date | str = DEFAULT_PRICE_DATE) -> DataFrame:
+    """Each variant's price as of a date."""
     return price_as_of_frame(Tables(spark, root).price_listing, as_of)
 
 
 def price_change_events(spark: SparkSession, root: str) -> DataFrame:
+    """Day-price changes of each variant, cuts included."""
     return price_change_events_frame(Tables(spark, root).price_listing)
 
 
 def title_brand_price_range(spark: SparkSession, root: str) -> DataFrame:
+    """Current price range per title and brand."""
     t = Tables(spark, root)
     return title_brand_price_range_frame(t.clothes, t.title, t.brand, t.clothes_attributes, t.price_listing)
 
 
 def brand_catalog_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Products, colour variants and priced variants per brand."""
     t = Tables(spark, root)
     return brand_catalog_counts_frame(t.clothes, t.clothes_attributes, t.price_listing)
 
 
 def approx_price_quantiles_by_brand(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate quartiles of current variant prices per brand."""
     t = Tables(spark, root)
     return price_quantiles_by_brand_frame(t.clothes, t.clothes_attributes, t.price_listing)
 
 
 def catalog_load(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Typed catalog load with id numbering; returns the load report."""
     return load_catalog(spark, root, out or work_folder(spark, "catalog"))

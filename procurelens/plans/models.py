@@ -278,6 +278,7 @@ DATE_PREFIX = r"^\s*\(?[0-9]{1,2}/[0-9]{1,2}/[0-9]{1,4}\)?\s*"
 
 
 def comment_text(col: str = "comment") -> Column:
+    """Lower-cased comment text without its leading date."""
     return F.lower(F.regexp_replace(F.col(col), DATE_PREFIX, ""))
 
 

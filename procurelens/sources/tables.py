@@ -23,6 +23,7 @@ CATALOG_TABLES = (
 
 
 def table_path(root: str, name: str) -> str:
+    """Path of a landed table: ``<root>/<name>.parquet``."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 

@@ -56,6 +56,7 @@ def test_rules_edge_cases(spark):
 
     from procurelens.functions.rules import comment_validity
 
+    # made-up buyer comments covering each rule edge case
     b = dt.date(2020, 6, 1)
     old = dt.datetime(2020, 5, 1)
     cases = [

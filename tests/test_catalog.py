@@ -59,6 +59,7 @@ def test_price_quantiles_rank_error(spark, medium_dir):
 
 
 def test_number_missing_ids_is_dense_and_keeps_existing(spark):
+    # made-up catalog rows, some without ids
     rows = [(5, "a"), (None, "b"), (2, "c"), (None, "d"), (None, "e")]
     df = spark.createDataFrame(rows, "id bigint, title string").repartition(3)
     out = catalog.number_missing_ids(df).collect()

@@ -1,5 +1,6 @@
 """Column functions against plain-Python statements of the same rules, on
-generated inputs (one Spark job per batch of examples)."""
+generated inputs (one Spark job per batch of examples). The date texts and
+buyer comments are made up by the generators for the test."""
 
 from __future__ import annotations
 

@@ -61,6 +61,7 @@ def test_fact_windows_are_partitioned(spark, small_dir):
 def test_versioned_writes_keep_old_versions_readable(spark, tmp_path):
     from procurelens.sources.sinks import VersionedTable
 
+    # made-up one-column tables
     table = VersionedTable(spark, str(tmp_path / "t"))
     first = table.write(spark.createDataFrame([(1,)], "x int"))
     table.write(spark.createDataFrame([(2,), (3,)], "x int"))
@@ -71,6 +72,7 @@ def test_versioned_writes_keep_old_versions_readable(spark, tmp_path):
 def test_weekly_table_replaces_only_the_written_weeks(spark, tmp_path):
     import datetime as dt
 
+    # made-up weekly rows
     weeks = WeeklyTable(spark, str(tmp_path / "w"))
     a, b = dt.date(2026, 1, 5), dt.date(2026, 1, 12)
     weeks.replace_weeks(spark.createDataFrame([(a, 1), (b, 2)], "batch_date date, v int"))

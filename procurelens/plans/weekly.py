@@ -184,9 +184,11 @@ def qn_final_attributed(spark: SparkSession, root: str) -> DataFrame:
     return qn_final_frame(WeeklyInputs.load(spark, root))
 
 
-def kpi_deliveries(spark: SparkSession, root: str) -> DataFrame:
-    """Lines due in the closing week and how many are delivered, per week and key."""
-    return kpis.kpi_deliveries(po_final_frame(WeeklyInputs.load(spark, root)))
+def kpi_deliveries(spark: SparkSession, root: str, closed: str = "both") -> DataFrame:
+    """Lines due in the closing week and how many are delivered, per week and
+    key. ``closed="left"`` leaves out lines due exactly at the closing Monday
+    00:00, which otherwise count in two consecutive weeks."""
+    return kpis.kpi_deliveries(po_final_frame(WeeklyInputs.load(spark, root)), closed)
 
 
 def kpi_late_parts(spark: SparkSession, root: str) -> DataFrame:
@@ -217,16 +219,26 @@ def kpi_rejections(spark: SparkSession, root: str) -> DataFrame:
 
 
 def kpi_all_stacked(
-    spark: SparkSession, root: str, batch_date: dt.date | str | None = None
+    spark: SparkSession,
+    root: str,
+    batch_date: dt.date | str | None = None,
+    closed: str = "both",
+    default_program: str | None = None,
 ) -> DataFrame:
     """One week's (default: every week's) four KPI tables stacked by key."""
     dates = None if batch_date is None else [batch_date]
-    return kpi_all_frame(WeeklyInputs.load(spark, root, dates))
+    return kpi_all_frame(
+        WeeklyInputs.load(spark, root, dates), closed=closed, default_program=default_program
+    )
 
 
-def kpi_wide(spark: SparkSession, root: str) -> DataFrame:
+def kpi_wide(
+    spark: SparkSession, root: str, closed: str = "both", default_program: str | None = None
+) -> DataFrame:
     """Per week, one row per key with the six measures side by side."""
-    return kpis.kpi_wide(kpi_all_frame(WeeklyInputs.load(spark, root)))
+    return kpis.kpi_wide(
+        kpi_all_frame(WeeklyInputs.load(spark, root), closed=closed, default_program=default_program)
+    )
 
 
 def kpi_by_level(spark: SparkSession, root: str) -> DataFrame:

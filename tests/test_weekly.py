@@ -52,3 +52,18 @@ def test_single_week_equals_slice_of_all_weeks(spark, small_dir):
     )
     assert sorted(one.collect()) == sorted(all_weeks.collect())
     assert one.count() > 0
+
+
+def test_closed_left_drops_only_monday_midnight_lines(spark, medium_dir):
+    from pyspark.sql import functions as F
+
+    both = weekly.kpi_deliveries(spark, medium_dir)
+    left = weekly.kpi_deliveries(spark, medium_dir, closed="left")
+    total = lambda df: df.agg(F.sum("scheduled")).first()[0] or 0
+    assert total(left) <= total(both)
+    lines = weekly.po_final_enriched(spark, medium_dir).where(
+        F.col("supplier").isNotNull() & F.col("program").isNotNull()
+        & (F.col("date_stat").substr(1, 10) == F.col("batch_date").cast("string"))
+        & F.col("date_stat").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( 00:00:00)?$")
+    )
+    assert total(both) - total(left) == lines.count()

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from procurelens.functions.dates import batch_calendar, calendar_dates, week_label
-from procurelens.operators import kpis
+from procurelens.operators import kpis, quality, snapshots
 from procurelens.operators.snapshots import first_by
 from procurelens.plans.weekly import (
     PO_COMMENTS_COLUMNS,
@@ -36,7 +36,6 @@ from procurelens.plans.weekly import (
     po_comments_frame,
     po_final_frame,
 )
-from procurelens.operators import quality, snapshots
 from procurelens.session import work_folder
 from procurelens.sources.sinks import VersionedTable, WeeklyTable, append_partitioned
 from procurelens.sources.tables import Tables
@@ -170,6 +169,21 @@ def stale_batches(store: HistoryStore, calendar: DataFrame, marks: DataFrame) ->
     return joined.where(changed).select("batch_date", "inputs_landed", "input_files")
 
 
+def record_run(
+    spark: SparkSession, store: "HistoryStore", rows: DataFrame, weeks: Sequence[tuple]
+) -> int:
+    """Append one run's stacked rows for some weeks, then record those weeks
+    (``(batch_date, inputs_landed, input_files)``) as completed by it."""
+    run_id = time.time_ns()
+    append_partitioned(rows.withColumn("run_id", F.lit(run_id)), store.kpi_all, ["batch_date", "run_id"])
+    record = spark.createDataFrame(
+        [(d, run_id, landed, files) for d, landed, files in weeks],
+        "batch_date date, run_id bigint, inputs_landed timestamp_ntz, input_files bigint",
+    )
+    append_partitioned(record, store.completed, ["batch_date"])
+    return run_id
+
+
 def update_history(
     spark: SparkSession,
     inputs: WeeklyInputs,
@@ -192,7 +206,6 @@ def update_history(
     stale = stale_batches(store, calendar, marks).collect()
     pending = sorted(r["batch_date"] for r in stale)
     if pending:
-        run_id = time.time_ns()
         week_inputs = WeeklyInputs(
             for_batches(inputs.po_lines, pending),
             for_batches(inputs.buyer_comments, pending),
@@ -200,13 +213,10 @@ def update_history(
             inputs.pep_programs,
             inputs.supplier_owners,
         )
-        rows = kpi_all_frame(week_inputs).withColumn("run_id", F.lit(run_id))
-        append_partitioned(rows, store.kpi_all, ["batch_date", "run_id"])
-        record = spark.createDataFrame(
-            [(r["batch_date"], run_id, r["inputs_landed"], int(r["input_files"] or 0)) for r in stale],
-            "batch_date date, run_id bigint, inputs_landed timestamp_ntz, input_files bigint",
+        record_run(
+            spark, store, kpi_all_frame(week_inputs),
+            [(r["batch_date"], r["inputs_landed"], int(r["input_files"] or 0)) for r in stale],
         )
-        append_partitioned(record, store.completed, ["batch_date"])
     return pending
 
 
@@ -344,14 +354,10 @@ def kpi_history_incremental(
             full.pep_programs,
             full.supplier_owners,
         )
-        run_id = time.time_ns()
-        rows = kpi_all_frame(landed).withColumn("run_id", F.lit(run_id))
-        append_partitioned(rows, store.kpi_all, ["batch_date", "run_id"])
-        record = spark.createDataFrame(
-            [(d, run_id, current.get(d, (None, 0))[0], current.get(d, (None, 0))[1]) for d in stale],
-            "batch_date date, run_id bigint, inputs_landed timestamp_ntz, input_files bigint",
+        record_run(
+            spark, store, kpi_all_frame(landed),
+            [(d, *current.get(d, (None, 0))) for d in stale],
         )
-        append_partitioned(record, store.completed, ["batch_date"])
         for d in stale:
             done[d] = current.get(d, (None, 0))
     return build_history(spark, full, path, start, end)

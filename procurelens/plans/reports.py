@@ -73,7 +73,7 @@ def area_late_week_delta(spark: SparkSession, root: str) -> DataFrame:
     ``late_prev`` is the area's late count a week earlier: 0 when that batch
     exists but the area has no row, null when the batch is absent."""
     inputs = WeeklyInputs.load(spark, root)
-    by_level = kpis.kpi_by_level(kpis.kpi_wide(kpi_all_frame(inputs)))
+    by_level = kpis.kpi_by_level(kpis.kpi_wide(kpi_all_frame(inputs)), levels=("area",))
     area = by_level.where(F.col("level") == "area").select(
         F.col("name").alias("area"), "batch_date", "late"
     )

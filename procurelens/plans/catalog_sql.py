@@ -125,3 +125,16 @@ va AS (
 SELECT pr.brand_id, pr.products, coalesce(va.variants, 0) AS variants,
        coalesce(va.priced_variants, 0) AS priced_variants
 FROM pr LEFT JOIN va ON pr.brand_id IS NOT DISTINCT FROM va.brand_id"""
+
+
+def _load_report(table: str) -> str:
+    return f"""
+  SELECT '{table}' AS table_name, count(*) AS rows, count(*) - count(id) AS numbered,
+         CASE WHEN count(id) > 0 THEN min(id) WHEN count(*) > 0 THEN 1 END AS min_id,
+         CASE WHEN count(*) > 0 THEN coalesce(max(id), 0) + count(*) - count(id) END AS max_id
+  FROM {table}"""
+
+
+CATALOG_LOAD_SQL = "\nUNION ALL".join(
+    _load_report(t) for t in ("title", "brand", "material", "color", "clothes", "clothes_attributes", "price_listing")
+)

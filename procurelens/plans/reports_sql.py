@@ -51,3 +51,23 @@ SELECT a.area, a.batch_date, a.late,
        a.late - (CASE WHEN a.batch_date - 7 IN (SELECT batch_date FROM batches) THEN coalesce(p.late, 0) END)
          AS delta
 FROM area_late a LEFT JOIN area_late p ON p.area = a.area AND p.batch_date = a.batch_date - 7"""
+
+WEEKLY_LATE_FORECAST_SQL = BASE_QN + "," + HISTORY_CTE + """,
+per_week AS (SELECT area, batch_date, sum(late)::DOUBLE AS late FROM history GROUP BY ALL),
+last AS (SELECT area, max(batch_date) AS last_batch FROM per_week GROUP BY 1),
+recent AS (
+  SELECT p.area, l.last_batch, p.batch_date, p.late,
+         CAST(p.batch_date - l.last_batch AS DOUBLE) / 7 AS x
+  FROM per_week p JOIN last l USING (area)
+  WHERE p.batch_date > l.last_batch - 56
+),
+fit AS (
+  SELECT area, last_batch, count(*) AS weeks_used, regr_slope(late, x) AS slope,
+         regr_intercept(late, x) AS intercept, avg(late) AS mean_late,
+         arg_max(late, batch_date) AS last_late
+  FROM recent GROUP BY area, last_batch
+)
+SELECT area, last_batch, CAST(last_batch + 7 AS DATE) AS forecast_batch, CAST(last_late AS BIGINT) AS last_late,
+       greatest(coalesce(intercept + slope, mean_late), 0.0) AS forecast_late,
+       coalesce(slope, 0.0) AS trend_per_week, weeks_used
+FROM fit"""

@@ -69,7 +69,9 @@ def test_number_missing_ids_is_dense_and_keeps_existing(spark):
 
 
 def test_catalog_load_reports_every_table(spark, odd_dir, tmp_path):
-    report = catalog.catalog_load(spark, odd_dir, str(tmp_path / "catalog")).collect()
+    report_df = catalog.catalog_load(spark, odd_dir, str(tmp_path / "catalog"))
+    assert_same_rows(report_df, odd_dir, catalog_sql.CATALOG_LOAD_SQL)
+    report = report_df.collect()
     assert len(report) == 7
     con = duckdb_for(odd_dir)
     for r in report:

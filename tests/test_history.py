@@ -35,6 +35,14 @@ def test_reports_match_reference_sql(spark, request, which, name, sql):
     assert_same_rows(getattr(reports, name)(spark, root), root, sql)
 
 
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_forecast_matches_reference_sql(spark, request, which):
+    from procurelens.plans import analytics
+
+    root = request.getfixturevalue(which)
+    assert_same_rows(analytics.weekly_late_forecast(spark, root), root, reports_sql.WEEKLY_LATE_FORECAST_SQL)
+
+
 def test_pending_batches(spark, small_dir):
     df = history.pending_batches(spark, small_dir)
     assert df.count() == 23

@@ -48,8 +48,9 @@ HISTORY_COLUMNS = ("week",) + kpis.STACKED_COLUMNS
 def run_week(
     spark: SparkSession, root: str, out: str, batch_date: dt.date | str, fmt: str = "parquet"
 ) -> DataFrame:
-    """Run one week end to end and store every stage table under ``out`` as a
-    new version of that week (``WeeklyTable``: partitioned by ``batch_date``,
+    """Run one week end to end and store every stage table (and the quarantine
+    of notifications that cannot be attributed) under ``out`` as a new version
+    of that week (``WeeklyTable``: partitioned by ``batch_date``,
     other weeks untouched, nothing overwritten).
 
     The enriched fact table is written once and the notification attribution
@@ -82,6 +83,10 @@ def run_week(
     po_final = stored(store(facts, "po_final", "parquet"), facts)
     notifications = snapshots.weekly_notifications(inputs.quality_notes)
     store(notifications, "quality_notifications")
+    store(
+        quality.unmatched_notifications(notifications, inputs.po_lines.where(F.col("po").isNotNull())),
+        "qn_quarantine",
+    )
     # Positions come from the stored facts, so the snapshot is not rebuilt.
     attributed = quality.attribute_notifications(notifications, quality.first_event_per_position(po_final))
     qn_final = stored(store(attributed, "qn_final", "parquet"), attributed)

@@ -26,8 +26,9 @@ def attach_comments(lines: DataFrame, comments: DataFrame) -> DataFrame:
     Lines are unique per key, but one key may carry very many comments. The
     join is therefore planned as an inner join (whose skewed partitions
     adaptive execution can split) plus the lines with no comment key (an
-    anti-join against the distinct comment keys, which collapse map-side).
-    Both reuse the lines' partitioning by the key from the snapshot window.
+    anti-join against the distinct comment keys, which collapse map-side),
+    plus the lines with a null key part. Both joins reuse the lines'
+    partitioning by the key from the snapshot window.
     """
     c = comments.select(
         *SNAPSHOT_KEY,
@@ -36,15 +37,23 @@ def attach_comments(lines: DataFrame, comments: DataFrame) -> DataFrame:
         "comment",
     )
     keys = list(SNAPSHOT_KEY)
-    matched = lines.join(c, on=keys, how="inner")
-    commented = comments.select(*SNAPSHOT_KEY).distinct()
-    alone = lines.join(commented, on=keys, how="left_anti").select(
-        *lines.columns,
+    # Lines with a null key part can match no comment. Filtering both join
+    # branches the same way keeps their inputs identical, so Spark shuffles
+    # the lines once and reuses the exchange.
+    known = F.lit(True)
+    for k in keys:
+        known = known & F.col(k).isNotNull()
+    keyed = lines.where(known)
+    no_comment = [
         F.lit(None).cast("string").alias("comment_file"),
         F.lit(None).cast("bigint").alias("comment_row"),
         F.lit(None).cast("string").alias("comment"),
-    )
-    return matched.select(*alone.columns).unionByName(alone)
+    ]
+    matched = keyed.join(c, on=keys, how="inner")
+    commented = comments.select(*SNAPSHOT_KEY).distinct()
+    alone = keyed.join(commented, on=keys, how="left_anti").select(*lines.columns, *no_comment)
+    unkeyed = lines.where(~known).select(*lines.columns, *no_comment)
+    return matched.select(*alone.columns).unionByName(alone).unionByName(unkeyed)
 
 
 def validate_comments(

@@ -118,7 +118,12 @@ def orphan_comments(spark: SparkSession, root: str) -> DataFrame:
     c = snapshots.weekly_comments(t.buyer_comments).where(
         F.col("po").isNotNull() & F.col("pos").isNotNull() & F.col("ev").isNotNull()
     )
-    presence = t.po_lines.where(F.col("po").isNotNull()).select(*SNAPSHOT_KEY).distinct()
+    # Only lines with a full key can be named by a keyed comment; filtering
+    # here keeps both uses of the presence table identical, so it is built once.
+    presence = (
+        t.po_lines.where(F.col("po").isNotNull() & F.col("pos").isNotNull() & F.col("ev").isNotNull())
+        .select(*SNAPSHOT_KEY).distinct()
+    )
     orphans = c.join(presence, list(SNAPSHOT_KEY), "left_anti").select(
         "batch_date", "source_file", "source_row", *LINE_KEY
     )
@@ -239,20 +244,35 @@ def unmatched_notifications(spark: SparkSession, root: str) -> DataFrame:
 
 
 def snapshot_key_conflicts(spark: SparkSession, root: str) -> DataFrame:
-    """Line keys landed more than once in a week, with the file that stands."""
-    rows = landed_once(Tables(spark, root).po_lines.where(F.col("po").isNotNull()))
-    content = [c for c in rows.columns if c not in ("source_file", "source_row", "loaded_at") + SNAPSHOT_KEY]
-    # One aggregation: map-side combined, so a key landed very many times is
-    # not gathered in one task; grouping keeps keys with null parts together.
-    return (
-        rows.groupBy(*SNAPSHOT_KEY)
-        .agg(
-            F.count(F.lit(1)).alias("row_count"),
-            F.count_distinct("source_file").alias("file_count"),
-            F.max_by("source_file", F.struct("loaded_at", "source_file", "source_row")).alias("winning_file"),
-            (F.count_distinct(F.struct(*content)) > 1).alias("differing"),
-        )
-        .where(F.col("row_count") > 1)
+    """Line keys landed more than once in a week, with the file that stands.
+
+    Keys are counted first (a narrow, map-side combined aggregation); only
+    rows of repeated keys are then deduplicated and compared in full. The
+    repeated keys are broadcast when a bounded count proves them few,
+    otherwise joined by shuffle; the join is null-safe so keys with null
+    parts stay together."""
+    raw = Tables(spark, root).po_lines.where(F.col("po").isNotNull())
+    content = [c for c in raw.columns if c not in ("source_file", "source_row", "loaded_at") + SNAPSHOT_KEY]
+    # Distinct file rows per key, counted from the raw rows: copies of a file
+    # row collapse map-side, and only the key and file columns are shuffled.
+    repeated = (
+        raw.select(*SNAPSHOT_KEY, "source_file", "source_row").distinct()
+        .groupBy(*SNAPSHOT_KEY).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
+        .select(*[F.col(k).alias(f"_k_{k}") for k in SNAPSHOT_KEY])
+    )
+    match = None
+    for k in SNAPSHOT_KEY:
+        cond = F.col(k).eqNullSafe(F.col(f"_k_{k}"))
+        match = cond if match is None else match & cond
+    # Full rows move only for the repeated keys; their copies dedupe there.
+    candidates = landed_once(raw.join(lookup_side(repeated), match, "left_semi"))
+    return candidates.groupBy(*SNAPSHOT_KEY).agg(
+        F.count(F.lit(1)).alias("row_count"),
+        F.count_distinct("source_file").alias("file_count"),
+        F.max_by("source_file", F.struct("loaded_at", "source_file", "source_row")).alias("winning_file"),
+        # Rows differ exactly when the smallest and largest content differ
+        # (null fields compare equal).
+        (~F.min(F.struct(*content)).eqNullSafe(F.max(F.struct(*content)))).alias("differing"),
     )
 
 

@@ -243,6 +243,26 @@ def unmatched_notifications(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def rows_of_repeated_keys(raw: DataFrame) -> DataFrame:
+    """Landed rows whose ``(batch_date, po, pos, ev)`` has more than one
+    distinct file row.
+
+    Distinct file rows per key are counted from the key and file columns only
+    (copies collapse map-side); the repeated keys then filter the full rows
+    with a null-safe semi-join, broadcast when a bounded count proves them
+    few. Full rows of keys landed once never move."""
+    repeated = (
+        raw.select(*SNAPSHOT_KEY, "source_file", "source_row").distinct()
+        .groupBy(*SNAPSHOT_KEY).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
+        .select(*[F.col(k).alias(f"_k_{k}") for k in SNAPSHOT_KEY])
+    )
+    match = None
+    for k in SNAPSHOT_KEY:
+        cond = F.col(k).eqNullSafe(F.col(f"_k_{k}"))
+        match = cond if match is None else match & cond
+    return raw.join(lookup_side(repeated), match, "left_semi")
+
+
 def snapshot_key_conflicts(spark: SparkSession, root: str) -> DataFrame:
     """Line keys landed more than once in a week, with the file that stands.
 
@@ -253,19 +273,7 @@ def snapshot_key_conflicts(spark: SparkSession, root: str) -> DataFrame:
     parts stay together."""
     raw = Tables(spark, root).po_lines.where(F.col("po").isNotNull())
     content = [c for c in raw.columns if c not in ("source_file", "source_row", "loaded_at") + SNAPSHOT_KEY]
-    # Distinct file rows per key, counted from the raw rows: copies of a file
-    # row collapse map-side, and only the key and file columns are shuffled.
-    repeated = (
-        raw.select(*SNAPSHOT_KEY, "source_file", "source_row").distinct()
-        .groupBy(*SNAPSHOT_KEY).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
-        .select(*[F.col(k).alias(f"_k_{k}") for k in SNAPSHOT_KEY])
-    )
-    match = None
-    for k in SNAPSHOT_KEY:
-        cond = F.col(k).eqNullSafe(F.col(f"_k_{k}"))
-        match = cond if match is None else match & cond
-    # Full rows move only for the repeated keys; their copies dedupe there.
-    candidates = landed_once(raw.join(lookup_side(repeated), match, "left_semi"))
+    candidates = landed_once(rows_of_repeated_keys(raw))
     return candidates.groupBy(*SNAPSHOT_KEY).agg(
         F.count(F.lit(1)).alias("row_count"),
         F.count_distinct("source_file").alias("file_count"),
@@ -279,9 +287,8 @@ def snapshot_key_conflicts(spark: SparkSession, root: str) -> DataFrame:
 def correction_impact(spark: SparkSession, root: str) -> DataFrame:
     """Late correction rows that replace a line's weekly values, and whether
     they flip its delivered flag."""
-    rows = landed_once(Tables(spark, root).po_lines.where(F.col("po").isNotNull())).withColumn(
-        "delivered", delivered_flag()
-    )
+    raw = Tables(spark, root).po_lines.where(F.col("po").isNotNull())
+    rows = landed_once(rows_of_repeated_keys(raw)).withColumn("delivered", delivered_flag())
     precedence = F.struct("loaded_at", "source_file", "source_row")
     picked = F.struct("source_file", "qty_del", "delivered", "loaded_at")
     agg = (

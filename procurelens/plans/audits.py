@@ -62,10 +62,15 @@ def comment_rule_mix(spark: SparkSession, root: str) -> DataFrame:
 
 
 def comment_duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
-    """Lines with more than one comment in a week."""
-    c = snapshots.weekly_comments(Tables(spark, root).buyer_comments).where(
-        F.col("po").isNotNull() & F.col("pos").isNotNull() & F.col("ev").isNotNull()
+    """Lines with more than one comment in a week.
+
+    Only comments of keys with several file rows are deduplicated and
+    counted in full (see ``rows_of_repeated_keys``)."""
+    raw = Tables(spark, root).buyer_comments.where(
+        F.col("source_file").contains(".xlsx") & F.col("po").isNotNull()
+        & F.col("pos").isNotNull() & F.col("ev").isNotNull()
     )
+    c = landed_once(rows_of_repeated_keys(raw))
     return (
         c.groupBy(*SNAPSHOT_KEY)
         .agg(
@@ -99,11 +104,11 @@ def comment_file_quality(spark: SparkSession, root: str) -> DataFrame:
 
 def latest_comment_per_line(spark: SparkSession, root: str) -> DataFrame:
     """The current comment of each line, from the most recent week that has one."""
-    c = landed_once(
-        Tables(spark, root).buyer_comments.where(
-            F.col("source_file").contains(".xlsx") & F.col("po").isNotNull() & F.col("pos").isNotNull()
-            & F.col("ev").isNotNull() & F.col("comment").isNotNull()
-        )
+    # Copies of a file row are identical, so picking one row per line needs
+    # no separate copy dedupe: one ranked window, one shuffle.
+    c = Tables(spark, root).buyer_comments.where(
+        F.col("source_file").contains(".xlsx") & F.col("po").isNotNull() & F.col("pos").isNotNull()
+        & F.col("ev").isNotNull() & F.col("comment").isNotNull()
     )
     order = [F.col("batch_date").desc()] + snapshots.latest_first()
     return first_by(c, list(LINE_KEY), order).select(
@@ -243,21 +248,21 @@ def unmatched_notifications(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def rows_of_repeated_keys(raw: DataFrame) -> DataFrame:
-    """Landed rows whose ``(batch_date, po, pos, ev)`` has more than one
-    distinct file row.
+def rows_of_repeated_keys(raw: DataFrame, keys: Sequence[str] = SNAPSHOT_KEY) -> DataFrame:
+    """Landed rows whose ``keys`` have more than one distinct file row.
 
     Distinct file rows per key are counted from the key and file columns only
     (copies collapse map-side); the repeated keys then filter the full rows
     with a null-safe semi-join, broadcast when a bounded count proves them
     few. Full rows of keys landed once never move."""
+    keys = list(keys)
     repeated = (
-        raw.select(*SNAPSHOT_KEY, "source_file", "source_row").distinct()
-        .groupBy(*SNAPSHOT_KEY).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
-        .select(*[F.col(k).alias(f"_k_{k}") for k in SNAPSHOT_KEY])
+        raw.select(*keys, "source_file", "source_row").distinct()
+        .groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
+        .select(*[F.col(k).alias(f"_k_{k}") for k in keys])
     )
     match = None
-    for k in SNAPSHOT_KEY:
+    for k in keys:
         cond = F.col(k).eqNullSafe(F.col(f"_k_{k}"))
         match = cond if match is None else match & cond
     return raw.join(lookup_side(repeated), match, "left_semi")

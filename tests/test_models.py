@@ -15,7 +15,6 @@ def test_late_risk_auc_on_later_weeks(spark, medium_dir):
     assert n > 0
     assert scored.where((F.col("p_late") < 0) | (F.col("p_late") > 1)).count() == 0
     auc = BinaryClassificationEvaluator(rawPredictionCol="p_late", labelCol="label").evaluate(scored)
-    print("late risk AUC", auc, "scored", n)
     if n >= 1000:
         assert auc >= 0.60
     keys = scored.select("batch_date", "po", "pos", "ev").distinct().count()

@@ -186,7 +186,7 @@ def late_risk_scores(
     model = Pipeline(stages=[
         assembler,
         StandardScaler(inputCol="features", outputCol="scaled"),
-        LogisticRegression(labelCol="label", featuresCol="scaled", maxIter=100, regParam=0.01),
+        LogisticRegression(labelCol="label", featuresCol="scaled", maxIter=100, regParam=0.1),
     ]).fit(cands.where(F.col("batch_date") <= F.lit(train_until)))
     scored = model.transform(
         cands.where(F.col("batch_date").between(F.lit(score_from), F.lit(score_until)))

@@ -126,7 +126,10 @@ def orphan_comments(spark: SparkSession, root: str) -> DataFrame:
     # Only lines with a full key can be named by a keyed comment; filtering
     # here keeps both uses of the presence table identical, so it is built once.
     presence = (
-        t.po_lines.where(F.col("po").isNotNull() & F.col("pos").isNotNull() & F.col("ev").isNotNull())
+        t.po_lines.where(
+            F.col("batch_date").isNotNull() & F.col("po").isNotNull() & F.col("pos").isNotNull()
+            & F.col("ev").isNotNull()
+        )
         .select(*SNAPSHOT_KEY).distinct()
     )
     orphans = c.join(presence, list(SNAPSHOT_KEY), "left_anti").select(

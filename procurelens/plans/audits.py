@@ -256,8 +256,11 @@ def rows_of_repeated_keys(raw: DataFrame, keys: Sequence[str] = SNAPSHOT_KEY) ->
 
     Distinct file rows per key are counted from the key and file columns only
     (copies collapse map-side); the repeated keys then filter the full rows
-    with a null-safe semi-join, broadcast when a bounded count proves them
-    few. Full rows of keys landed once never move."""
+    with a null-safe semi-join. Adaptive execution measures the repeated keys
+    once they are computed and broadcasts them only when that measured size
+    is under its threshold, else keeps the shuffle join, so the key set is
+    computed once. Full rows of keys landed once move only if the join
+    shuffles."""
     keys = list(keys)
     repeated = (
         raw.select(*keys, "source_file", "source_row").distinct()
@@ -268,17 +271,16 @@ def rows_of_repeated_keys(raw: DataFrame, keys: Sequence[str] = SNAPSHOT_KEY) ->
     for k in keys:
         cond = F.col(k).eqNullSafe(F.col(f"_k_{k}"))
         match = cond if match is None else match & cond
-    return raw.join(lookup_side(repeated), match, "left_semi")
+    return raw.join(repeated, match, "left_semi")
 
 
 def snapshot_key_conflicts(spark: SparkSession, root: str) -> DataFrame:
     """Line keys landed more than once in a week, with the file that stands.
 
     Keys are counted first (a narrow, map-side combined aggregation); only
-    rows of repeated keys are then deduplicated and compared in full. The
-    repeated keys are broadcast when a bounded count proves them few,
-    otherwise joined by shuffle; the join is null-safe so keys with null
-    parts stay together."""
+    rows of repeated keys are then deduplicated and compared in full (see
+    ``rows_of_repeated_keys``); the join is null-safe so keys with null parts
+    stay together."""
     raw = Tables(spark, root).po_lines.where(F.col("po").isNotNull())
     content = [c for c in raw.columns if c not in ("source_file", "source_row", "loaded_at") + SNAPSHOT_KEY]
     candidates = landed_once(rows_of_repeated_keys(raw))

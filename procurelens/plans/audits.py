@@ -48,16 +48,23 @@ def comment_validation_reasons(spark: SparkSession, root: str) -> DataFrame:
 
 
 def comment_rule_mix(spark: SparkSession, root: str) -> DataFrame:
-    """Weekly count of comments per matched rule, incl. null and unruled comments."""
-    c = classified_comments(Tables(spark, root).buyer_comments.where(F.col("source_file").contains(".xlsx")))
+    """Weekly count of comments per matched rule, incl. null and unruled comments.
+
+    Copies of a file row are identical, so they collapse in a narrow
+    aggregation on (week, rule, file row) instead of a full-row dedupe."""
+    c = comments.classify(Tables(spark, root).buyer_comments.where(F.col("source_file").contains(".xlsx")))
     rule = (
         F.when(F.col("comment").isNull(), F.lit(NULL_COMMENT))
         .when(F.col("rule").isNull(), F.lit(NO_RULE))
         .otherwise(F.col("rule"))
     )
-    return c.groupBy("batch_date", rule.alias("rule")).agg(
+    dated = F.col("rule").isNotNull() & F.col("comment_date").isNotNull()
+    per_row = c.groupBy("batch_date", rule.alias("rule"), "source_file", "source_row").agg(
+        F.max(dated).alias("_dated")
+    )
+    return per_row.groupBy("batch_date", "rule").agg(
         F.count(F.lit(1)).alias("comments"),
-        F.count_if(F.col("rule").isNotNull() & F.col("comment_date").isNotNull()).alias("dated_ok"),
+        F.count_if(F.col("_dated")).alias("dated_ok"),
     )
 
 

@@ -91,21 +91,31 @@ def comment_duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
 
 def comment_file_quality(spark: SparkSession, root: str) -> DataFrame:
     """Per comment file: rows, null keys, rows keyed to a line of the week,
-    rows following a rule, latest landing."""
+    rows following a rule, latest landing.
+
+    Copies of a file row are identical, so per-row flags are collapsed with a
+    narrow aggregation on (file, row) before counting per file."""
     t = Tables(spark, root)
-    c = classified_comments(t.buyer_comments)
+    c = comments.classify(t.buyer_comments)
     present = t.po_lines.where(F.col("po").isNotNull()).select(*SNAPSHOT_KEY).distinct().withColumn(
         "_present", F.lit(True)
     )
     tagged = c.join(present, list(SNAPSHOT_KEY), "left")
-    return tagged.groupBy("source_file").agg(
+    per_row = tagged.groupBy("source_file", "source_row").agg(
+        F.min("batch_date").alias("batch_date"),
+        F.max(F.col("po").isNull() | F.col("pos").isNull() | F.col("ev").isNull()).alias("_null_key"),
+        F.max(F.coalesce(F.col("_present"), F.lit(False))).alias("_matched"),
+        F.max(F.col("rule").isNotNull()).alias("_ruled"),
+        F.max("loaded_at").alias("_loaded"),
+    )
+    return per_row.groupBy("source_file").agg(
         F.min("batch_date").alias("batch_date"),
         F.max(F.col("source_file").contains(".xlsx")).alias("read"),
         F.count(F.lit(1)).alias("row_count"),
-        F.count_if(F.col("po").isNull() | F.col("pos").isNull() | F.col("ev").isNull()).alias("null_keys"),
-        F.count_if(F.coalesce(F.col("_present"), F.lit(False))).alias("matched"),
-        F.count_if(F.col("rule").isNotNull()).alias("ruled"),
-        F.max("loaded_at").alias("last_loaded"),
+        F.count_if(F.col("_null_key")).alias("null_keys"),
+        F.count_if(F.col("_matched")).alias("matched"),
+        F.count_if(F.col("_ruled")).alias("ruled"),
+        F.max("_loaded").alias("last_loaded"),
     )
 
 

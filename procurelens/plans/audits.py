@@ -184,7 +184,11 @@ def stale_comments(spark: SparkSession, root: str, min_streak: int = 4) -> DataF
     consecutive weeks (gaps-and-islands over the weekly snapshots)."""
     inputs = WeeklyInputs.load(spark, root)
     lines = snapshots.with_delivered(snapshots.weekly_lines(inputs.po_lines)).where(~F.col("delivered"))
-    notes = note_set_fingerprint(snapshots.weekly_comments(inputs.buyer_comments))
+    # The fingerprint starts from distinct (line, text) pairs, so landed copies
+    # need no separate dedupe.
+    notes = note_set_fingerprint(
+        inputs.buyer_comments.where(F.col("source_file").contains(snapshots.COMMENT_FILE_MARK))
+    )
     open_noted = lines.select(*SNAPSHOT_KEY).join(notes, list(SNAPSHOT_KEY))
     week_no = F.floor(F.datediff(F.col("batch_date"), F.lit("1970-01-05").cast("date")) / 7)
     by_notes = Window.partitionBy(*LINE_KEY, "notes").orderBy("batch_date")

@@ -67,9 +67,11 @@ def buyer_backlog(spark: SparkSession, root: str) -> DataFrame:
     """Open, overdue and uncommented lines per week and buyer."""
     t = Tables(spark, root)
     open_lines = snapshot(t.po_lines).where(~F.col("delivered"))
+    # Distinct commented keys: landed copies collapse here, no separate dedupe.
     commented = (
-        snapshots.weekly_comments(t.buyer_comments)
-        .where(F.col("comment").isNotNull())
+        t.buyer_comments.where(
+            F.col("source_file").contains(snapshots.COMMENT_FILE_MARK) & F.col("comment").isNotNull()
+        )
         .select(*SNAPSHOT_KEY).distinct()
         .withColumn("_commented", F.lit(True))
     )

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import time
 import uuid
 
@@ -16,17 +15,14 @@ LOOKUP_BROADCAST_MAX_ROWS = 200_000
 def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
-    On a cluster this names shared storage. Only when it is unset (a local
-    session, as in tests) a fresh local folder is created and set.
+    Where that setting is empty, a folder under the warehouse is set, which
+    every node reaches just as well.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not current:
-        current = tempfile.mkdtemp(prefix="procurelens-checkpoints-")
-        sc.setCheckpointDir(current)
-    elif not sc.getCheckpointDir():
-        sc.setCheckpointDir(current)
-    return sc.getCheckpointDir() or current
+    if not sc.getCheckpointDir():
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        sc.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None) or f"{warehouse}/_checkpoints")
+    return sc.getCheckpointDir()
 
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
@@ -63,3 +59,14 @@ def lookup_side(df: DataFrame, max_rows: int = LOOKUP_BROADCAST_MAX_ROWS) -> Dat
     shuffle join (sort-merge, with adaptive skew handling).
     """
     return F.broadcast(df) if fits_broadcast(df, max_rows) else df
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written once to the shared folder and read back.
+
+    Later steps neither repeat its work nor depend on the executors that did
+    it, and Spark plans them knowing its size.
+    """
+    path = work_folder(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -19,7 +19,8 @@ _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 _BYTE_VALUE = _RANDOM.integers(1, 2**63, 256, dtype=np.uint64)
 _BYTE_VALUE[ord("A") : ord("Z") + 1] = _BYTE_VALUE[ord("a") : ord("z") + 1]
-_BYTE_VALUE[_SPACE] = 0
+# Everything but ASCII letters and digits and the bytes of other characters.
+NOT_LETTERS = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 2**64)
 _PLACE = _RANDOM.integers(1, 2**63, 64, dtype=np.uint64) | np.uint64(1)
@@ -68,16 +69,22 @@ def _chunks(text: np.ndarray) -> Iterator[np.ndarray]:
         yield text[begin:]
 
 
-def word_hashes(text: np.ndarray) -> np.ndarray:
-    """One 64-bit hash for each word of a text, in order."""
+def word_hashes(text: np.ndarray, between: np.ndarray = _SPACE, first_bytes: int | None = None) -> np.ndarray:
+    """One 64-bit hash for each word of a text, in order.
+
+    ``between`` marks the bytes that part words. With ``first_bytes``, only the
+    beginning of each word counts.
+    """
     parts = []
     for chunk in _chunks(text):
         n = len(chunk)
         power, inverse = _POWERS if n <= CHUNK_BYTES else (_powers(_BASE, n), _powers(_BASE_INVERSE, n))
         inside = np.zeros(n + 2, dtype=np.int8)
-        inside[1:-1] = ~_SPACE[chunk]
+        inside[1:-1] = ~between[chunk]
         turns = np.flatnonzero(np.diff(inside))
         begins, ends = turns[::2], turns[1::2]
+        if first_bytes:
+            ends = np.minimum(ends, begins + first_bytes)
         sums = np.zeros(n + 1, dtype=np.uint64)
         np.cumsum(_BYTE_VALUE[chunk] * power[:n], out=sums[1:])
         parts.append(mix((sums[ends] - sums[begins]) * inverse[begins]))

@@ -33,14 +33,14 @@ MIN_WORDS, MAX_REPEAT_PERCENT = 50, 50
 POSITION_BITS = 28
 
 FEATURES = {
-    "mean_word_chars": F.col("word_chars") / F.col("n_words"),
-    "symbols_per_word": F.col("n_symbols") / F.col("n_words"),
-    "marks_per_word": F.col("n_marks") / F.col("n_words"),
-    "capitals_per_word": F.col("n_capitals") / F.col("n_words"),
-    "repeated_word_share": F.col("n_repeat_words") / F.col("n_words"),
-    "distinct_word_share": F.col("n_distinct_words") / F.col("n_words"),
-    "repeated_lines": F.col("n_dup_lines").cast("double"),
-    "words": F.col("n_words").cast("double"),
+    "mean_word_chars": "word_chars / n_words",
+    "symbols_per_word": "n_symbols / n_words",
+    "marks_per_word": "n_marks / n_words",
+    "capitals_per_word": "n_capitals / n_words",
+    "repeated_word_share": "n_repeat_words / n_words",
+    "distinct_word_share": "n_distinct_words / n_words",
+    "repeated_lines": "double(n_dup_lines)",
+    "words": "double(n_words)",
 }
 
 
@@ -121,7 +121,7 @@ def text_statistics(documents: DataFrame) -> DataFrame:
 def with_features(statistics: DataFrame) -> DataFrame:
     """Statistics with the features that rules may use; all 0 for a text without words."""
     return statistics.withColumns({
-        name: F.when(F.col("n_words") > 0, value).otherwise(F.lit(0.0)) for name, value in FEATURES.items()})
+        name: F.when(F.col("n_words") > 0, F.expr(value)).otherwise(F.lit(0.0)) for name, value in FEATURES.items()})
 
 
 def _grow(values: np.ndarray, bad: np.ndarray) -> list[Condition]:

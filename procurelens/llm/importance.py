@@ -61,22 +61,21 @@ def target_ratios(documents: DataFrame, labels: DataFrame) -> np.ndarray:
 
 
 def with_importance(documents: DataFrame, ratios: np.ndarray) -> DataFrame:
-    """``documents`` with ``importance``, the log ratio of each whole text; 0 for an empty or null one."""
+    """``(document, importance)``: each row as a struct and the log ratio of its whole text; 0 for an empty or null one."""
+    whole = documents.select(F.struct("*").alias("document"))
+
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            weights = [float(ratios[_features(text)].sum()) for text in text_bytes(batch["text_or_empty"])]
-            kept = [batch[name] for name in batch.schema.names if name != "text_or_empty"]
-            yield pa.RecordBatch.from_arrays([*kept, pa.array(weights, pa.float64())], [*names, "importance"])
+            texts = batch["document"].field("text").fill_null("")
+            weights = [float(ratios[_features(text)].sum()) for text in text_bytes(texts)]
+            yield pa.RecordBatch.from_arrays([batch["document"], pa.array(weights, pa.float64())], ["document", "importance"])
 
-    plain = documents.drop("importance", "text_or_empty")
-    names = plain.columns
-    schema = StructType(list(plain.schema.fields)).add("importance", DoubleType())
-    return plain.withColumn("text_or_empty", F.coalesce("text", F.lit(""))).mapInArrow(weigh, schema)
+    return whole.mapInArrow(weigh, StructType(list(whole.schema.fields)).add("importance", DoubleType()))
 
 
 def gumbel_key(seed: int) -> Column:
-    """``importance`` plus Gumbel noise that depends on ``doc_id`` and the seed only."""
-    uniform = (F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 12) + F.lit(0.5)) / F.lit(2.0**52)
+    """``importance`` plus Gumbel noise that depends on the document's id and the seed only."""
+    uniform = (F.shiftrightunsigned(F.xxhash64("document.doc_id", F.lit(seed)), 12) + F.lit(0.5)) / F.lit(2.0**52)
     return F.col("importance") - F.log(-F.log(uniform))
 
 
@@ -102,7 +101,7 @@ def kth_largest(keys: DataFrame, k: int) -> float:
 
 
 def resample(documents: DataFrame, labels: DataFrame, size: int | None = None, seed: int = 0) -> tuple[DataFrame, float]:
-    """``(documents with importance, least key)``: rows whose ``gumbel_key(seed)`` reaches it are the sample.
+    """``with_importance(documents)`` and the least key of the sample: rows whose ``gumbel_key(seed)`` reaches it are the sample.
 
     ``size`` is the number of rows to sample; by default as many as are likelier
     under the target model than under that of all documents, or equally likely.
@@ -120,11 +119,11 @@ def resample(documents: DataFrame, labels: DataFrame, size: int | None = None, s
 def good_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """The sampled rows of ``documents``, with their columns."""
     weighed, least = resample(documents, labels)
-    return weighed.where(gumbel_key(0) >= least).select(documents.columns)
+    return weighed.where(gumbel_key(0) >= least).select("document.*")
 
 
 def document_importance(spark: SparkSession, root: str) -> DataFrame:
     """Importance of every document for a corpus like the good ones, and whether the sample keeps it."""
     tables = Tables(spark, root)
     weighed, least = resample(tables.documents.select("doc_id", "text"), tables.labels)
-    return weighed.select("doc_id", "importance", (gumbel_key(0) >= least).alias("kept"))
+    return weighed.select("document.doc_id", "importance", (gumbel_key(0) >= least).alias("kept"))

@@ -50,10 +50,6 @@ def _units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text_key", "place", "start", "end", "words", "digest"])
 
 
-def _keyed(documents: DataFrame) -> DataFrame:
-    return documents.withColumn("text_key", F.xxhash64(F.coalesce("text", F.lit(""))))
-
-
 def repeated_passages(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """``(doc_id, text_key, start, end, n_words, kept_doc_id)`` of every passage to remove.
 
@@ -63,7 +59,7 @@ def repeated_passages(documents: DataFrame, min_words: int = MIN_WORDS) -> DataF
     id and text count as one document and are treated alike. Null and empty
     texts have no passages. Rows without an id rank first.
     """
-    texts = _keyed(documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))).select("doc_id", "text_key", "text")
+    texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("text_key", F.xxhash64("text"))
     units = stored(texts.mapInArrow(
         _units, "doc_id long, text_key long, place int, start int, end int, words int, digest long"), "text-units")
     rank = F.struct("doc_id", "text_key", "place")
@@ -93,13 +89,14 @@ def _without(spans: Column) -> Column:
 def remove_repeats(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """``documents`` with repeated passages cut from ``text``, and ``removed``: their spans in the original text."""
     passages = repeated_passages(documents, min_words).groupBy("doc_id", "text_key").agg(
-        F.array_sort(F.collect_list(F.struct("start", "end"))).alias("found")).withColumnRenamed("doc_id", "found_id")
-    plain = _keyed(documents.drop("removed", "found", "found_id"))
-    joined = plain.join(
-        passages.withColumnRenamed("text_key", "found_key"),
-        F.col("doc_id").eqNullSafe(F.col("found_id")) & (F.col("text_key") == F.col("found_key")), "left")
-    return joined.withColumn("text", F.when(F.col("found").isNull(), F.col("text")).otherwise(_without(F.col("found")))).withColumn(
-        "removed", F.coalesce("found", F.array().cast(SPANS))).select(*plain.drop("text_key").columns, "removed")
+        F.array_sort(F.collect_list(F.struct("start", "end"))).alias("removed"))
+    whole = documents.select(F.struct("*").alias("document"))
+    text = F.col("document.text")
+    same = F.col("document.doc_id").eqNullSafe(F.col("doc_id")) & (F.xxhash64(F.coalesce(text, F.lit(""))) == F.col("text_key"))
+    found = whole.join(passages, same, "left").withColumn("text", text)
+    cut = F.when(F.col("removed").isNull(), F.col("text")).otherwise(_without(F.col("removed")))
+    kept = [F.col(f"document.`{name}`") for name in documents.columns if name not in ("text", "removed")]
+    return found.select(*kept, cut.alias("text"), F.coalesce("removed", F.array().cast(SPANS)).alias("removed"))
 
 
 def document_repeats(spark: SparkSession, root: str) -> DataFrame:

@@ -129,6 +129,26 @@ def _rule_spans(number: int, rule: Rule) -> Column:
     return F.when(F.col("text").rlike(rule.pattern), found).otherwise(none)
 
 
+def _scanned(documents: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
+    """``(document, text, spans)``: each row as a struct, its text without nulls and its secrets."""
+    texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    candidates = stored(candidate_rules(texts, rules), "secret-candidates")
+    indexed = {n for n, rule in enumerate(rules) if all(trigram_query(rule.pattern))}
+    found = [
+        F.when(F.array_contains("candidates", n), _rule_spans(n, rule)).otherwise(F.array().cast(SPANS))
+        if n in indexed else _rule_spans(n, rule)
+        for n, rule in enumerate(rules)]
+    whole = documents.select(F.struct("*").alias("document"))
+    return (
+        whole.join(candidates, F.col("document.doc_id").eqNullSafe(F.col("doc_id")), "left")
+        .select("document", "candidates", F.coalesce("document.text", F.lit("")).alias("text"))
+        .select("document", "text", F.array_sort(F.concat(*found)).alias("spans")))
+
+
+def _others(documents: DataFrame, *replaced: str) -> list[Column]:
+    return [F.col(f"document.`{name}`") for name in documents.columns if name not in replaced]
+
+
 def secret_spans(documents: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """``documents`` with ``spans``: start, rule (its position in ``rules``) and end of every secret, in order.
 
@@ -137,17 +157,7 @@ def secret_spans(documents: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataF
     have no spans. Every row is scanned by itself, also repeated ones and those
     without an id. All columns are kept, except that ``spans`` is replaced.
     """
-    texts = documents.drop("spans").withColumn("text", F.coalesce("text", F.lit("")))
-    candidates = stored(candidate_rules(texts, rules), "secret-candidates").withColumnRenamed("doc_id", "candidate_id")
-    indexed = {n for n, rule in enumerate(rules) if all(trigram_query(rule.pattern))}
-    found = [
-        F.when(F.array_contains("candidates", n), _rule_spans(n, rule)).otherwise(F.array().cast(SPANS))
-        if n in indexed else _rule_spans(n, rule)
-        for n, rule in enumerate(rules)]
-    return (
-        texts.join(candidates, F.col("doc_id").eqNullSafe(F.col("candidate_id")), "left")
-        .withColumn("spans", F.array_sort(F.concat(*found)))
-        .drop("candidate_id", "candidates"))
+    return _scanned(documents, rules).select(*_others(documents, "spans"), "spans")
 
 
 def redact_secrets(documents: DataFrame, rules: tuple[Rule, ...] = RULES, mask: str = "[secret]") -> DataFrame:
@@ -164,11 +174,8 @@ def redact_secrets(documents: DataFrame, rules: tuple[Rule, ...] = RULES, mask:
 
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
     clean = F.aggregate("spans", start, cut, lambda end: F.concat(end["text"], F.substring("text", end["at"] + 1, F.length("text"))))
-    kept = documents.withColumn("was_null", F.col("text").isNull())
-    return (
-        secret_spans(kept, rules)
-        .withColumn("text", F.when(F.size("spans") > 0, clean).when(~F.col("was_null"), F.col("text")))
-        .select(documents.columns))
+    text = F.when(F.size("spans") > 0, clean).otherwise(F.col("document.text"))
+    return _scanned(documents, rules).select(*_others(documents, "text"), text.alias("text")).select(documents.columns)
 
 
 def _count(number: int) -> Column:

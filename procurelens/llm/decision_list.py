@@ -9,7 +9,7 @@ one conditional Spark expression in the order in which they were learned.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 import numpy as np
@@ -130,7 +130,7 @@ def _grow(values: np.ndarray, bad: np.ndarray) -> list[Condition]:
     inside = np.ones(len(bad), dtype=bool)
     while len(rule) < MOST_CONDITIONS and (~bad[inside]).any():
         p, n = bad[inside].sum(), (~bad[inside]).sum()
-        best = (0.0, None, inside)
+        best = (0.0, None)
         for column, feature in enumerate(FEATURES):
             cuts = np.unique(np.quantile(values[inside & bad, column], np.linspace(0, 1, THRESHOLDS)))
             for condition in (Condition(feature, above, float(cut)) for cut in cuts for above in (True, False)):
@@ -138,14 +138,23 @@ def _grow(values: np.ndarray, bad: np.ndarray) -> list[Condition]:
                 q, m = (covered & bad).sum(), (covered & ~bad).sum()
                 gain = q * (np.log2(q / (q + m)) - np.log2(p / (p + n))) if q else 0.0
                 if gain > best[0]:
-                    best = (gain, condition, covered)
+                    best = (gain, condition)
         if best[1] is None:
             break
-        rule.append(best[1])
-        inside = best[2]
+        rule.append(_centred(best[1], values[inside & ~bad]))
+        inside &= rule[-1].covers(values)
     return rule
 
 
+def _centred(condition: Condition, good: np.ndarray) -> Condition:
+    """The same condition with its threshold half-way to the nearest good row, for rows not yet seen."""
+    value, cut = good[:, list(FEATURES).index(condition.feature)], condition.threshold
+    beyond = value[value < cut] if condition.above else value[value >= cut]
+    if not len(beyond):
+        return condition
+    return replace(condition, threshold=float(cut + (beyond.max() if condition.above else beyond.min())) / 2)
+
+
 def _covers(rule: list[Condition], values: np.ndarray) -> np.ndarray:
     return reduce(lambda a, b: a & b, [c.covers(values) for c in rule], np.ones(len(values), dtype=bool))
 

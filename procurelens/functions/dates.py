@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # An expected-date text counts as a time only in this exact shape.
-DUE_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?$"
+DUE_TEXT_PATTERN = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
 # Goods-receipt dates are exported as day.month.year text.
-RECEIPT_TEXT_PATTERN = r"^[0-9]{2}\.[0-9]{2}\.[0-9]{4}$"
+RECEIPT_TEXT_PATTERN = r"\A[0-9]{2}\.[0-9]{2}\.[0-9]{4}\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -1,153 +1,41 @@
-"""Dated comment rules: classify buyer comments and decide whether they are valid.
+"""The guideline for buyer comments, as a list of dated rules.
 
-A rule is a name, a Java regular expression matched at the start of the comment
-whose first capture group is the comment date (``dd/mm/yyyy``), and a validity
-in days. Rules are tried in list order and the first match wins. Matching is
-case-sensitive and ``\\d`` is ASCII-only, so ``DELAYED`` matches ``DELAY`` while
-``delay``, a leading blank or a no-break space after the date match nothing.
-
-The whole rule list compiles into native expressions that run inside
-whole-stage code generation; patterns are literals, so each compiles once per
-task and is tried once per comment.
+A comment that follows the guideline starts with its date, ``(dd/mm/yyyy)``, a
+space and a keyword. Any text may follow; some keywords need a second date in
+brackets. The first rule that fits decides. Case and spacing count.
 """
 
 from __future__ import annotations
 
-from typing import NamedTuple, Sequence
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from typing import NamedTuple
 
-from procurelens.functions.dates import parse_day_first
-from procurelens.functions.flags import in_grace_period
+EXPIRY_MODES = ("elapsed", "fresh")
 
 
 class CommentRule(NamedTuple):
+    """A keyword, the days for which it holds, and whether a second date must follow it."""
+
     name: str
-    pattern: str
+    keyword: str
     validity: int
+    second_date: bool = False
 
 
-# The default comment guideline: rule name, pattern, validity in days, in
-# priority order.
 DEFAULT_RULES: tuple[CommentRule, ...] = (
-    CommentRule("PENDING OF ACK", r"^\((\d\d\/\d\d\/\d\d\d\d)\) (PENDING OF ACK) \((\d\d\/\d\d\/\d\d\d\d)\)", 15),
-    CommentRule("ON GOING", r"^\((\d\d\/\d\d\/\d\d\d\d)\) (ON GOING).*", 30),
-    CommentRule("ADVANCE REQUEST TO L", r"^\((\d\d\/\d\d\/\d\d\d\d)\) (ADVANCE REQUEST) \((\d\d\/\d\d\/\d\d\d\d)\)", 7),
-    CommentRule("PARTIAL SHIPMENT", r"^\((\d\d\/\d\d\/\d\d\d\d)\) (PARTIAL SHIPMENT).*", 30),
-    CommentRule("SHIPPED", r"^\((\d\d\/\d\d\/\d\d\d\d)\) (SHIPPED).*", 30),
-    CommentRule("RMA", r"^\((\d\d\/\d\d\/\d\d\d\d)\) (RMA).*", 30),
-    CommentRule("RR", r"^\((\d\d\/\d\d\/\d\d\d\d)\) (RR).*", 7),
-    CommentRule("DELAY", r"^\((\d\d\/\d\d\/\d\d\d\d)\) (DELAY).*", 30),
-    CommentRule("BP - ENGINEERING", r"^\((\d\d\/\d\d\/\d\d\d\d)\) BP - ENGINEERING.*", 30),
-    CommentRule("BP - EXPORT CONTROL", r"^\((\d\d\/\d\d\/\d\d\d\d)\) BP - EXPORT CONTROL.*", 30),
-    CommentRule("BP - COMMERCIAL ISSUE", r"^\((\d\d\/\d\d\/\d\d\d\d)\) BP - COMMERCIAL ISSUE.*", 30),
-    CommentRule("BP - MATERIALS", r"^\((\d\d\/\d\d\/\d\d\d\d)\) BP - MATERIALS.*", 30),
-    CommentRule("BP - LOGISTICS", r"^\((\d\d\/\d\d\/\d\d\d\d)\) BP - LOGISTICS.*", 30),
-    CommentRule("BP - QUOTE APPROVAL", r"^\((\d\d\/\d\d\/\d\d\d\d)\) BP - QUOTE APPROVAL.*", 30),
-    CommentRule("PO TO BE CANCELLED", r"^\((\d\d\/\d\d\/\d\d\d\d)\) PO TO BE CANCELLED.*", 10000),
-    CommentRule("FINAL SCHEDULE NEW EDD", r"^\((\d\d\/\d\d\/\d\d\d\d)\) FINAL SCHEDULE.*", 1000),
+    CommentRule("PENDING OF ACK", "PENDING OF ACK", 15, second_date=True),
+    CommentRule("ON GOING", "ON GOING", 30),
+    CommentRule("ADVANCE REQUEST TO L", "ADVANCE REQUEST", 7, second_date=True),
+    CommentRule("PARTIAL SHIPMENT", "PARTIAL SHIPMENT", 30),
+    CommentRule("SHIPPED", "SHIPPED", 30),
+    CommentRule("RMA", "RMA", 30),
+    CommentRule("RR", "RR", 7),
+    CommentRule("DELAY", "DELAY", 30),
+    CommentRule("BP - ENGINEERING", "BP - ENGINEERING", 30),
+    CommentRule("BP - EXPORT CONTROL", "BP - EXPORT CONTROL", 30),
+    CommentRule("BP - COMMERCIAL ISSUE", "BP - COMMERCIAL ISSUE", 30),
+    CommentRule("BP - MATERIALS", "BP - MATERIALS", 30),
+    CommentRule("BP - LOGISTICS", "BP - LOGISTICS", 30),
+    CommentRule("BP - QUOTE APPROVAL", "BP - QUOTE APPROVAL", 30),
+    CommentRule("PO TO BE CANCELLED", "PO TO BE CANCELLED", 10000),
+    CommentRule("FINAL SCHEDULE NEW EDD", "FINAL SCHEDULE", 1000),
 )
-
-EXPIRY_MODES = ("elapsed", "fresh")
-
-
-def _col(c: Column | str) -> Column:
-    return F.col(c) if isinstance(c, str) else c
-
-
-def anchored(pattern: str) -> str:
-    """The pattern anchored at the start of the text (``rlike`` searches anywhere)."""
-    return pattern if pattern.startswith("^") else "^(?:" + pattern + ")"
-
-
-def rule_index(comment: Column | str, rules: Sequence[CommentRule] = DEFAULT_RULES) -> Column:
-    """1-based position of the first rule the comment matches, 0 if none.
-
-    Built as ``array_position`` over the match flags rather than a CASE chain:
-    the index is never null and is not itself a CASE, so the optimizer cannot
-    push comparisons on it into branches and every pattern is tried exactly
-    once per row."""
-    c = _col(comment)
-    flags = [F.coalesce(c.rlike(anchored(r.pattern)), F.lit(False)) for r in rules]
-    if not flags:
-        return F.lit(0)
-    return F.array_position(F.array(*flags), True).cast("int")
-
-
-def _pick(idx: Column, values: Sequence[Column]) -> Column:
-    expr = None
-    for i, v in enumerate(values, start=1):
-        expr = F.when(idx == i, v) if expr is None else expr.when(idx == i, v)
-    return expr if expr is not None else F.lit(None)
-
-
-def classify_comment(
-    comment: Column | str,
-    rules: Sequence[CommentRule] = DEFAULT_RULES,
-) -> Column:
-    """Struct ``(rule, validity_days, date_text, comment_date, expires)`` for a comment.
-
-    ``rule`` is null when no rule matches; ``comment_date`` is null when the
-    captured date is not a real date (31/02, 00/13, year 0). Only the matched
-    rule's pattern is run again to capture the date.
-    """
-    c = _col(comment)
-    idx = rule_index(c, rules)
-    name = F.get(F.array(*[F.lit(r.name) for r in rules]), idx - 1)
-    validity = F.get(F.array(*[F.lit(r.validity) for r in rules]), idx - 1)
-    date_text = _pick(idx, [F.regexp_extract(c, anchored(r.pattern), 1) for r in rules])
-    comment_date = parse_day_first(date_text)
-    return F.struct(
-        name.alias("rule"),
-        validity.alias("validity_days"),
-        date_text.alias("date_text"),
-        comment_date.alias("comment_date"),
-        F.date_add(comment_date, validity).alias("expires"),
-    )
-
-
-def comment_validity(
-    comment: Column | str,
-    date_doc: Column | str,
-    as_of: Column | str,
-    rules: Sequence[CommentRule] = DEFAULT_RULES,
-    expiry: str = "elapsed",
-    grace_days: int = 30,
-) -> Column:
-    """Struct ``(rule, reason, comment_valid)`` for a line's comment as of a batch.
-
-    Reasons in order: ``grace`` (order created within ``grace_days``),
-    ``no_comment``, ``no_rule``, ``bad_date`` (impossible comment date),
-    then ``elapsed`` when ``comment_date + validity <= as_of`` else ``fresh``.
-
-    ``expiry="elapsed"`` (default) counts a comment as valid once its validity
-    has elapsed, which is what the weekly KPI has always computed.
-    ``expiry="fresh"`` counts it valid while ``as_of <= comment_date + validity``,
-    the behaviour the comment guideline describes.
-    """
-    if expiry not in EXPIRY_MODES:
-        raise ValueError(f"expiry must be one of {EXPIRY_MODES}, got {expiry!r}")
-    c = _col(comment)
-    b = _col(as_of)
-    info = classify_comment(c, rules)
-    rule = info["rule"]
-    expires = info["expires"]
-    grace = in_grace_period(date_doc, b, grace_days)
-    reason = (
-        F.when(grace, F.lit("grace"))
-        .when(c.isNull(), F.lit("no_comment"))
-        .when(rule.isNull(), F.lit("no_rule"))
-        .when(info["comment_date"].isNull(), F.lit("bad_date"))
-        .when(expires <= b, F.lit("elapsed"))
-        .otherwise(F.lit("fresh"))
-    )
-    if expiry == "elapsed":
-        valid = grace | (
-            c.isNotNull() & rule.isNotNull() & F.coalesce(expires <= b, F.lit(False))
-        )
-    else:
-        valid = grace | (
-            c.isNotNull() & rule.isNotNull() & F.coalesce(b <= expires, F.lit(False))
-        )
-    return F.struct(rule.alias("rule"), reason.alias("reason"), valid.alias("comment_valid"))

@@ -1,10 +1,7 @@
 """Comment classification and validation as DataFrame steps.
 
-The matched rule's index is computed once into a column and every derived
-value (rule name, validity, captured date, expiry, validity verdict) refers to
-that column. The optimizer keeps an expensive expression that is used several
-times in its own projection instead of copying it, so each pattern is tried
-once per comment and the plan stays small.
+A comment's date is looked for once; the text after it is compared with the
+keyword of each rule.
 """
 
 from __future__ import annotations
@@ -16,14 +13,10 @@ from pyspark.sql import functions as F
 
 from procurelens.functions.dates import parse_day_first
 from procurelens.functions.flags import in_grace_period
-from procurelens.functions.rules import (
-    DEFAULT_RULES,
-    EXPIRY_MODES,
-    CommentRule,
-    anchored,
-    rule_index,
-)
+from procurelens.functions.rules import DEFAULT_RULES, EXPIRY_MODES, CommentRule
+from procurelens.operators.snapshots import COMMENT_FILE_MARK, SNAPSHOT_KEY, landed_once
 
+DATE_IN_BRACKETS = r"\([0-9]{2}/[0-9]{2}/[0-9]{4}\)"
 CLASSIFIED = ("rule", "validity_days", "comment_date", "expires")
 
 
@@ -38,26 +31,24 @@ def classify(
     the captured date when it is a real date, and that date plus the validity.
     Unmatched or null comments get nulls."""
     idx = F.col("_rule_idx")
-    names = F.array(*[F.lit(r.name) for r in rules])
-    days = F.array(*[F.lit(r.validity) for r in rules])
-    date_text = None
-    for i, rule in enumerate(rules, start=1):
-        piece = F.regexp_extract(F.col(comment), anchored(rule.pattern), 1)
-        date_text = F.when(idx == i, piece) if date_text is None else date_text.when(idx == i, piece)
-    if date_text is None:
-        date_text = F.lit(None).cast("string")
+    text = F.col(comment)
+    rest = F.when(text.rlike(rf"\A{DATE_IN_BRACKETS} "), F.substr(text, F.lit(len("(dd/mm/yyyy) ") + 1)))
+    fits = [F.coalesce(rest.rlike(_head(rule)) if rule.second_date else rest.startswith(rule.keyword), F.lit(False))
+            for rule in rules]
+    # Not a chain of conditions: the position is never null, so Spark evaluates it once for all derived columns.
+    position = F.array_position(F.array(*fits), True).cast("int") if fits else F.lit(0)
     out = (
-        df.withColumn("_rule_idx", rule_index(comment, rules))
-        .withColumn(prefix + "rule", F.get(names, idx - 1))
-        .withColumn(prefix + "validity_days", F.get(days, idx - 1))
-        .withColumn("_date_text", date_text)
-        .withColumn(prefix + "comment_date", parse_day_first("_date_text"))
-        .withColumn(
-            prefix + "expires",
-            F.date_add(F.col(prefix + "comment_date"), F.col(prefix + "validity_days")),
-        )
+        df.withColumn("_rule_idx", position)
+        .withColumn(prefix + "rule", F.get(F.array(*[F.lit(r.name) for r in rules]), idx - 1).cast("string"))
+        .withColumn(prefix + "validity_days", F.get(F.array(*[F.lit(r.validity) for r in rules]), idx - 1).cast("int"))
+        .withColumn(prefix + "comment_date", parse_day_first(F.when(idx > 0, F.substring(text, 2, len("dd/mm/yyyy")))))
+        .withColumn(prefix + "expires", F.date_add(F.col(prefix + "comment_date"), F.col(prefix + "validity_days")))
     )
-    return out.drop("_rule_idx", "_date_text")
+    return out.drop("_rule_idx")
+
+
+def _head(rule: CommentRule) -> str:
+    return rf"\A\Q{rule.keyword}\E {DATE_IN_BRACKETS}"
 
 
 def validate(
@@ -106,3 +97,18 @@ def validate(
         )
         selected += [F.col("_c_rule").alias("rule"), reason.alias("reason")]
     return out.select(*selected)
+
+
+def count_by_line(buyer_comments: DataFrame, rules: Sequence[CommentRule] = DEFAULT_RULES, expiry: str = "elapsed") -> DataFrame:
+    """Per order line of a batch: ``comments`` and how many of them are ``in_time``.
+
+    Comments are judged where they are read, so their text is never shuffled.
+    """
+    if expiry not in EXPIRY_MODES:
+        raise ValueError(f"expiry must be one of {EXPIRY_MODES}, got {expiry!r}")
+    dated = classify(buyer_comments.where(F.col("source_file").contains(COMMENT_FILE_MARK)), "comment", rules)
+    in_time = F.col("expires") <= F.col("batch_date") if expiry == "elapsed" else F.col("batch_date") <= F.col("expires")
+    judged = dated.select(
+        *SNAPSHOT_KEY, "source_file", "source_row", "loaded_at", F.coalesce(in_time, F.lit(False)).alias("in_time"))
+    return landed_once(judged).groupBy(*SNAPSHOT_KEY).agg(
+        F.count("*").alias("comments"), F.count_if("in_time").alias("in_time"))

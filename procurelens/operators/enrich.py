@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from typing import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from procurelens.functions.flags import in_grace_period
 from procurelens.functions.rules import DEFAULT_RULES, CommentRule
 from procurelens.operators import comments
 from procurelens.operators.snapshots import SNAPSHOT_KEY
-from procurelens.session import lookup_side
 
 DEFAULT_PEP = "Others"
 DEFAULT_OWNER = "external"
@@ -70,6 +70,15 @@ def validate_comments(
     )
 
 
+def attach_comment_counts(lines: DataFrame, counts: DataFrame) -> DataFrame:
+    """Add ``copies``, the rows that a line has once its comments are joined, and
+    ``valid_copies``, how many of them are valid, without joining any comment."""
+    found = lines.join(counts, list(SNAPSHOT_KEY), "left")
+    copies = F.greatest(F.coalesce("comments", F.lit(0)), F.lit(1))
+    valid = F.when(in_grace_period("date_doc", "batch_date"), copies).otherwise(F.coalesce("in_time", F.lit(0)))
+    return found.withColumns({"copies": copies, "valid_copies": valid}).drop("comments", "in_time")
+
+
 def attach_program(
     lines: DataFrame, programs: DataFrame, default_program: str | None = None
 ) -> DataFrame:
@@ -79,7 +88,7 @@ def attach_program(
     exactly counts once); no match gives a null program. Afterwards a null ``pep`` reads ``Others``; ``program`` stays null
     unless ``default_program`` is given.
     """
-    lookup = lookup_side(programs.select("pep", "program").distinct())
+    lookup = programs.select("pep", "program").distinct()
     out = lines.join(lookup, on="pep", how="left").withColumn(
         "pep", F.coalesce(F.col("pep"), F.lit(DEFAULT_PEP))
     )
@@ -88,29 +97,28 @@ def attach_program(
     return out
 
 
+def _owner(column: str) -> Column:
+    return F.coalesce(column, F.lit(DEFAULT_OWNER)).alias(column)
+
+
 def attach_owner(lines: DataFrame, owners: DataFrame) -> DataFrame:
-    """Left lookup of ``area`` and ``buyer`` by ``supplier_id``; a supplier listed
-    twice gives one row per distinct owner entry; missing or null values read
-    ``external``."""
-    lookup = lookup_side(owners.select("supplier_id", "area", "buyer").distinct())
-    return (
-        lines.join(lookup, on="supplier_id", how="left")
-        .withColumn("area", F.coalesce(F.col("area"), F.lit(DEFAULT_OWNER)))
-        .withColumn("buyer", F.coalesce(F.col("buyer"), F.lit(DEFAULT_OWNER)))
-    )
+    """Left lookup of ``area`` and ``buyer`` by ``supplier_id``; missing or null
+    values read ``external``. A supplier with several owners gives one row for
+    each that still differs then."""
+    lookup = owners.select("supplier_id", _owner("area"), _owner("buyer")).distinct()
+    return lines.join(lookup, on="supplier_id", how="left").withColumns(
+        {name: _owner(name) for name in ("area", "buyer")})
 
 
 def attach_program_raw(lines: DataFrame, programs: DataFrame) -> DataFrame:
     """Left lookup of ``program`` by exact ``pep`` (one row per distinct
     program) without any defaulting."""
-    lookup = lookup_side(programs.select("pep", "program").distinct())
+    lookup = programs.select("pep", "program").distinct()
     return lines.join(lookup, on="pep", how="left")
 
 
 def attach_buyer_raw(lines: DataFrame, owners: DataFrame) -> DataFrame:
     """Left lookup of ``buyer`` by ``supplier_id`` (one row per distinct
     buyer); missing or null reads ``external``."""
-    lookup = lookup_side(owners.select("supplier_id", "buyer").distinct())
-    return lines.join(lookup, on="supplier_id", how="left").withColumn(
-        "buyer", F.coalesce(F.col("buyer"), F.lit(DEFAULT_OWNER))
-    )
+    lookup = owners.select("supplier_id", _owner("buyer")).distinct()
+    return lines.join(lookup, on="supplier_id", how="left").withColumn("buyer", _owner("buyer"))

@@ -21,19 +21,30 @@ STACKED_COLUMNS = ("batch_date",) + KPI_KEY + MEASURES
 
 
 def keyed_rows(po_final: DataFrame) -> DataFrame:
-    """po_final rows that belong to a KPI key, with the parsed expected date."""
+    """po_final rows that belong to a KPI key, with the parsed expected date.
+
+    A row may stand for several comment copies of a line (``copies``, of which
+    ``valid_copies`` have a valid comment); otherwise it counts once."""
+    if "copies" not in po_final.columns:
+        po_final = po_final.withColumns({"copies": F.lit(1), "valid_copies": F.col("comment_valid").cast("int")})
     return po_final.where(
         F.col("supplier").isNotNull() & F.col("program").isNotNull()
     ).withColumn("due", due_timestamp("date_stat"))
 
 
+def _copies(condition: Column | None = None) -> Column:
+    """Number of rows that meet a condition, comment copies included."""
+    copies = F.col("copies") if condition is None else F.when(condition, F.col("copies")).otherwise(F.lit(0))
+    return F.sum(copies).cast("bigint")
+
+
 def kpi_deliveries(po_final: DataFrame, closed: str = "both") -> DataFrame:
     """Lines due in the closing week (``scheduled``) and those flagged delivered."""
     return (
         keyed_rows(po_final)
         .where(is_due_last_week(closed=closed))
         .groupBy("batch_date", *KPI_KEY)
-        .agg(F.count(F.lit(1)).alias("scheduled"), F.count_if(F.col("delivered")).alias("delivered"))
+        .agg(_copies().alias("scheduled"), _copies(F.col("delivered")).alias("delivered"))
     )
 
 
@@ -43,7 +54,7 @@ def kpi_late_parts(po_final: DataFrame) -> DataFrame:
         keyed_rows(po_final)
         .where(is_late())
         .groupBy("batch_date", *KPI_KEY)
-        .agg(F.count(F.lit(1)).alias("late"))
+        .agg(_copies().alias("late"))
     )
 
 
@@ -53,8 +64,8 @@ def kpi_comment_rate(po_final: DataFrame) -> DataFrame:
         keyed_rows(po_final)
         .groupBy("batch_date", *KPI_KEY)
         .agg(
-            F.count_if(F.col("comment_valid")).alias("comment_valid"),
-            F.count(F.lit(1)).alias("total_lines"),
+            F.sum("valid_copies").cast("bigint").alias("comment_valid"),
+            _copies().alias("total_lines"),
         )
     )
 
@@ -86,11 +97,11 @@ def kpi_stacked(po_final: DataFrame, qn_final: DataFrame, closed: str = "both")
     rows = keyed_rows(po_final)
     due = is_due_last_week(closed=closed)
     fused = rows.groupBy("batch_date", *KPI_KEY).agg(
-        F.count_if(due).alias("scheduled"),
-        F.count_if(due & F.col("delivered")).alias("delivered"),
-        F.count_if(is_late()).alias("late"),
-        F.count_if(F.col("comment_valid")).alias("comment_valid"),
-        F.count(F.lit(1)).alias("total_lines"),
+        _copies(due).alias("scheduled"),
+        _copies(due & F.col("delivered")).alias("delivered"),
+        _copies(is_late()).alias("late"),
+        F.sum("valid_copies").cast("bigint").alias("comment_valid"),
+        _copies().alias("total_lines"),
     )
     unfolded = fused.select(
         "batch_date",
@@ -117,19 +128,6 @@ def kpi_stacked(po_final: DataFrame, qn_final: DataFrame, closed: str = "both")
     return unfolded.unionByName(rejections).select(*STACKED_COLUMNS)
 
 
-def stack_kpis(*kpis: DataFrame) -> DataFrame:
-    """Stack KPI tables with different measures vertically and zero-fill."""
-    out = kpis[0]
-    for k in kpis[1:]:
-        out = out.unionByName(k, allowMissingColumns=True)
-    zero = F.lit(0).cast("bigint")
-    return out.select(
-        "batch_date", *KPI_KEY,
-        *[F.coalesce(F.col(m).cast("bigint"), zero).alias(m) if m in out.columns else zero.alias(m)
-          for m in MEASURES],
-    )
-
-
 def kpi_wide(stacked: DataFrame) -> DataFrame:
     """One row per week and key with the six measures side by side."""
     return stacked.groupBy("batch_date", *KPI_KEY).agg(

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from procurelens.functions.dates import due_timestamp
+from procurelens.functions.dates import due_timestamp, last_week_bounds
 from procurelens.functions.flags import delivered_flag
 
 LINE_KEY = ("po", "pos", "ev")
@@ -93,13 +93,12 @@ def is_late(as_of: Column | str = "batch_date") -> Column:
 
 
 def is_due_last_week(as_of: Column | str = "batch_date", closed: str = "both") -> Column:
-    """Expected time from ``as_of - 7 days`` 00:00 to ``as_of`` 00:00.
+    """Expected time in the week that closes on the Monday of the as-of date's week.
 
     ``closed="both"`` includes the closing Monday 00:00 (so a line due then
     counts in two weeks); ``closed="left"`` excludes it. Requires ``due``."""
     b = F.col(as_of) if isinstance(as_of, str) else as_of
-    start = F.date_sub(b, 7).cast("timestamp_ntz")
-    end = b.cast("timestamp_ntz")
+    start, end = (day.cast("timestamp_ntz") for day in last_week_bounds(b))
     due = F.col("due")
     if closed == "both":
         cond = (due >= start) & (due <= end)

@@ -29,7 +29,7 @@ o AS (
   SELECT l.*, coalesce(s.buyer, 'external') AS buyer,
          EXISTS (SELECT 1 FROM comments c WHERE c.batch_date = l.batch_date AND c.po = l.po
                  AND c.pos = l.pos AND c.ev = l.ev AND c.comment IS NOT NULL) AS commented
-  FROM lines l LEFT JOIN (SELECT DISTINCT supplier_id, buyer FROM supplier_owners) s ON l.supplier_id = s.supplier_id WHERE NOT l.delivered
+  FROM lines l LEFT JOIN (SELECT DISTINCT supplier_id, coalesce(buyer, 'external') AS buyer FROM supplier_owners) s ON l.supplier_id = s.supplier_id WHERE NOT l.delivered
 )
 SELECT batch_date, buyer, count(*) AS open_lines, count(*) FILTER (WHERE {LATE}) AS overdue_lines,
        count(*) FILTER (WHERE NOT commented) AS uncommented

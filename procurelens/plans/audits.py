@@ -18,7 +18,6 @@ from procurelens.functions.rules import DEFAULT_RULES, CommentRule
 from procurelens.operators import comments, quality, snapshots
 from procurelens.operators.snapshots import LINE_KEY, SNAPSHOT_KEY, first_by, landed_once
 from procurelens.plans.weekly import WeeklyInputs, po_comments_frame
-from procurelens.session import lookup_side
 from procurelens.sources.tables import Tables
 
 NULL_COMMENT = "null comment"
@@ -226,10 +225,8 @@ def unmapped_peps(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     lines = snapshots.weekly_lines(t.po_lines).where(F.col("pep").isNotNull())
     programs = t.pep_programs.select("pep")
-    unmapped = lines.join(lookup_side(programs), "pep", "left_anti")
-    near = lookup_side(
-        programs.select(F.lower(F.trim("pep")).alias("_norm")).distinct().withColumn("_near", F.lit(True))
-    )
+    unmapped = lines.join(programs, "pep", "left_anti")
+    near = programs.select(F.lower(F.trim("pep")).alias("_norm")).distinct().withColumn("_near", F.lit(True))
     counted = unmapped.groupBy("batch_date", "pep").agg(F.count(F.lit(1)).alias("lines"))
     return (
         counted.withColumn("_norm", F.lower(F.trim("pep")))
@@ -242,7 +239,7 @@ def unowned_suppliers(spark: SparkSession, root: str) -> DataFrame:
     """Suppliers on order lines without an owner entry."""
     t = Tables(spark, root)
     lines = snapshots.weekly_lines(t.po_lines).where(F.col("supplier_id").isNotNull())
-    owners = lookup_side(t.supplier_owners.select("supplier_id"))
+    owners = t.supplier_owners.select("supplier_id")
     return (
         lines.join(owners, "supplier_id", "left_anti")
         .groupBy("batch_date", "supplier_id")

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from procurelens.session import lookup_side, work_folder
+from procurelens.session import work_folder
 from procurelens.sources.sinks import VersionedTable
 from procurelens.sources.tables import CATALOG_TABLES, Tables
 
@@ -48,8 +48,8 @@ def variants_once(clothes_attributes: DataFrame) -> DataFrame:
 
 def products_with_names(clothes: DataFrame, title: DataFrame, brand: DataFrame) -> DataFrame:
     """Products whose title and brand rows exist, with their texts."""
-    t = lookup_side(title.select(F.col("id").alias("title_id"), "title"))
-    b = lookup_side(brand.select(F.col("id").alias("brand_id"), "brand"))
+    t = title.select(F.col("id").alias("title_id"), "title")
+    b = brand.select(F.col("id").alias("brand_id"), "brand")
     return (
         clothes.select(F.col("id").alias("product_id"), "title_id", "brand_id")
         .join(t, "title_id")
@@ -62,7 +62,7 @@ def catalog_variants_frame(
     clothes_attributes: DataFrame, color: DataFrame,
 ) -> DataFrame:
     """Every colour variant with its product's title and brand and colour name."""
-    c = lookup_side(color.select(F.col("id").alias("color_id"), "color"))
+    c = color.select(F.col("id").alias("color_id"), "color")
     variants = variants_once(clothes_attributes).select(
         F.col("id").alias("variant_id"), F.col("clothes_id").alias("product_id"), "color_id"
     )
@@ -94,12 +94,11 @@ def latest_prices(price_listing: DataFrame) -> DataFrame:
 def current_prices(price_listing: DataFrame) -> DataFrame:
     """Each variant's current price: the largest non-null price on its latest
     listing date. Variants whose latest day has only null prices are absent."""
-    return (
-        latest_prices(price_listing)
-        .groupBy("clothes_attributes_id", "latest_date")
-        .agg(F.max("price").alias("price"))
-        .where(F.col("price").isNotNull())
-    )
+    known = price_listing.where(F.col("clothes_attributes_id").isNotNull() & F.col("listed").isNotNull())
+    latest = known.groupBy("clothes_attributes_id").agg(F.max(F.struct("listed", "price")).alias("latest"))
+    return latest.select(
+        "clothes_attributes_id", F.col("latest.listed").alias("latest_date"), F.col("latest.price").alias("price")
+    ).where(F.col("price").isNotNull())
 
 
 def brands_for_title_frame(
@@ -145,14 +144,14 @@ def max_latest_price_frame(
         .withColumn("_brand_key", F.lower("brand"))
         .join(F.broadcast(chosen), "_brand_key")
     )
-    c = lookup_side(color.select(F.col("id").alias("color_id")))
+    c = color.select(F.col("id").alias("color_id"))
     variants = (
         variants_once(clothes_attributes)
         .join(c, "color_id")
         .join(products.select(F.col("product_id").alias("clothes_id")), "clothes_id")
         .select(F.col("id").alias("clothes_attributes_id"))
     )
-    prices = latest_prices(price_listing).join(variants, "clothes_attributes_id")
+    prices = current_prices(price_listing.join(variants, "clothes_attributes_id", "left_semi"))
     return prices.agg(F.max("price").alias("max_price"))
 
 

@@ -34,7 +34,6 @@ from procurelens.operators import snapshots
 from procurelens.operators.snapshots import LINE_KEY, SNAPSHOT_KEY
 from procurelens.plans.analytics import receipt_delay_frame, snapshot
 from procurelens.plans.audits import classified_comments
-from procurelens.session import lookup_side
 from procurelens.sources.tables import Tables
 
 TRAIN_UNTIL = dt.date(2026, 4, 6)
@@ -201,24 +200,20 @@ def late_risk_model(spark: SparkSession, root: str) -> DataFrame:
     return late_risk_scores(Tables(spark, root).po_lines).drop("label")
 
 
-# Receipts further than this from the expected date are placeholder dates
-# (such as 9999-12-31) or typing errors, not delays to learn from.
-MAX_PLAUSIBLE_DELAY_DAYS = 366
-# Suppliers with fewer received lines than this get the overall median.
-MIN_SUPPLIER_RECEIPTS = 5
+# The overall median counts as much as this many received lines of a supplier.
+OVERALL_WEIGHT = 5
 
 
 def received_examples(po_lines: DataFrame) -> DataFrame:
-    """Received lines with a plausible known delay (``label``, in days)."""
-    received = receipt_delay_frame(po_lines).where(
-        F.abs(F.col("delay_days")) <= MAX_PLAUSIBLE_DELAY_DAYS
-    )
-    return received.withColumn("label", F.col("delay_days").cast("double"))
+    """Received lines with a known delay (``label``, in days). Placeholder dates
+    among them hardly move a median."""
+    return receipt_delay_frame(po_lines).where(F.col("delay_days").isNotNull()).withColumn(
+        "label", F.col("delay_days").cast("double"))
 
 
 class DelayModel:
-    """Median receipt delay per supplier, with the overall median for
-    suppliers with few receipts. The medians are ``percentile_approx``
+    """Median receipt delay per supplier, drawn towards the overall median the
+    fewer receipts a supplier has. The medians are ``percentile_approx``
     sketches merged map-side, so fitting is one aggregation however large
     a supplier's history is. On held-out received lines this beats both a
     constant median and a gradient-boosted regression over order features,
@@ -240,12 +235,12 @@ class DelayModel:
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``prediction`` (days) to rows with ``supplier_id``."""
-        joined = rows.join(lookup_side(self.suppliers), "supplier_id", "left")
+        joined = rows.join(self.suppliers, "supplier_id", "left")
+        receipts = F.coalesce("_receipts", F.lit(0))
+        overall = F.lit(self.overall).cast("double")
         return joined.withColumn(
             "prediction",
-            F.when(F.col("_receipts") >= MIN_SUPPLIER_RECEIPTS, F.col("_median")).otherwise(
-                F.lit(self.overall).cast("double")
-            ),
+            (receipts * F.coalesce("_median", F.lit(0.0)) + OVERALL_WEIGHT * overall) / (receipts + OVERALL_WEIGHT),
         ).drop("_median", "_receipts")
 
 

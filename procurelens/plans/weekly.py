@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from procurelens.functions.rules import DEFAULT_RULES, CommentRule
-from procurelens.operators import enrich, kpis, quality, snapshots
+from procurelens.operators import comments, enrich, kpis, quality, snapshots
 from procurelens.sources.tables import Tables
 
 PO_COMMENTS_COLUMNS = (
@@ -108,8 +108,22 @@ def po_final_frame(
     return enrich.attach_owner(with_program, inputs.supplier_owners).select(*PO_FINAL_COLUMNS)
 
 
-def positions_frame(inputs: WeeklyInputs) -> DataFrame:
-    """One enriched row per order position: its first delivery event.
+def kpi_rows_frame(
+    inputs: WeeklyInputs,
+    rules: Sequence[CommentRule] = DEFAULT_RULES,
+    expiry: str = "elapsed",
+    default_program: str | None = None,
+) -> DataFrame:
+    """What the KPIs need of ``po_final_frame``: one row per line and lookup
+    entry, with the number of its comment copies instead of the comments."""
+    counts = comments.count_by_line(inputs.buyer_comments, rules, expiry)
+    lines = enrich.attach_comment_counts(lines_with_flags(inputs), counts)
+    with_program = enrich.attach_program(lines, inputs.pep_programs, default_program)
+    return enrich.attach_owner(with_program, inputs.supplier_owners)
+
+
+def positions_frame(inputs: WeeklyInputs, default_program: str | None = None) -> DataFrame:
+    """One enriched row per order position with a notification: its first delivery event.
 
     Equivalent to taking ``first_event_per_position`` of the enriched facts,
     computed with a single shuffle: the row of a position's smallest event and
@@ -119,9 +133,9 @@ def positions_frame(inputs: WeeklyInputs) -> DataFrame:
     the entry the tie-break would pick (smallest area, then buyer; a null
     program before any other), so the result has one row per position."""
     order = [F.col("ev").asc_nulls_last()] + snapshots.latest_first()
-    first = snapshots.first_by(
-        inputs.po_lines.where(F.col("po").isNotNull()), ["batch_date", "po", "pos"], order
-    ).select("batch_date", "po", "pos", "ev", "supplier_id", "supplier", "pep")
+    position = ["batch_date", "po", "pos"]
+    notified = inputs.po_lines.join(inputs.quality_notes.select(position).distinct(), position, "left_semi")
+    first = snapshots.first_by(notified, position, order).select("batch_date", "po", "pos", "ev", "supplier_id", "supplier", "pep")
     owners = inputs.supplier_owners.groupBy("supplier_id").agg(
         F.min(F.struct(
             F.coalesce("area", F.lit(enrich.DEFAULT_OWNER)).alias("area"),
@@ -132,13 +146,13 @@ def positions_frame(inputs: WeeklyInputs) -> DataFrame:
         F.when(F.count_if(F.col("program").isNull()) > 0, F.lit(None).cast("string"))
         .otherwise(F.min("program")).alias("program")
     )
-    return enrich.attach_owner(enrich.attach_program(first, programs), owners)
+    return enrich.attach_owner(enrich.attach_program(first, programs, default_program), owners)
 
 
-def qn_final_frame(inputs: WeeklyInputs) -> DataFrame:
+def qn_final_frame(inputs: WeeklyInputs, default_program: str | None = None) -> DataFrame:
     """Notifications attributed to supplier, area, buyer and program."""
     return quality.attribute_notifications(
-        snapshots.weekly_notifications(inputs.quality_notes), positions_frame(inputs)
+        snapshots.weekly_notifications(inputs.quality_notes), positions_frame(inputs, default_program)
     )
 
 
@@ -151,7 +165,7 @@ def kpi_all_frame(
 ) -> DataFrame:
     """The stacked KPI table of every batch in ``inputs``."""
     return kpis.kpi_stacked(
-        po_final_frame(inputs, rules, expiry, default_program), qn_final_frame(inputs), closed
+        kpi_rows_frame(inputs, rules, expiry, default_program), qn_final_frame(inputs, default_program), closed
     )
 
 
@@ -188,29 +202,29 @@ def kpi_deliveries(spark: SparkSession, root: str, closed: str = "both") -> Data
     """Lines due in the closing week and how many are delivered, per week and
     key. ``closed="left"`` leaves out lines due exactly at the closing Monday
     00:00, which otherwise count in two consecutive weeks."""
-    return kpis.kpi_deliveries(po_final_frame(WeeklyInputs.load(spark, root)), closed)
+    return kpis.kpi_deliveries(kpi_rows_frame(WeeklyInputs.load(spark, root)), closed)
 
 
 def kpi_late_parts(spark: SparkSession, root: str) -> DataFrame:
     """Late undelivered lines per week and key."""
-    return kpis.kpi_late_parts(po_final_frame(WeeklyInputs.load(spark, root)))
+    return kpis.kpi_late_parts(kpi_rows_frame(WeeklyInputs.load(spark, root)))
 
 
 def kpi_late_parts_all_programs(spark: SparkSession, root: str) -> DataFrame:
     """Late lines per week and key, lines without a program counted under ``Others``."""
     return kpis.kpi_late_parts(
-        po_final_frame(WeeklyInputs.load(spark, root), default_program=enrich.DEFAULT_PEP)
+        kpi_rows_frame(WeeklyInputs.load(spark, root), default_program=enrich.DEFAULT_PEP)
     )
 
 
 def kpi_comment_rate(spark: SparkSession, root: str) -> DataFrame:
     """Lines with a valid comment and all lines, per week and key."""
-    return kpis.kpi_comment_rate(po_final_frame(WeeklyInputs.load(spark, root)))
+    return kpis.kpi_comment_rate(kpi_rows_frame(WeeklyInputs.load(spark, root)))
 
 
 def comment_rate_fresh(spark: SparkSession, root: str) -> DataFrame:
     """Comment compliance when a comment counts as valid while still fresh."""
-    return kpis.kpi_comment_rate(po_final_frame(WeeklyInputs.load(spark, root), expiry="fresh"))
+    return kpis.kpi_comment_rate(kpi_rows_frame(WeeklyInputs.load(spark, root), expiry="fresh"))
 
 
 def kpi_rejections(spark: SparkSession, root: str) -> DataFrame:

@@ -7,29 +7,22 @@ them. Views are named after the landed tables.
 
 from __future__ import annotations
 
-from procurelens.functions.rules import DEFAULT_RULES
-
-
-def _rule_case(expr: str, values: list[str]) -> str:
-    whens = " ".join(
-        f"WHEN regexp_matches({expr}, '{r.pattern}') THEN {v}"
-        for r, v in zip(DEFAULT_RULES, values)
-    )
-    return f"CASE {whens} END"
-
-
-RULE_NAME_SQL = _rule_case("comment", [f"'{r.name}'" for r in DEFAULT_RULES])
-RULE_DAYS_SQL = _rule_case("comment", [str(r.validity) for r in DEFAULT_RULES])
-RULE_DATE_TEXT_SQL = _rule_case(
-    "comment", [f"regexp_extract(comment, '{r.pattern}', 1)" for r in DEFAULT_RULES]
-)
-
 # Classified comments: rule, validity and real comment date (year >= 1).
-CLASSIFY_SELECT = f"""
-  {RULE_NAME_SQL} AS rule,
-  {RULE_DAYS_SQL} AS validity_days,
-  CASE WHEN year(try_strptime({RULE_DATE_TEXT_SQL}, '%d/%m/%Y')) >= 1
-       THEN CAST(try_strptime({RULE_DATE_TEXT_SQL}, '%d/%m/%Y') AS DATE) END AS comment_date
+CLASSIFY_SELECT = """
+  CASE WHEN NOT regexp_matches(comment, '^\\([0-9]{2}/[0-9]{2}/[0-9]{4}\\) ') THEN NULL
+       WHEN regexp_matches(substr(comment, 14), '^PENDING OF ACK \\([0-9]{2}/[0-9]{2}/[0-9]{4}\\)') THEN 'PENDING OF ACK'
+       WHEN regexp_matches(substr(comment, 14), '^ADVANCE REQUEST \\([0-9]{2}/[0-9]{2}/[0-9]{4}\\)') THEN 'ADVANCE REQUEST TO L'
+       WHEN starts_with(substr(comment, 14), 'FINAL SCHEDULE') THEN 'FINAL SCHEDULE NEW EDD'
+       ELSE nullif(regexp_extract(substr(comment, 14), '^(ON GOING|PARTIAL SHIPMENT|SHIPPED|RMA|RR|DELAY|PO TO BE CANCELLED|BP - (ENGINEERING|EXPORT CONTROL|COMMERCIAL ISSUE|MATERIALS|LOGISTICS|QUOTE APPROVAL))', 1), '')
+  END AS rule,
+  CASE WHEN rule IS NULL THEN NULL
+       WHEN rule = 'PENDING OF ACK' THEN 15
+       WHEN rule IN ('ADVANCE REQUEST TO L', 'RR') THEN 7
+       WHEN rule = 'PO TO BE CANCELLED' THEN 10000
+       WHEN rule = 'FINAL SCHEDULE NEW EDD' THEN 1000
+       ELSE 30 END AS validity_days,
+  CASE WHEN rule IS NOT NULL AND year(try_strptime(substr(comment, 2, 10), '%d/%m/%Y')) >= 1
+       THEN CAST(try_strptime(substr(comment, 2, 10), '%d/%m/%Y') AS DATE) END AS comment_date
 """
 
 DUE_SQL = (
@@ -95,7 +88,8 @@ final AS (
          v.date_stat, v.due, v.delivered, v.comment, v.comment_valid
   FROM validated v
   LEFT JOIN (SELECT DISTINCT pep, program FROM pep_programs) p ON v.pep = p.pep
-  LEFT JOIN (SELECT DISTINCT supplier_id, area, buyer FROM supplier_owners) o
+  LEFT JOIN (SELECT DISTINCT supplier_id, coalesce(area, 'external') AS area, coalesce(buyer, 'external') AS buyer
+             FROM supplier_owners) o
     ON v.supplier_id = o.supplier_id
 )"""
 

@@ -1,15 +1,10 @@
-"""Session helpers: shared work folders and lookup-join sizing."""
+"""Session helpers: shared work folders and stored intermediate tables."""
 
 from __future__ import annotations
 
-import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Lookup tables with at most this many rows are broadcast to every task.
-LOOKUP_BROADCAST_MAX_ROWS = 200_000
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -30,37 +25,6 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/procurelens/{purpose}/{uuid.uuid4().hex}"
 
 
-_SIZE_PROOFS: dict[tuple[int, int], tuple[float, bool]] = {}
-# A size proof is reused for this many seconds for the same lookup plan.
-SIZE_PROOF_SECONDS = 600.0
-
-
-def fits_broadcast(df: DataFrame, max_rows: int = LOOKUP_BROADCAST_MAX_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (reads at most max_rows + 1).
-
-    The answer is remembered for a few minutes per lookup plan, so a job that
-    joins the same lookup several times counts it once."""
-    key = (df.semanticHash(), max_rows)
-    now = time.monotonic()
-    hit = _SIZE_PROOFS.get(key)
-    if hit is not None and now - hit[0] < SIZE_PROOF_SECONDS:
-        return hit[1]
-    small = df.limit(max_rows + 1).count() <= max_rows
-    if len(_SIZE_PROOFS) > 1024:
-        _SIZE_PROOFS.clear()
-    _SIZE_PROOFS[key] = (now, small)
-    return small
-
-
-def lookup_side(df: DataFrame, max_rows: int = LOOKUP_BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark a lookup for broadcast only when its row count is proven small.
-
-    Beyond the bound the lookup is returned unchanged and Spark plans a
-    shuffle join (sort-merge, with adaptive skew handling).
-    """
-    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
-
-
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """``df`` written once to the shared folder and read back.
 

@@ -34,7 +34,9 @@ def _format(writer: DataFrameWriter, fmt: str) -> DataFrameWriter:
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 

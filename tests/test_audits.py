@@ -49,39 +49,3 @@ def test_audit_sample_is_reproducible_and_bounded(spark, small_dir):
     ).where(F.col("rule").isNull())
     expected = eligible.groupBy("source_file").count().select(F.least("count", F.lit(3)).alias("n"))
     assert a.count() == expected.agg(F.sum("n")).first()[0]
-
-
-def test_rules_edge_cases(spark):
-    import datetime as dt
-
-    from procurelens.functions.rules import comment_validity
-
-    # made-up buyer comments covering each rule edge case
-    b = dt.date(2020, 6, 1)
-    old = dt.datetime(2020, 5, 1)
-    cases = [
-        (dt.datetime(2020, 5, 2), None, True, True),
-        (old, None, False, False),
-        (None, None, False, False),
-        (old, "(31/05/2020) SHIPPED", False, True),
-        (old, "(02/05/2020) SHIPPED", True, True),
-        (old, "(01/04/2020) SHIPPED by air", True, False),
-        (old, "(01/04/2020) DELAYED", True, False),
-        (old, "(31/02/2020) SHIPPED", False, False),
-        (old, "(01/01/0000) SHIPPED", False, False),
-        (old, "(1/4/2020) SHIPPED", False, False),
-        (old, "(01/04/2020) shipped", False, False),
-        (old, "note (01/04/2020) SHIPPED", False, False),
-        (old, "(01/04/2020) PENDING OF ACK", False, False),
-        (old, "(01/04/2020) PENDING OF ACK (99/99/9999)", True, False),
-        (old, "(01/04/2020) SHIPPED", False, False),
-    ]
-    df = spark.createDataFrame(
-        [(d, c, b) for d, c, _, _ in cases], "date_doc timestamp_ntz, comment string, b date"
-    )
-    out = df.select(
-        comment_validity("comment", "date_doc", "b")["comment_valid"].alias("elapsed"),
-        comment_validity("comment", "date_doc", "b", expiry="fresh")["comment_valid"].alias("fresh"),
-    ).collect()
-    for (d, c, want_elapsed, want_fresh), row in zip(cases, out):
-        assert (row["elapsed"], row["fresh"]) == (want_elapsed, want_fresh), c

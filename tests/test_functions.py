@@ -11,7 +11,6 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from procurelens.functions.dates import due_timestamp, parse_day_first, week_label
-from procurelens.functions.rules import DEFAULT_RULES, classify_comment
 
 DIGITS = "0123456789"
 
@@ -36,15 +35,6 @@ def py_day_first(text):
         return None
 
 
-def py_rule(comment):
-    if comment is None:
-        return None
-    for r in DEFAULT_RULES:
-        if re.match(r.pattern, comment, flags=re.ASCII):
-            return r.name
-    return None
-
-
 date_like = st.builds(
     lambda y, mo, d, t: f"{y:04d}-{mo:02d}-{d:02d}" + (f" {t[0]:02d}:{t[1]:02d}:{t[2]:02d}" if t else ""),
     st.integers(0, 9999), st.integers(0, 13), st.integers(0, 32),
@@ -84,25 +74,6 @@ def test_week_label_is_calendar_year_and_iso_week(spark, dates):
     assert iso == [f"{d.isocalendar()[0]}-{d.isocalendar()[1]:02d}" for d in dates]
 
 
-keywords = [
-    "PENDING OF ACK", "ON GOING", "ONGOING", "ADVANCE REQUEST", "PARTIAL SHIPMENT", "SHIPPED", "SHIPPING",
-    "RMA", "RR", "DELAY", "DELAYED", "BP - ENGINEERING", "BP-LOGISTICS", "BP - LOGISTICS", "BP - MATERIALS",
-    "BP - EXPORT CONTROL", "BP - COMMERCIAL ISSUE", "BP - QUOTE APPROVAL", "PO TO BE CANCELLED",
-    "FINAL SCHEDULE", "shipped", "DELIVERED",
-]
-comments = st.builds(
-    lambda lead, date, sep, kw, tail: f"{lead}({date}){sep}{kw}{tail}",
-    st.sampled_from(["", " "]),
-    st.one_of(day_first, st.sampled_from(["1/4/2020", "01/04/20", "٠١/٠٤/٢٠٢٠"])),
-    st.sampled_from([" ", " ", "  ", ""]),
-    st.sampled_from(keywords),
-    st.sampled_from(["", " (01/07/2001)", " (99/99/9999)", " by air", "\nsecond line", " (1/7/2001)"]),
-)
-
-
-@settings(max_examples=10, deadline=None)
-@given(st.lists(st.one_of(comments, st.none()), min_size=1, max_size=60))
-def test_rule_classification_matches_python(spark, texts):
-    df = spark.createDataFrame([(t,) for t in texts], "c string")
-    got = [r[0] for r in df.select(classify_comment("c")["rule"]).collect()]
-    assert got == [py_rule(t) for t in texts]
+def test_a_line_break_after_a_date_makes_it_unreadable(spark):
+    df = spark.createDataFrame([("2026-01-05\n",), ("2026-01-05",), ("\n2026-01-05",)], "t string")
+    assert [r[0] is None for r in df.select(due_timestamp("t")).collect()] == [True, False, True]

@@ -18,6 +18,7 @@ the same history. Nothing is deleted: superseded runs are simply never read.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import time
 from typing import Iterable, Sequence
 
@@ -26,18 +27,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from procurelens.functions.dates import batch_calendar, calendar_dates, week_label
-from procurelens.operators import kpis, quality, snapshots
+from procurelens.functions.rules import DEFAULT_RULES, CommentRule
+from procurelens.operators import kpis
 from procurelens.operators.snapshots import first_by
-from procurelens.plans.weekly import (
-    PO_COMMENTS_COLUMNS,
-    WeeklyInputs,
-    for_batches,
-    kpi_all_frame,
-    po_comments_frame,
-    po_final_frame,
-)
+from procurelens.plans.weekly import WeeklyInputs, for_batches, kpi_all_frame
 from procurelens.session import work_folder
-from procurelens.sources.sinks import VersionedTable, WeeklyTable, append_partitioned
+from procurelens.sources.sinks import VersionedTable, append_partitioned
 from procurelens.sources.tables import Tables
 
 DEFAULT_START = dt.date(2025, 12, 29)
@@ -45,59 +40,6 @@ DEFAULT_END = dt.date(2026, 6, 22)
 HISTORY_COLUMNS = ("week",) + kpis.STACKED_COLUMNS
 
 
-def run_week(
-    spark: SparkSession, root: str, out: str, batch_date: dt.date | str, fmt: str = "parquet"
-) -> DataFrame:
-    """Run one week end to end and store every stage table (and the quarantine
-    of notifications that cannot be attributed) under ``out`` as a new version
-    of that week (``WeeklyTable``: partitioned by ``batch_date``,
-    other weeks untouched, nothing overwritten).
-
-    The enriched fact table is written once and the notification attribution
-    and the four KPIs read it back, so the facts are computed once and their
-    lineage is cut. Stage tables other than the facts use ``fmt`` (parquet or
-    csv). Returns the week's stacked KPI table as stored.
-    """
-    day = batch_date if isinstance(batch_date, dt.date) else dt.date.fromisoformat(batch_date)
-    week = [day]
-    inputs = WeeklyInputs.load(spark, root, week)
-
-    def store(df: DataFrame, name: str, table_fmt: str = fmt) -> WeeklyTable:
-        table = WeeklyTable(spark, f"{out}/{name}", table_fmt)
-        table.replace_weeks(df, week)
-        return table
-
-    def stored(table: WeeklyTable, like: DataFrame) -> DataFrame:
-        rows = table.current()
-        if rows is None:
-            return spark.createDataFrame([], like.schema)
-        return rows.where(F.col("batch_date") == F.lit(day)).select(*like.columns)
-
-    store(snapshots.flagged_lines(inputs.po_lines), "purchase_orders")
-    store(
-        snapshots.weekly_comments(inputs.buyer_comments).select("batch_date", "po", "pos", "ev", "comment"),
-        "comments",
-    )
-    store(po_comments_frame(inputs).select(*PO_COMMENTS_COLUMNS), "po_comments")
-    facts = po_final_frame(inputs)
-    po_final = stored(store(facts, "po_final", "parquet"), facts)
-    notifications = snapshots.weekly_notifications(inputs.quality_notes)
-    store(notifications, "quality_notifications")
-    store(
-        quality.unmatched_notifications(notifications, inputs.po_lines.where(F.col("po").isNotNull())),
-        "qn_quarantine",
-    )
-    # Positions come from the stored facts, so the snapshot is not rebuilt.
-    attributed = quality.attribute_notifications(notifications, quality.first_event_per_position(po_final))
-    qn_final = stored(store(attributed, "qn_final", "parquet"), attributed)
-    store(kpis.kpi_deliveries(po_final), "kpi_deliveries")
-    store(kpis.kpi_late_parts(po_final), "kpi_late_parts")
-    store(kpis.kpi_comment_rate(po_final), "kpi_comment_rate")
-    store(kpis.kpi_rejections(qn_final), "kpi_rejections")
-    stacked = kpis.kpi_stacked(po_final, qn_final)
-    return stored(store(stacked, "kpi_all", "parquet"), stacked)
-
-
 class HistoryStore:
     """Paths and readers of one history store folder."""
 
@@ -196,6 +138,8 @@ def update_history(
     inputs: WeeklyInputs,
     store: HistoryStore,
     batch_dates: Sequence[dt.date],
+    rules: Sequence[CommentRule] = DEFAULT_RULES,
+    expiry: str = "elapsed",
 ) -> list[dt.date]:
     """Compute the stale weeks among ``batch_dates`` in one plan, append their
     rows, then record them as completed. Returns the recomputed weeks."""
@@ -221,7 +165,7 @@ def update_history(
             inputs.supplier_owners,
         )
         record_run(
-            spark, store, kpi_all_frame(week_inputs),
+            spark, store, kpi_all_frame(week_inputs, rules, expiry),
             [(r["batch_date"], r["inputs_landed"], int(r["input_files"] or 0)) for r in stale],
         )
     return pending
@@ -246,18 +190,33 @@ def history_frame(
     return kpis.tag_week(kpi_all_frame(week_inputs))
 
 
+def open_store(
+    spark: SparkSession, path: str, inputs: WeeklyInputs,
+    rules: Sequence[CommentRule] = DEFAULT_RULES, expiry: str = "elapsed",
+) -> HistoryStore:
+    """The store under ``path`` for these comment rules and lookups. Other rules
+    or an edited lookup lead to another folder, where every week is computed anew."""
+    marks = [
+        table.agg(F.count("*"), F.sum(F.xxhash64(*table.columns).cast("decimal(38,0)"))).first()
+        for table in (inputs.pep_programs, inputs.supplier_owners)]
+    settings = repr((list(map(tuple, rules)), expiry, list(map(tuple, marks))))
+    return HistoryStore(spark, f"{path.rstrip('/')}/settings-{hashlib.sha256(settings.encode()).hexdigest()[:16]}")
+
+
 def build_history(
     spark: SparkSession,
     inputs: WeeklyInputs,
     store_path: str,
     start: dt.date | str = DEFAULT_START,
     end: dt.date | str = DEFAULT_END,
+    rules: Sequence[CommentRule] = DEFAULT_RULES,
+    expiry: str = "elapsed",
 ) -> DataFrame:
     """Bring the store up to date for the range and write its history table
     whole as a new version; returns the stored history."""
-    store = HistoryStore(spark, store_path)
+    store = open_store(spark, store_path, inputs, rules, expiry)
     dates = calendar_dates(start, end)
-    update_history(spark, inputs, store, dates)
+    update_history(spark, inputs, store, dates, rules, expiry)
     calendar = batch_calendar(spark, start, end)
     history = kpis.tag_week(store.current_rows(calendar)).select(*HISTORY_COLUMNS)
     table = VersionedTable(spark, store.history)
@@ -271,13 +230,33 @@ def kpi_all_weeks(
     start: dt.date | str = DEFAULT_START,
     end: dt.date | str = DEFAULT_END,
     store_path: str | None = None,
+    rules: Sequence[CommentRule] = DEFAULT_RULES,
+    expiry: str = "elapsed",
 ) -> DataFrame:
     """KPI history over a date range, computing only weeks not yet done.
 
     Without ``store_path`` a new store is made under the session's checkpoint
     folder; pass a persistent path to keep completed weeks between runs."""
     path = store_path or work_folder(spark, "kpi-history")
-    return build_history(spark, WeeklyInputs.load(spark, root), path, start, end)
+    return build_history(spark, WeeklyInputs.load(spark, root), path, start, end, rules, expiry)
+
+
+# Keywords that buyers write although the guideline does not know them.
+EXTENDED_RULES = (
+    CommentRule("DELAYED", "DELAYED", 14),
+    *[rule._replace(validity=14) if rule.name == "SHIPPED" else rule for rule in DEFAULT_RULES],
+    CommentRule("ONGOING", "ONGOING", 30),
+    CommentRule("SHIPPING", "SHIPPING", 14),
+    CommentRule("BP-LOGISTICS", "BP-LOGISTICS", 30),
+    CommentRule("DELIVERED", "DELIVERED", 7),
+)
+
+
+def kpi_history_own_rules(
+    spark: SparkSession, root: str, rules: Sequence[CommentRule] = EXTENDED_RULES, store_path: str | None = None
+) -> DataFrame:
+    """KPI history under the user's own comment rules."""
+    return kpi_all_weeks(spark, root, store_path=store_path, rules=rules)
 
 
 def landing_steps(inputs: WeeklyInputs, dates: Sequence[dt.date], cutoffs: Sequence[dt.datetime]) -> list:

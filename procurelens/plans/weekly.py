@@ -10,7 +10,7 @@ handles any number of batches:
     quality_notes ─> quality_notifications ─> qn_final ──────┴> kpi_rejections
                                                                ─> kpi_all (stacked)
 
-``run_week`` writes every stage table partitioned by ``batch_date``; the
+``stages.run_weeks`` writes every stage table partitioned by ``batch_date``; the
 functions named after the reports return DataFrames over every batch.
 """
 
@@ -103,7 +103,11 @@ def po_final_frame(
     default_program: str | None = None,
 ) -> DataFrame:
     """The enriched weekly fact table every procurement KPI reads."""
-    validated = po_comments_frame(inputs, rules, expiry)
+    return enriched_frame(po_comments_frame(inputs, rules, expiry), inputs, default_program)
+
+
+def enriched_frame(validated: DataFrame, inputs: WeeklyInputs, default_program: str | None = None) -> DataFrame:
+    """Validated lines with program, area and buyer."""
     with_program = enrich.attach_program(validated, inputs.pep_programs, default_program)
     return enrich.attach_owner(with_program, inputs.supplier_owners).select(*PO_FINAL_COLUMNS)
 

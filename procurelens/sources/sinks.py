@@ -46,8 +46,11 @@ def new_version() -> int:
 
 
 def append_partitioned(df: DataFrame, path: str, columns: list[str], fmt: str = "parquet") -> None:
-    """Append rows to a table partitioned by ``columns``."""
-    _format(df.write.mode("append").partitionBy(*columns), fmt).save(path)
+    """Append rows to a table partitioned by ``columns``.
+
+    Rows of a partition are gathered first, large ones in several tasks, so that
+    each gets a few files instead of one from every task."""
+    _format(df.hint("rebalance", *columns).write.mode("append").partitionBy(*columns), fmt).save(path)
 
 
 class VersionedTable:

@@ -8,8 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from procurelens.functions.dates import calendar_dates
-from procurelens.plans import history, reports, reports_sql
+from procurelens.operators import kpis
+from procurelens.plans import history, reports, reports_sql, stages, weekly
 from procurelens.plans.weekly import WeeklyInputs
+from procurelens.sources.sinks import WeeklyTable
 from tests.oracle import assert_same_rows
 
 
@@ -56,7 +58,7 @@ def test_kpi_all_weeks_store_recomputes_nothing_on_rerun(spark, small_dir, tmp_p
     first_rows = sorted(first.collect())
     inputs = WeeklyInputs.load(spark, small_dir)
     again = history.update_history(
-        spark, inputs, history.HistoryStore(spark, store), calendar_dates(history.DEFAULT_START, history.DEFAULT_END)
+        spark, inputs, history.open_store(spark, store, inputs), calendar_dates(history.DEFAULT_START, history.DEFAULT_END)
     )
     assert again == []
     second = history.kpi_all_weeks(spark, small_dir, store_path=store)
@@ -82,21 +84,33 @@ def test_ordered_positions_have_no_gaps(spark, small_dir):
     assert sorted(pos) == list(range(1, len(pos) + 1))
 
 
-def test_run_week_writes_every_stage_and_matches_the_plan(spark, small_dir, tmp_path):
-    from procurelens.plans import weekly
-
-    out = str(tmp_path / "weekly")
-    stored = history.run_week(spark, small_dir, out, "2026-03-02")
-    want = weekly.kpi_all_stacked(spark, small_dir, "2026-03-02")
-    assert sorted(stored.select(*want.columns).collect()) == sorted(want.collect())
-    qn_want = weekly.qn_final_attributed(spark, small_dir).where("batch_date = DATE'2026-03-02'")
-    from procurelens.sources.sinks import WeeklyTable
-
-    qn = WeeklyTable(spark, out + "/qn_final").current()
-    got = [] if qn is None else sorted(qn.where("batch_date = DATE'2026-03-02'").select(*qn_want.columns).collect())
-    assert got == sorted(qn_want.collect())
-    import os
-
-    for name in ("purchase_orders", "comments", "po_comments", "po_final", "quality_notifications",
-                 "qn_final", "kpi_deliveries", "kpi_late_parts", "kpi_comment_rate", "kpi_rejections", "kpi_all"):
-        assert os.path.isdir(os.path.join(out, name))
+def test_stored_stages_match_the_plans(spark, small_dir, tmp_path):
+    day = dt.date(2026, 3, 2)
+    tables = stages.run_weeks(spark, small_dir, str(tmp_path / "weekly"), [day])
+    assert set(stages.STAGES) < set(tables)
+    for name, report in (("kpi_all", weekly.kpi_all_stacked), ("qn_final", weekly.qn_final_attributed), ("po_final", weekly.po_final_enriched)):
+        want = report(spark, small_dir).where(F.col("batch_date") == day)
+        assert sorted(map(str, tables[name].select(*want.columns).collect())) == sorted(map(str, want.collect())), name
+
+
+def test_backfill_counts_every_stage_and_keeps_finished_weeks(spark, small_dir, tmp_path):
+    out = str(tmp_path / "stages")
+    first = stages.weekly_stage_backfill(spark, small_dir, "2026-02-23", "2026-03-08", out)
+    counts = {(r.batch_date, r.stage): r.row_count for r in first.collect()}
+    assert len(counts) == 2 * len(stages.STAGES)
+    for day in {day for day, _ in counts}:
+        parts = [counts[day, name] for name in stages.STAGES if name.startswith("kpi_") and name != "kpi_all"]
+        assert counts[day, "kpi_all"] == sum(parts) > 0
+        assert counts[day, "purchase_orders"] <= counts[day, "po_comments"] <= counts[day, "po_final"]
+    runs = WeeklyTable(spark, f"{out}/kpi_all").latest_runs().collect()
+    stages.weekly_stage_backfill(spark, small_dir, "2026-02-23", "2026-03-08", out)
+    assert sorted(WeeklyTable(spark, f"{out}/kpi_all").latest_runs().collect()) == sorted(runs)
+
+
+def test_own_rules_change_only_valid_comments(spark, small_dir, tmp_path):
+    store = str(tmp_path / "rules")
+    names = [*kpis.KPI_KEY, "batch_date", "scheduled", "delivered", "late", "rejections", "total_lines"]
+    usual = history.kpi_all_weeks(spark, small_dir, store_path=store)
+    own = history.kpi_history_own_rules(spark, small_dir, store_path=store)
+    assert sorted(map(str, own.select(names).collect())) == sorted(map(str, usual.select(names).collect()))
+    assert own.agg(F.sum("comment_valid")).first() != usual.agg(F.sum("comment_valid")).first()

@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 from procurelens.functions.dates import receipt_date
 from procurelens.functions.flags import safe_ratio
 from procurelens.operators import enrich, snapshots
+from procurelens.operators.components import connected_components
 from procurelens.operators.ranking import dense_rank_desc
 from procurelens.operators.snapshots import LINE_KEY, SNAPSHOT_KEY, is_due_last_week, is_late
 from procurelens.plans.history import DEFAULT_END, DEFAULT_START, history_frame
 from procurelens.plans.weekly import WeeklyInputs
-from procurelens.session import checkpoint_root
+from procurelens.session import stored
 from procurelens.sources.tables import Tables
 
 
@@ -344,45 +345,19 @@ def weekly_late_forecast(
     return area_late_forecast(history_frame(spark, WeeklyInputs.load(spark, root), start, end))
 
 
-def supplier_components_frame(edges: DataFrame, checkpoint_every: int = 4) -> DataFrame:
-    """Connected components of the supplier-part graph by label propagation
-    with pointer jumping.
+def supplier_components_frame(edges: DataFrame) -> DataFrame:
+    """Connected components of the supplier-part graph.
 
-    Every supplier starts with its own id as label. Each round a part takes
-    the smallest label of its suppliers, a supplier the smallest label of its
-    parts, and then the label of its label (labels are supplier ids), which
-    halves the distance along long chains. Rounds repeat until no label
-    changes, so the result is exact however long the chains are. Each round
-    is map-side combined aggregations and joins; lineage is cut with
-    ``checkpoint()`` every few rounds so a lost executor recomputes at most
-    those rounds.
+    Suppliers of a part are linked through the one with the smallest id, so a
+    part with many suppliers gives as many links, not all pairs of them.
     """
-    edges = edges.select("supplier_id", "pn").distinct()
-    labels = edges.select("supplier_id").distinct().withColumn("label", F.col("supplier_id"))
-    rounds = 0
-    while True:
-        rounds += 1
-        part_label = edges.join(labels, "supplier_id").groupBy("pn").agg(F.min("label").alias("label"))
-        spread = edges.join(part_label, "pn").groupBy("supplier_id").agg(F.min("label").alias("label"))
-        jumped = (
-            spread.join(
-                spread.select(F.col("supplier_id").alias("label"), F.col("label").alias("_via")),
-                "label", "left",
-            )
-            .select("supplier_id", F.least("label", F.coalesce("_via", "label")).alias("label"))
-        )
-        if rounds % checkpoint_every == 0:
-            jumped = jumped.checkpoint()
-        previous = labels.select("supplier_id", F.col("label").alias("_previous"))
-        changed = (
-            jumped.join(previous, "supplier_id")
-            .where(F.col("label") != F.col("_previous"))
-            .limit(1)
-            .count()
-        )
-        labels = jumped
-        if changed == 0:
-            break
+    edges = stored(edges.select("supplier_id", "pn").distinct(), "supplier-parts")
+    hubs = edges.groupBy("pn").agg(F.min("supplier_id").alias("hub"))
+    links = edges.join(hubs, "pn").select("supplier_id", "hub").distinct().toDF("a", "b")
+    labels = (
+        edges.select("supplier_id").distinct()
+        .join(connected_components(links).toDF("supplier_id", "label"), "supplier_id", "left")
+        .withColumn("label", F.coalesce("label", "supplier_id")))
     sizes = (
         edges.join(labels, "supplier_id")
         .groupBy("label")
@@ -395,7 +370,6 @@ def supplier_components_frame(edges: DataFrame, checkpoint_every: int = 4) -> Da
 
 def supplier_part_components(spark: SparkSession, root: str) -> DataFrame:
     """Groups of suppliers linked through shared part numbers."""
-    checkpoint_root(spark)
     edges = Tables(spark, root).po_lines.where(
         F.col("po").isNotNull() & F.col("supplier_id").isNotNull() & F.col("pn").isNotNull()
     )

@@ -100,7 +100,7 @@ def test_components_on_a_made_up_graph(spark):
     # made-up edges: two components, one of them a chain needing several rounds
     edges = [(1, "a"), (2, "a"), (2, "b"), (3, "b"), (3, "c"), (4, "c"), (9, "z")]
     df = spark.createDataFrame(edges, "supplier_id bigint, pn string")
-    got = {r[0]: (r[1], r[2], r[3]) for r in analytics.supplier_components_frame(df, checkpoint_every=1).collect()}
+    got = {r[0]: (r[1], r[2], r[3]) for r in analytics.supplier_components_frame(df).collect()}
     assert got == _brute_components(edges)
 
 
@@ -158,5 +158,5 @@ def test_components_on_a_long_made_up_chain(spark):
     n = 120
     edges = [(i, f"p{i}") for i in range(n)] + [(i + 1, f"p{i}") for i in range(n - 1)]
     df = spark.createDataFrame(edges, "supplier_id bigint, pn string")
-    got = {r[0]: (r[1], r[2], r[3]) for r in analytics.supplier_components_frame(df, checkpoint_every=3).collect()}
+    got = {r[0]: (r[1], r[2], r[3]) for r in analytics.supplier_components_frame(df).collect()}
     assert got == _brute_components(edges)

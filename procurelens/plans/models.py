@@ -5,7 +5,7 @@
 * ``receipt_delay_regression``: expected days between a line's expected date
   and its goods receipt, from the supplier's receipt history.
 * ``comment_intent_classifier``: nearest comment category for free-text
-  comments that follow no rule, learned from the comments that do.
+  comments that follow no rule, learned from notes that buyers restated.
 
 Features are built with DataFrame joins and windows (no driver loops), and the
 estimators are Spark ML's distributed implementations.
@@ -30,7 +30,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from procurelens.operators import snapshots
+from procurelens.operators import comments, snapshots
 from procurelens.operators.snapshots import LINE_KEY, SNAPSHOT_KEY
 from procurelens.plans.analytics import receipt_delay_frame, snapshot
 from procurelens.plans.audits import classified_comments
@@ -291,14 +291,18 @@ def intent_pipeline() -> Pipeline:
     ])
 
 
-def comment_intents(buyer_comments: DataFrame) -> DataFrame:
+def intent_examples(buyer_comments: DataFrame, restated_comments: DataFrame) -> DataFrame:
+    """``(text, rule)``: free-text notes with the category of their restated form, and comments that follow a rule."""
+    restated = comments.classify(restated_comments, "restated").select(comment_text().alias("text"), "rule")
+    ruled = classified_comments(buyer_comments).select(comment_text().alias("text"), "rule")
+    return restated.union(ruled).where("text is not null and rule is not null").distinct()
+
+
+def comment_intents(buyer_comments: DataFrame, restated_comments: DataFrame) -> DataFrame:
     """Nearest comment category of every distinct unruled free-text comment."""
-    c = classified_comments(
-        buyer_comments.where(F.col("comment").isNotNull())
-    ).withColumn("text", comment_text())
-    ruled = c.where(F.col("rule").isNotNull())
-    free = c.where(F.col("rule").isNull())
-    model = intent_pipeline().fit(ruled)
+    free = classified_comments(buyer_comments.where(F.col("comment").isNotNull())).where(
+        F.col("rule").isNull()).withColumn("text", comment_text())
+    model = intent_pipeline().fit(intent_examples(buyer_comments, restated_comments))
     labels = model.stages[0].labelsArray[0]
     scored = model.transform(free.withColumn("rule", F.lit(labels[0])))
     return scored.select(
@@ -309,5 +313,6 @@ def comment_intents(buyer_comments: DataFrame) -> DataFrame:
 
 
 def comment_intent_classifier(spark: SparkSession, root: str) -> DataFrame:
-    """Nearest comment category for comments that follow no rule."""
-    return comment_intents(Tables(spark, root).buyer_comments)
+    """Nearest comment category for comments that follow no rule, learned from notes that buyers restated."""
+    tables = Tables(spark, root)
+    return comment_intents(tables.buyer_comments, tables.read("restated_comments"))

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
+from procurelens.operators import comments
 from procurelens.plans import models
-from procurelens.plans.audits import classified_comments
 
 
 def test_late_risk_auc_on_later_weeks(spark, medium_dir):
@@ -45,15 +45,18 @@ def test_late_risk_labels_follow_next_snapshot(spark):
     assert labels == {1: 1.0, 2: 0.0, 3: 0.0}
 
 
-def test_intent_classifier_held_out_accuracy(spark, medium_dir):
-    c = classified_comments(
-        spark.read.parquet(medium_dir + "/buyer_comments.parquet").where(F.col("comment").isNotNull())
-    ).where(F.col("rule").isNotNull()).withColumn("text", models.comment_text())
-    train, test = c.randomSplit([0.8, 0.2], seed=3)
-    model = models.intent_pipeline().fit(train)
-    pred = model.transform(test)
-    acc = pred.select(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0]
-    assert acc >= 0.9
+def test_intent_classifier_on_held_out_free_text(spark, medium_dir):
+    """Held-out notes follow no rule; their category is that of the buyer's restated comment."""
+    restated = spark.read.parquet(medium_dir + "/restated_comments.parquet")
+    held_out = F.pmod(F.xxhash64("comment"), F.lit(5)) == 0
+    model = models.intent_pipeline().fit(
+        models.intent_examples(spark.read.parquet(medium_dir + "/buyer_comments.parquet"), restated.where(~held_out)))
+    labels = model.stages[0].labelsArray[0]
+    notes = comments.classify(restated.where(held_out), "restated").where(F.col("rule").isin(labels)).withColumn(
+        "text", models.comment_text())
+    right = F.avg((F.col("prediction") == F.col("label")).cast("double"))
+    assert notes.count() > 100
+    assert model.transform(notes).select(right).first()[0] >= 0.7
 
 
 def test_intent_classifier_labels_only_unruled(spark, small_dir):

@@ -374,3 +374,20 @@ def supplier_part_components(spark: SparkSession, root: str) -> DataFrame:
         F.col("po").isNotNull() & F.col("supplier_id").isNotNull() & F.col("pn").isNotNull()
     )
     return supplier_components_frame(edges)
+
+
+def part_price_comparison(spark: SparkSession, root: str) -> DataFrame:
+    """What each supplier charges for a part, and what its quantity would have cost at the cheapest one.
+
+    Every order line counts once, with its values in the last week that lists it."""
+    latest = [F.col("batch_date").desc(), *snapshots.latest_first()]
+    lines = snapshots.first_by(Tables(spark, root).po_lines.where("po is not null"), LINE_KEY, latest)
+    offers = (
+        lines.where("pn is not null and supplier_id is not null and net_price is not null and qty > 0")
+        .groupBy("pn", "supplier_id")
+        .agg(F.count("*").alias("order_lines"), F.sum("qty").alias("qty"), F.sum(F.col("qty") * F.col("net_price")).alias("spend"))
+        .withColumn("avg_price", F.col("spend") / F.col("qty")))
+    best = offers.groupBy("pn").agg(F.min("avg_price").alias("best_price"), F.count("*").alias("suppliers")).where("suppliers > 1")
+    return offers.join(best, "pn").select(
+        "pn", "supplier_id", "order_lines", "qty", "spend", "avg_price", "best_price",
+        (F.col("qty") * F.col("best_price")).alias("best_spend"))

@@ -160,3 +160,18 @@ SELECT batch_date, supplier_id, count(*) AS compared_lines,
        (count(*) FILTER (WHERE due <> old_due))::DOUBLE / count(*) AS reschedule_rate
 FROM p WHERE supplier_id IS NOT NULL AND due IS NOT NULL AND old_due IS NOT NULL
 GROUP BY ALL"""
+
+PART_PRICE_COMPARISON_SQL = """
+WITH latest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY po, pos, ev
+        ORDER BY batch_date DESC, loaded_at DESC, source_file DESC, source_row DESC) AS rn
+    FROM po_lines WHERE po IS NOT NULL)
+  WHERE rn = 1 AND pn IS NOT NULL AND supplier_id IS NOT NULL AND net_price IS NOT NULL AND qty > 0
+), offers AS (
+  SELECT pn, supplier_id, count(*) AS order_lines, sum(qty) AS qty, sum(qty * net_price) AS spend,
+         sum(qty * net_price) / sum(qty) AS avg_price
+  FROM latest GROUP BY pn, supplier_id
+)
+SELECT *, min(avg_price) OVER (PARTITION BY pn) AS best_price, qty * min(avg_price) OVER (PARTITION BY pn) AS best_spend
+FROM offers QUALIFY count(*) OVER (PARTITION BY pn) > 1"""

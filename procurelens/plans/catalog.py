@@ -465,3 +465,22 @@ def approx_price_quantiles_by_brand(spark: SparkSession, root: str) -> DataFrame
 def catalog_load(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Typed catalog load with id numbering; returns the load report."""
     return load_catalog(spark, root, out or work_folder(spark, "catalog"))
+
+
+def merged_names(names: DataFrame, text: str) -> DataFrame:
+    """``(id, kept_id)`` of every named row: the smallest id whose text differs only in case or outer spaces."""
+    same = F.lower(F.trim(text)).alias("name")
+    kept = names.where(F.col(text).isNotNull()).groupBy(same).agg(F.min("id").alias("kept_id"))
+    return names.select("id", same).join(kept, "name").groupBy("id").agg(F.min("kept_id").alias("kept_id"))
+
+
+def catalog_name_merge(spark: SparkSession, root: str) -> DataFrame:
+    """Products with their title, brand and material pointed to the entry that remains when equal names are merged.
+    Ids that are null or name no row stay as they are."""
+    tables = Tables(spark, root)
+    products = tables.clothes.select("id", "title_id", "brand_id", "material_id")
+    for text in ("title", "brand", "material"):
+        own = f"{text}_id"
+        merged = merged_names(tables.read(text), text).toDF(own, "kept_id")
+        products = products.join(merged, own, "left").withColumn(own, F.coalesce("kept_id", own)).drop("kept_id")
+    return products.select("id", "title_id", "brand_id", "material_id")

@@ -138,3 +138,22 @@ def _load_report(table: str) -> str:
 CATALOG_LOAD_SQL = "\nUNION ALL".join(
     _load_report(t) for t in ("title", "brand", "material", "color", "clothes", "clothes_attributes", "price_listing")
 )
+
+CATALOG_NAME_MERGE_SQL = """
+WITH title_kept AS (
+  SELECT id, min(kept) AS kept FROM (
+    SELECT id, min(id) OVER (PARTITION BY lower(trim(title, ' '))) AS kept FROM title WHERE title IS NOT NULL)
+  GROUP BY id
+), brand_kept AS (
+  SELECT id, min(kept) AS kept FROM (
+    SELECT id, min(id) OVER (PARTITION BY lower(trim(brand, ' '))) AS kept FROM brand WHERE brand IS NOT NULL)
+  GROUP BY id
+), material_kept AS (
+  SELECT id, min(kept) AS kept FROM (
+    SELECT id, min(id) OVER (PARTITION BY lower(trim(material, ' '))) AS kept FROM material WHERE material IS NOT NULL)
+  GROUP BY id
+)
+SELECT c.id, coalesce(t.kept, title_id) AS title_id, coalesce(b.kept, brand_id) AS brand_id,
+       coalesce(m.kept, material_id) AS material_id
+FROM clothes c LEFT JOIN title_kept t ON title_id = t.id LEFT JOIN brand_kept b ON brand_id = b.id
+LEFT JOIN material_kept m ON material_id = m.id"""

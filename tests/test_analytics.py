@@ -24,6 +24,7 @@ CASES = [
     ("notifications_by_supplier_month", analytics_sql.NOTIFICATIONS_BY_SUPPLIER_MONTH_SQL),
     ("program_late_share", analytics_sql.PROGRAM_LATE_SHARE_SQL),
     ("reschedule_rate_by_supplier", analytics_sql.RESCHEDULE_RATE_BY_SUPPLIER_SQL),
+    ("part_price_comparison", analytics_sql.PART_PRICE_COMPARISON_SQL),
 ]
 
 

@@ -22,6 +22,7 @@ CASES = [
     ("price_change_events", catalog_sql.PRICE_CHANGE_EVENTS_SQL),
     ("title_brand_price_range", catalog_sql.TITLE_BRAND_PRICE_RANGE_SQL),
     ("brand_catalog_counts", catalog_sql.BRAND_CATALOG_COUNTS_SQL),
+    ("catalog_name_merge", catalog_sql.CATALOG_NAME_MERGE_SQL),
 ]
 
 

@@ -38,9 +38,13 @@ def _seeds(words: str, at: str) -> Column:
 
 
 def benchmark_parts(benchmark: DataFrame) -> DataFrame:
-    """``(item_id, part, item)``: the words of every item, in parts of at most ITEM_WORDS words."""
+    """``(item_id, part, item)``: the words of every item, in parts of at most ITEM_WORDS words.
+
+    Neighbouring parts overlap, so that each stretch of COMPARED_WORDS words lies in one part as a whole.
+    """
     words = benchmark.select("item_id", F.filter(_words("text"), lambda w: w != "").alias("words"))
-    starts = F.sequence(F.lit(1), F.greatest(F.size("words"), F.lit(1)), F.lit(ITEM_WORDS))
+    shared = COMPARED_WORDS - 1
+    starts = F.sequence(F.lit(1), F.greatest(F.size("words") - shared, F.lit(1)), F.lit(ITEM_WORDS - shared))
     return words.select("item_id", "words", F.explode(starts).alias("start")).select(
         "item_id", F.slice("words", F.col("start"), ITEM_WORDS).alias("item"))
 

@@ -42,3 +42,10 @@ def test_empty_tables(documents, none, benchmark):
 def test_only_hits_are_shuffled(documents, benchmark):
     plan = contaminated_documents(documents([(1, "a b")]), benchmark)._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "SortMergeJoin" not in plan and plan.count("Exchange hashpartitioning") == 1
+
+
+def test_copies_across_the_parts_of_a_long_item(spark, documents):
+    item = [f"long{n}" for n in range(1010)]
+    benchmark = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    table = documents([(1, f"{FILLER} {' '.join(item[990:1010])} {FILLER}"), (2, f"{FILLER} {' '.join(item[1000:])} {FILLER}")])
+    assert [r.doc_id for r in contaminated_documents(table, benchmark).collect()] == [1]

@@ -18,6 +18,9 @@ from procurelens.sources.tables import Tables
 
 # 1: the word counts, 0: it may differ.
 MASKS = ("11011011", "1101001011", "1110010101")
+# For items of fewer than LONG_ITEM_WORDS words: any one of 8 words or two of 10 may differ, and one mask still fits between.
+SHORT_MASKS = ("11111", "111011", "11010011")
+MIN_ITEM_WORDS, LONG_ITEM_WORDS = 8, 12
 # Words compared around a hit (or the whole item, if it is shorter), and the percentage that must agree.
 COMPARED_WORDS = 20
 MIN_PERCENT = 80
@@ -30,11 +33,11 @@ def _words(text: str) -> Column:
     return F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+")
 
 
-def _seeds(words: str, at: str) -> Column:
+def _seeds(words: str, at: str, masks: tuple[str, ...]) -> Column:
     """One hash per mask of the words from position ``at`` on."""
     return F.array(*[
         F.xxhash64(F.lit(number), *[F.get(words, F.col(at) + k) for k, used in enumerate(mask) if used == "1"])
-        for number, mask in enumerate(MASKS)])
+        for number, mask in enumerate(masks)])
 
 
 def benchmark_parts(benchmark: DataFrame) -> DataFrame:
@@ -56,14 +59,18 @@ def contaminated_documents(documents: DataFrame, benchmark: DataFrame) -> DataFr
     words of a shorter item) of which at least MIN_PERCENT percent agree in
     place. ``equal_words`` counts the agreeing words of the whole item (of one part of
     ITEM_WORDS words, if it is longer), ``first_word`` is the position in the document where the
-    item begins. Items with fewer words than the shortest mask say too little
+    item begins. Items with fewer than MIN_ITEM_WORDS words say too little
     and are never reported, nor are null and empty texts. Repeated rows are
     reported once. Rows without an id are reported under a null id.
     """
     parts = stored(benchmark_parts(benchmark).withColumn("part", F.monotonically_increasing_id()), "benchmark-parts")
-    numbered = parts.withColumn("pass", F.pmod(F.xxhash64("part"), F.lit(max(1, -(-parts.count() // ITEMS_PER_PASS)))))
-    passes = [row[0] for row in numbered.select("pass").distinct().collect()]
-    found = [_hits(documents, numbered.where(F.col("pass") == n)) for n in sorted(passes)] or [_hits(documents, numbered)]
+    numbered = parts.where(F.size("item") >= MIN_ITEM_WORDS).select(
+        "*", (F.size("item") < LONG_ITEM_WORDS).alias("short"),
+        F.pmod(F.xxhash64("part"), F.lit(max(1, -(-parts.count() // ITEMS_PER_PASS)))).alias("pass"))
+    passes = sorted(tuple(row) for row in numbered.select("short", "pass").distinct().collect())
+    found = [
+        _hits(documents, numbered.where((F.col("short") == short) & (F.col("pass") == n)), SHORT_MASKS if short else MASKS)
+        for short, n in passes] or [_hits(documents, numbered, MASKS)]
     hits = found[0]
     for more in found[1:]:
         hits = hits.union(more)
@@ -71,26 +78,26 @@ def contaminated_documents(documents: DataFrame, benchmark: DataFrame) -> DataFr
     return best.select("doc_id", "item_id", (-F.col("best.before")).alias("first_word"), "best.equal_words", "best.item_words")
 
 
-def _hits(documents: DataFrame, parts: DataFrame) -> DataFrame:
+def _hits(documents: DataFrame, parts: DataFrame, masks: tuple[str, ...]) -> DataFrame:
     """Verified hits of one pass. All seeds of a document stay inside one scan; only hits leave it."""
-    spans = F.array(*[F.lit(len(mask)) for mask in MASKS])
+    spans = F.array(*[F.lit(len(mask)) for mask in masks])
     item_seeds = (
         parts.select("part", "item", F.posexplode(F.sequence(F.lit(0), F.size("item"))).alias("at", "_"))
-        .select("part", "at", F.size("item").alias("item_words"), F.posexplode(_seeds("item", "at")).alias("mask", "seed"))
+        .select("part", "at", F.size("item").alias("item_words"), F.posexplode(_seeds("item", "at", masks)).alias("mask", "seed"))
         .where(F.col("at") + F.get(spans, F.col("mask")) <= F.col("item_words"))
         .select("part", "at", "seed"))
     # The outer form keeps Spark from splitting every text a second time to drop empty ones.
     seeds = (
         documents.select("doc_id", _words("text").alias("words"))
         .select("doc_id", "words", F.explode_outer(F.sequence(F.lit(0), F.size("words") - 1)).alias("place"))
-        .select("doc_id", "words", "place", F.explode_outer(_seeds("words", "place")).alias("seed")))
+        .select("doc_id", "words", "place", F.explode_outer(_seeds("words", "place", masks)).alias("seed")))
     hits = seeds.join(F.broadcast(item_seeds), "seed").join(
         F.broadcast(parts.select("part", "item_id", "item")), "part")
 
     begin = F.col("place") - F.col("at")
     size = F.size("item")
     compared = F.least(size, F.lit(COMPARED_WORDS))
-    low = F.greatest(F.lit(0), F.least(F.col("at") - (COMPARED_WORDS - len(MASKS[0])) // 2, size - compared))
+    low = F.greatest(F.lit(0), F.least(F.col("at") - (COMPARED_WORDS - len(masks[0])) // 2, size - compared))
 
     def equal(first: Column, count: Column) -> Column:
         def same(k: Column) -> Column:

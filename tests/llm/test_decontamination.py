@@ -1,3 +1,5 @@
+import itertools
+
 import pytest
 
 from procurelens.llm import decontamination
@@ -49,3 +51,14 @@ def test_copies_across_the_parts_of_a_long_item(spark, documents):
     benchmark = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
     table = documents([(1, f"{FILLER} {' '.join(item[990:1010])} {FILLER}"), (2, f"{FILLER} {' '.join(item[1000:])} {FILLER}")])
     assert [r.doc_id for r in contaminated_documents(table, benchmark).collect()] == [1]
+
+
+def test_short_items_with_changed_words(spark, documents):
+    items, copies = [], []
+    for size, changes in ((8, 1), (9, 1), (10, 2), (11, 2)):
+        item = [f"size{size}word{n}" for n in range(size)]
+        items.append((size, " ".join(item)))
+        for places in itertools.combinations(range(size), changes):
+            copies.append((len(copies), f"before {' '.join('changed' if n in places else word for n, word in enumerate(item))} after"))
+    found = contaminated_documents(documents(copies), spark.createDataFrame(items, "item_id long, text string"))
+    assert {r.doc_id for r in found.collect()} == {i for i, _ in copies}

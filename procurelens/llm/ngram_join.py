@@ -6,7 +6,9 @@ Two documents link when their sets of distinct shingles have at least
 1. Every document gets 64 bands, each made of six minima of its shingle hashes.
    Documents with a band in common fall into one cluster. A pair at 80 percent
    shares no band with a probability below one in a hundred million, and
-   documents that only have a passage in common rarely share one.
+   documents that only have a passage in common rarely share one. For lower
+   percentages the minima are dealt to more and shorter bands, which keeps
+   that probability.
 2. Shingles are hashed into 64 groups, so that a document becomes a point of
    group counts. An R-tree over the points of a cluster keeps the largest count
    of each group and the least size in each node. Two sets have at most the sum
@@ -46,19 +48,28 @@ _RANDOM = np.random.default_rng(5)
 _FLIPS, _FACTORS = _RANDOM.integers(0, 2**32, (2, BANDS * BAND_MINIMA, 1), dtype=np.uint32)
 _FACTORS |= np.uint32(1)
 _WEIGHTS = _RANDOM.integers(0, 2**63, BAND_MINIMA, dtype=np.uint64) | np.uint64(1)
-_BAND = _RANDOM.integers(0, 2**63, BANDS, dtype=np.uint64)
+_BAND = _RANDOM.integers(0, 2**63, BANDS * BAND_MINIMA, dtype=np.uint64)
 
 
-def _bands(shingles: np.ndarray) -> np.ndarray:
-    """64 keys of a set; a key depends on the six least hashes under six orders."""
+def band_minima(min_percent: int) -> int:
+    """The most minima in a band with which a pair at ``min_percent`` is missed no more often than one at 80 percent."""
+    for minima in range(BAND_MINIMA, 0, -1):
+        if (1 - (min_percent / 100) ** minima) ** (BANDS * BAND_MINIMA // minima) <= (1 - 0.8**BAND_MINIMA) ** BANDS:
+            return minima
+    raise ValueError(f"pairs at {min_percent} percent cannot be found reliably")
+
+
+def _bands(shingles: np.ndarray, minima: int) -> np.ndarray:
+    """Keys of a set; a key depends on the least hashes under ``minima`` orders."""
     least = np.full(len(_FLIPS), 2**32 - 1, dtype=np.uint32)
     short = (shingles >> np.uint64(32)).astype(np.uint32)
     for begin in range(0, len(short), 1024):
         np.minimum(least, ((short[begin : begin + 1024] ^ _FLIPS) * _FACTORS).min(axis=1), out=least)
-    return mix((least.reshape(BANDS, BAND_MINIMA) * _WEIGHTS).sum(axis=1, dtype=np.uint64) ^ _BAND)
+    bands = len(least) // minima
+    return mix((least[: bands * minima].reshape(bands, minima) * _WEIGHTS[:minima]).sum(axis=1, dtype=np.uint64) ^ _BAND[:bands])
 
 
-def _profiler(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _profiler(size: int, minima: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             counts, keys, bands = [], [], []
@@ -66,7 +77,7 @@ def _profiler(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Rec
                 shingles = np.unique(shingle_hashes(word_hashes(text), size))
                 counts.append(len(shingles))
                 keys.append(mix(shingles).sum(dtype=np.uint64).view(np.int64))
-                bands.append(_bands(shingles).view(np.int64) if len(shingles) else None)
+                bands.append(_bands(shingles, minima).view(np.int64) if len(shingles) else None)
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], batch["text_key"], pa.array(counts, pa.int64()), pa.array(keys, pa.int64()),
                  pa.array(bands, pa.list_(pa.int64()))],
@@ -139,12 +150,13 @@ def similar_documents(documents: DataFrame, shingle_words: int = 5, min_percent:
     included. A text with fewer words than a shingle is one shingle. A null or
     empty text links with nothing and keeps its own id. Repeated rows give
     repeated results. Rows without an id take part and get the smallest id of
-    their group, or null. Other columns are ignored.
+    their group, or null. Other columns are ignored. Percentages below 5 raise
+    an error.
     """
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn(
         "text_key", F.xxhash64("text"))
     profiles = stored(
-        texts.mapInArrow(_profiler(shingle_words),
+        texts.mapInArrow(_profiler(shingle_words, band_minima(min_percent)),
                          "doc_id long, text_key long, n_shingles long, set_key long, bands array<long>"),
         "shingle-profiles")
     sets = stored(

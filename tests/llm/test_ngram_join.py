@@ -66,3 +66,12 @@ def test_tree_finds_every_point_within_the_bound():
     for i in range(0, 300, 20):
         shared = np.minimum(counts, counts[i]).sum(axis=1)
         assert sorted(tree.near(counts[i], sizes[i])) == np.flatnonzero(160 * shared >= 60 * (sizes + sizes[i])).tolist()
+
+
+def test_pairs_at_half_similarity_are_found(documents):
+    rows = []
+    for i in range(30):
+        common = " ".join(f"p{i}w{n}" for n in range(104))
+        rows += [(2 * i, f"{common} {' '.join(f'a{i}w{n}' for n in range(49))}"), (2 * i + 1, f"{common} {' '.join(f'b{i}w{n}' for n in range(49))}")]
+    found = similar_documents(documents(rows, odd=False), min_percent=50).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i - i % 2 for i, _ in rows}

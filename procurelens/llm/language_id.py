@@ -233,8 +233,10 @@ def _score(lead, slope, languages: int):
 
 def _lead(models: Models, text: str | None) -> tuple[str, float, float]:
     """The language of a text, its lead over the next one, which is smaller for short texts, and its bits for a letter."""
+    if not models.languages:
+        return UNKNOWN, 0.0, 0.0
     total, count = models.bits(text or "")
-    if count < 2 or not models.languages:
+    if count < 2:
         return UNKNOWN, 0.0, 0.0
     best = int(np.argmin(total))
     others = np.delete(total, best)

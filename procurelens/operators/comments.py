@@ -99,8 +99,10 @@ def validate(
     return out.select(*selected)
 
 
-def count_by_line(buyer_comments: DataFrame, rules: Sequence[CommentRule] = DEFAULT_RULES, expiry: str = "elapsed") -> DataFrame:
-    """Per order line of a batch: ``comments`` and how many of them are ``in_time``.
+def count_by_line(
+    buyer_comments: DataFrame, rules: Sequence[CommentRule] = DEFAULT_RULES, expiry: str = "elapsed", by: Sequence[str] = SNAPSHOT_KEY
+) -> DataFrame:
+    """Per order line of a batch, or per other columns ``by``: ``comments`` and how many of them are ``in_time``.
 
     Comments are judged where they are read, so their text is never shuffled.
     """
@@ -109,6 +111,6 @@ def count_by_line(buyer_comments: DataFrame, rules: Sequence[CommentRule] = DEFA
     dated = classify(buyer_comments.where(F.col("source_file").contains(COMMENT_FILE_MARK)), "comment", rules)
     in_time = F.col("expires") <= F.col("batch_date") if expiry == "elapsed" else F.col("batch_date") <= F.col("expires")
     judged = dated.select(
-        *SNAPSHOT_KEY, "source_file", "source_row", "loaded_at", F.coalesce(in_time, F.lit(False)).alias("in_time"))
-    return landed_once(judged).groupBy(*SNAPSHOT_KEY).agg(
+        *by, "source_file", "source_row", "loaded_at", F.coalesce(in_time, F.lit(False)).alias("in_time"))
+    return landed_once(judged).groupBy(*by).agg(
         F.count("*").alias("comments"), F.count_if("in_time").alias("in_time"))

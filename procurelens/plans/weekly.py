@@ -140,6 +140,11 @@ def positions_frame(inputs: WeeklyInputs, default_program: str | None = None) ->
     position = ["batch_date", "po", "pos"]
     notified = inputs.po_lines.join(inputs.quality_notes.select(position).distinct(), position, "left_semi")
     first = snapshots.first_by(notified, position, order).select("batch_date", "po", "pos", "ev", "supplier_id", "supplier", "pep")
+    return with_first_entries(first, inputs, default_program)
+
+
+def with_first_entries(positions: DataFrame, inputs: WeeklyInputs, default_program: str | None = None) -> DataFrame:
+    """Program, area and buyer of each position: of repeated lookup entries, the one that the tie-break picks."""
     owners = inputs.supplier_owners.groupBy("supplier_id").agg(
         F.min(F.struct(
             F.coalesce("area", F.lit(enrich.DEFAULT_OWNER)).alias("area"),
@@ -150,7 +155,7 @@ def positions_frame(inputs: WeeklyInputs, default_program: str | None = None) ->
         F.when(F.count_if(F.col("program").isNull()) > 0, F.lit(None).cast("string"))
         .otherwise(F.min("program")).alias("program")
     )
-    return enrich.attach_owner(enrich.attach_program(first, programs, default_program), owners)
+    return enrich.attach_owner(enrich.attach_program(positions, programs, default_program), owners)
 
 
 def qn_final_frame(inputs: WeeklyInputs, default_program: str | None = None) -> DataFrame:

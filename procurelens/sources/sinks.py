@@ -93,10 +93,12 @@ class WeeklyTable:
     Rows are appended under ``(batch_date, run_id)`` and each week's version
     is recorded in ``completed`` only after its rows are written; ``current``
     reads every week's latest recorded version. A week whose new version has
-    no rows reads as empty, and other weeks are untouched."""
+    no rows reads as empty, and other weeks are untouched. With ``append``, a
+    run adds its rows to those of earlier ones instead."""
 
-    def __init__(self, spark: SparkSession, path: str, fmt: str = "parquet"):
+    def __init__(self, spark: SparkSession, path: str, fmt: str = "parquet", append: bool = False):
         self.spark = spark
+        self.append = append
         self.path = path.rstrip("/")
         self.rows = f"{self.path}/rows"
         self.completed = f"{self.path}/completed"
@@ -117,8 +119,8 @@ class WeeklyTable:
 
     def latest_runs(self) -> DataFrame | None:
         done = _read_or_none(self.spark, self.completed)
-        if done is None:
-            return None
+        if done is None or self.append:
+            return done
         w = Window.partitionBy("batch_date").orderBy(F.col("run_id").desc())
         return done.withColumn("_n", F.row_number().over(w)).where("_n = 1").drop("_n")
 
@@ -135,6 +137,8 @@ class WeeklyTable:
                 reader = reader.schema(schema + ", batch_date date, run_id bigint")
         try:
             rows = reader.load(self.rows)
-        except AnalysisException:
-            return None
+        except AnalysisException as error:
+            if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                raise
+            return None  # All weeks so far were stored without a row.
         return rows.join(F.broadcast(latest), ["batch_date", "run_id"], "left_semi").drop("run_id")

@@ -3,6 +3,9 @@
 A comment that follows the guideline starts with its date, ``(dd/mm/yyyy)``, a
 space and a keyword. Any text may follow; some keywords need a second date in
 brackets. The first rule that fits decides. Case and spacing count.
+
+A rule of another form is a regular expression instead of a keyword. It has to
+fit from the beginning of the comment, and its first group is the date.
 """
 
 from __future__ import annotations
@@ -13,12 +16,13 @@ EXPIRY_MODES = ("elapsed", "fresh")
 
 
 class CommentRule(NamedTuple):
-    """A keyword, the days for which it holds, and whether a second date must follow it."""
+    """A keyword, the days for which it holds, and whether a second date must follow it; or a ``pattern`` for all of that."""
 
     name: str
-    keyword: str
+    keyword: str | None
     validity: int
     second_date: bool = False
+    pattern: str | None = None
 
 
 DEFAULT_RULES: tuple[CommentRule, ...] = (

@@ -33,20 +33,28 @@ def classify(
     idx = F.col("_rule_idx")
     text = F.col(comment)
     rest = F.when(text.rlike(rf"\A{DATE_IN_BRACKETS} "), F.substr(text, F.lit(len("(dd/mm/yyyy) ") + 1)))
-    fits = [F.coalesce(rest.rlike(_head(rule)) if rule.second_date else rest.startswith(rule.keyword), F.lit(False))
-            for rule in rules]
+    fits = [F.coalesce(text.rlike(_whole(rule)) if rule.pattern else rest.rlike(_head(rule)) if rule.second_date
+                       else rest.startswith(rule.keyword), F.lit(False)) for rule in rules]
     # Not a chain of conditions: the position is never null, so Spark evaluates it once for all derived columns.
     position = F.array_position(F.array(*fits), True).cast("int") if fits else F.lit(0)
+    date = F.when(idx > 0, F.substring(text, 2, len("dd/mm/yyyy")))
+    for number, rule in enumerate(rules, 1):
+        if rule.pattern:
+            date = F.when(idx == number, F.regexp_extract(text, _whole(rule), 1)).otherwise(date)
     out = (
         df.withColumn("_rule_idx", position)
         .withColumn(prefix + "rule", F.get(F.array(*[F.lit(r.name) for r in rules]), idx - 1).cast("string"))
         .withColumn(prefix + "validity_days", F.get(F.array(*[F.lit(r.validity) for r in rules]), idx - 1).cast("int"))
-        .withColumn(prefix + "comment_date", parse_day_first(F.when(idx > 0, F.substring(text, 2, len("dd/mm/yyyy")))))
+        .withColumn(prefix + "comment_date", parse_day_first(date))
         .withColumn(prefix + "expires", F.date_add(F.col(prefix + "comment_date"), F.col(prefix + "validity_days")))
     )
     return out.drop("_rule_idx")
 
 
+def _whole(rule: CommentRule) -> str:
+    return rf"\A(?:{rule.pattern})"
+
+
 def _head(rule: CommentRule) -> str:
     return rf"\A\Q{rule.keyword}\E {DATE_IN_BRACKETS}"
 

@@ -128,6 +128,11 @@ def kpi_stacked(po_final: DataFrame, qn_final: DataFrame, closed: str = "both")
     return unfolded.unionByName(rejections).select(*STACKED_COLUMNS)
 
 
+def unstack(stacked: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """One of the stacked tables again, given its measures, of which the first is never 0."""
+    return stacked.where(F.col(measures[0]) > 0).select("batch_date", *KPI_KEY, *measures)
+
+
 def kpi_wide(stacked: DataFrame) -> DataFrame:
     """One row per week and key with the six measures side by side."""
     return stacked.groupBy("batch_date", *KPI_KEY).agg(

@@ -5,12 +5,12 @@ A history store is a folder with three tables:
 * ``kpi_all``    stacked KPI rows, appended per run and partitioned by
                  ``batch_date`` and ``run_id``;
 * ``completed``  one record per (batch_date, run_id) written *after* that run's
-                 rows, with the landing watermark of the batch's inputs;
+                 rows, with the names and latest landing of the batch's input files;
 * ``kpi_all_weeks``  the history over the requested range, written whole as
                  a new version on each run.
 
-A week is (re)computed only when it has no completed run or when input files
-landed after its last run. Readers take, per week, the rows of its latest
+A week is (re)computed only when it has no completed run or when its input files
+changed since its last run. Readers take, per week, the rows of its latest
 completed run, so a run stopped half-way leaves no trace and a restart yields
 the same history. Nothing is deleted: superseded runs are simply never read.
 """
@@ -23,7 +23,7 @@ import time
 from typing import Iterable, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from procurelens.functions.dates import batch_calendar, calendar_dates, week_label
@@ -62,7 +62,7 @@ class HistoryStore:
         df = self._read(self.completed)
         if df is None:
             return self.spark.createDataFrame(
-                [], "batch_date date, run_id bigint, inputs_landed timestamp_ntz, input_files bigint"
+                [], "batch_date date, run_id bigint, inputs_landed timestamp_ntz, input_files array<string>"
             )
         return df
 
@@ -87,34 +87,22 @@ class HistoryStore:
 
 
 def input_marks(inputs: WeeklyInputs) -> DataFrame:
-    """Landing watermark of each batch: latest ``loaded_at`` and number of files
-    over the order, comment and notification exports."""
-    landed = (
-        inputs.po_lines.select("batch_date", "source_file", "loaded_at")
-        .unionByName(inputs.buyer_comments.select("batch_date", "source_file", "loaded_at"))
-        .unionByName(inputs.quality_notes.select("batch_date", "source_file", "loaded_at"))
-    )
+    """The input files of each batch, ``<table>/<file>``, and the latest landing of their rows."""
+    landed = None
+    for name in ("po_lines", "buyer_comments", "quality_notes"):
+        rows = getattr(inputs, name).select("batch_date", F.concat(F.lit(f"{name}/"), "source_file").alias("file"), "loaded_at")
+        landed = rows if landed is None else landed.unionByName(rows)
     return landed.groupBy("batch_date").agg(
-        F.max("loaded_at").alias("inputs_landed"),
-        F.count_distinct("source_file").alias("input_files"),
-    )
+        F.max("loaded_at").alias("inputs_landed"), F.array_sort(F.collect_set("file")).alias("input_files"))
 
 
 def stale_batches(store: HistoryStore, calendar: DataFrame, marks: DataFrame) -> DataFrame:
-    """Calendar weeks without a completed run, or whose inputs gained files
-    (more files, or a later landing) since their last run."""
+    """Calendar weeks without a completed run, or whose input files or latest landing differ from those of their last run."""
     done = store.latest_runs().select(
-        "batch_date",
-        F.col("inputs_landed").alias("done_landed"),
-        F.col("input_files").alias("done_files"),
-        F.lit(True).alias("done"),
-    )
-    joined = calendar.join(marks, "batch_date", "left").join(done, "batch_date", "left")
-    changed = (
-        F.col("done").isNull()
-        | (F.coalesce(F.col("input_files"), F.lit(0)) != F.coalesce(F.col("done_files"), F.lit(0)))
-        | F.coalesce(F.col("inputs_landed") > F.col("done_landed"), F.lit(False))
-    )
+        "batch_date", F.struct("inputs_landed", "input_files").alias("then"), F.lit(True).alias("done"))
+    joined = calendar.join(marks, "batch_date", "left").join(done, "batch_date", "left").withColumn(
+        "input_files", F.coalesce("input_files", F.array().cast("array<string>")))
+    changed = F.col("done").isNull() | ~F.col("then").eqNullSafe(F.struct("inputs_landed", "input_files"))
     return joined.where(changed).select("batch_date", "inputs_landed", "input_files")
 
 
@@ -127,7 +115,7 @@ def record_run(
     append_partitioned(rows.withColumn("run_id", F.lit(run_id)), store.kpi_all, ["batch_date", "run_id"])
     record = spark.createDataFrame(
         [(d, run_id, landed, files) for d, landed, files in weeks],
-        "batch_date date, run_id bigint, inputs_landed timestamp_ntz, input_files bigint",
+        "batch_date date, run_id bigint, inputs_landed timestamp_ntz, input_files array<string>",
     )
     append_partitioned(record, store.completed, ["batch_date"])
     return run_id
@@ -166,7 +154,7 @@ def update_history(
         )
         record_run(
             spark, store, kpi_all_frame(week_inputs, rules, expiry),
-            [(r["batch_date"], r["inputs_landed"], int(r["input_files"] or 0)) for r in stale],
+            [(r["batch_date"], r["inputs_landed"], r["input_files"]) for r in stale],
         )
     return pending
 
@@ -259,96 +247,6 @@ def kpi_history_own_rules(
     return kpi_all_weeks(spark, root, store_path=store_path, rules=rules)
 
 
-def landing_steps(inputs: WeeklyInputs, dates: Sequence[dt.date], cutoffs: Sequence[dt.datetime]) -> list:
-    """Landing watermark of every batch date after each replay step, in one job.
-
-    An input file row becomes visible at the first step whose cutoff is after
-    its ``loaded_at``. Per batch date and step this gives the latest landing
-    and the number of files seen so far (running sums over the steps); only
-    steps where a batch changed are returned: at most ``len(dates) x
-    (len(cutoffs) + 1)`` rows, bounded by the calendar."""
-    events = (
-        for_batches(inputs.po_lines, dates).select("batch_date", "source_file", "loaded_at")
-        .unionByName(for_batches(inputs.buyer_comments, dates).select("batch_date", "source_file", "loaded_at"))
-        .unionByName(for_batches(inputs.quality_notes, dates).select("batch_date", "source_file", "loaded_at"))
-    )
-    marks = F.array(*[F.lit(c) for c in cutoffs])
-    step = F.size(F.filter(marks, lambda c: c <= F.col("loaded_at")))
-    files = events.withColumn("step", step).groupBy("batch_date", "source_file").agg(
-        F.min("step").alias("first_step"), F.max("loaded_at").alias("_last"),
-        F.max_by("step", "loaded_at").alias("_last_step"),
-    )
-    per_step = (
-        events.withColumn("step", step)
-        .groupBy("batch_date", "step")
-        .agg(F.max("loaded_at").alias("landed"))
-        .join(
-            files.groupBy("batch_date", F.col("first_step").alias("step")).agg(
-                F.count(F.lit(1)).alias("new_files")
-            ),
-            ["batch_date", "step"], "full",
-        )
-    )
-    w = Window.partitionBy("batch_date").orderBy("step").rowsBetween(Window.unboundedPreceding, 0)
-    running = per_step.select(
-        "batch_date", "step",
-        F.max("landed").over(w).alias("inputs_landed"),
-        F.sum(F.coalesce(F.col("new_files"), F.lit(0))).over(w).cast("bigint").alias("input_files"),
-    )
-    return running.collect()
-
-
-def kpi_history_incremental(
-    spark: SparkSession,
-    root: str,
-    start: dt.date | str = DEFAULT_START,
-    end: dt.date | str = DEFAULT_END,
-    store_path: str | None = None,
-) -> DataFrame:
-    """Append each week to the history as its exports land, replacing a week
-    when late files change it.
-
-    Landing is replayed from ``loaded_at``: after each batch date of the range
-    (in increasing order) the weeks up to it are brought up to date with the
-    files landed by the end of that batch's week; late files (corrections,
-    late comment files, a late export) make their week stale and it is
-    recomputed at the next step. The watermarks of all steps come from one
-    job, so each step only computes and appends the weeks it changes. A final
-    update sees every file.
-    """
-    path = store_path or work_folder(spark, "kpi-history-incremental")
-    store = HistoryStore(spark, path)
-    full = WeeklyInputs.load(spark, root)
-    dates = calendar_dates(start, end)
-    cutoffs = [dt.datetime.combine(b + dt.timedelta(days=7), dt.time()) for b in dates]
-    timeline: dict = {}
-    for r in landing_steps(full, dates, cutoffs):
-        timeline.setdefault(r["step"], []).append(r)
-    current: dict = {}
-    done = {r["batch_date"]: (r["inputs_landed"], r["input_files"]) for r in store.latest_runs().collect()}
-    for i, b in enumerate(dates):
-        for r in timeline.get(i, []):
-            current[r["batch_date"]] = (r["inputs_landed"], int(r["input_files"]))
-        due = dates[: i + 1]
-        stale = [d for d in due if d not in done or done[d] != current.get(d, (None, 0))]
-        if not stale:
-            continue
-        landed = WeeklyInputs(
-            for_batches(full.po_lines, stale).where(F.col("loaded_at") < F.lit(cutoffs[i])),
-            for_batches(full.buyer_comments, stale).where(F.col("loaded_at") < F.lit(cutoffs[i])),
-            for_batches(full.quality_notes, stale).where(F.col("loaded_at") < F.lit(cutoffs[i])),
-            full.pep_programs,
-            full.supplier_owners,
-        )
-        record_run(
-            spark, store, kpi_all_frame(landed),
-            [(d, *current.get(d, (None, 0))) for d in stale],
-        )
-        for d in stale:
-            done[d] = current.get(d, (None, 0))
-    return build_history(spark, full, path, start, end)
-
-
 def pending_weeks(
     spark: SparkSession,
     tables: Tables,

@@ -15,6 +15,7 @@ from typing import Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 # CSV output keeps text exactly: no trimming, quotes doubled inside quoted
 # fields (as ``read_csv_table`` reads them), a header row.
@@ -112,11 +113,17 @@ class WeeklyTable:
         run_id = new_version()
         if weeks:
             append_partitioned(df.withColumn("run_id", F.lit(run_id)), self.rows, ["batch_date", "run_id"], self.fmt)
-            self.spark.createDataFrame(
-                [(w, run_id) for w in weeks], "batch_date date, run_id bigint"
-            ).write.mode("append").parquet(self.completed)
+            done = self.spark.range(1, numPartitions=1).select(F.explode(F.lit(list(weeks))).alias("batch_date"), F.lit(run_id).alias("run_id"))
+            done.write.mode("append").parquet(self.completed)
         return run_id
 
+    def rows_of_run(self, run_id: int, schema: StructType) -> DataFrame:
+        """What one run has written, read without looking at the records of other runs."""
+        reader = self.spark.read.schema(StructType(schema.fields).add("run_id", "long")).format(self.fmt)
+        if self.fmt == "csv":
+            reader = reader.options(**CSV_OPTIONS).option("multiLine", True)
+        return reader.load(self.rows).where(F.col("run_id") == run_id).select(*schema.names)
+
     def latest_runs(self) -> DataFrame | None:
         done = _read_or_none(self.spark, self.completed)
         if done is None or self.append:

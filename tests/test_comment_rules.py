@@ -78,3 +78,19 @@ def test_own_rules_replace_the_list(spark):
     own = [CommentRule("late", "DELAYED", 14), CommentRule("any delay", "DELAY", 3)]
     assert [r.rule for r in comments.classify(df, rules=own).collect()] == ["late", None]
     assert [r.rule for r in comments.classify(df, rules=[]).collect()] == [None, None]
+
+
+def test_rules_as_patterns(spark):
+    own = [
+        CommentRule("split", None, 5, pattern=r"\(([0-9/]+)\) (?:SPLIT|PARTIAL) \d+"),
+        CommentRule("RR", "RR", 7),
+        CommentRule("date last", None, 9, pattern=r"(?s)late.* since ([0-9/]+)"),
+    ]
+    texts = [
+        ("(01/04/2020) SPLIT 3", "split", dt.date(2020, 4, 1)), ("(01/04/2020) PARTIAL x", None, None), ("(02/04/2020) RR", "RR", dt.date(2020, 4, 2)),
+        ("late,\nsince\n long since 03/04/2020.", "date last", dt.date(2020, 4, 3)), ("too late since 03/04/2020", None, None),
+        ("(31/02/2020) SPLIT 3", "split", None), (None, None, None),
+    ]
+    df = spark.createDataFrame([(n, text) for n, (text, _, _) in enumerate(texts)], "n int, comment string")
+    for row in comments.classify(df, rules=own).collect():
+        assert (row.rule, row.comment_date) == texts[row.n][1:], texts[row.n]

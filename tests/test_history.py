@@ -65,12 +65,21 @@ def test_kpi_all_weeks_store_recomputes_nothing_on_rerun(spark, small_dir, tmp_p
     assert first_rows == sorted(second.collect())
 
 
-def test_incremental_history_equals_full_history(spark, small_dir, tmp_path):
-    inc = history.kpi_history_incremental(spark, small_dir, store_path=str(tmp_path / "inc"))
-    assert_same_rows(inc, small_dir, reports_sql.KPI_ALL_WEEKS_SQL)
-    runs = spark.read.parquet(str(tmp_path / "inc" / "completed"))
-    # late corrections and late files make some weeks run more than once
-    assert runs.groupBy("batch_date").count().where("count > 1").count() > 0
+def test_a_week_runs_again_when_its_files_change(spark, small_dir, tmp_path):
+    weeks = [dt.date(2026, 3, 2), dt.date(2026, 3, 9)]
+    inputs = WeeklyInputs.load(spark, small_dir, weeks)
+    store = history.open_store(spark, str(tmp_path), inputs)
+    files = [row[0] for row in inputs.buyer_comments.where("batch_date = '2026-03-09'").select("source_file").distinct().orderBy("source_file").collect()]
+
+    def without(file):
+        return WeeklyInputs(inputs.po_lines, inputs.buyer_comments.where(F.col("source_file") != file), inputs.quality_notes,
+                            inputs.pep_programs, inputs.supplier_owners)
+
+    assert history.update_history(spark, without(files[0]), store, weeks) == weeks
+    # As many files as before, but another one is missing.
+    assert history.update_history(spark, without(files[1]), store, weeks) == weeks[1:]
+    assert history.update_history(spark, inputs, store, weeks) == weeks[1:]
+    assert history.update_history(spark, inputs, store, weeks) == []
 
 
 def test_area_rates_between_zero_and_one(spark, small_dir):

@@ -31,6 +31,9 @@ GUARD = 16
 REMEMBERED_WORDS = 300_000
 
 WORD = re.compile(r"[^ \t\n\r\x0b\x0c]+")
+# A word of letters that no normalisation takes apart or joins, and the marks after it.
+LETTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz" + "".join(chr(c) for c in range(0xC0, 0x100) if chr(c).isalpha())
+PLAIN_WORD = re.compile(rf"([{LETTERS}]+)([.,;:!?]*)")
 
 
 class Encoder:
@@ -38,7 +41,41 @@ class Encoder:
 
     def __init__(self, tokenizer: Tokenizer):
         self.tokenizer = tokenizer
-        self.known: dict[str, bytes] = {}
+        self.known: dict[str, bytes] = {"": b""}
+        self.letters = self._letters()
+
+    def _letters(self) -> dict[int, str] | None:
+        """What the merge rules see of each letter, if the tokenizer treats letters alone and parts them from marks."""
+        splitter, normalizer = self.tokenizer.pre_tokenizer, self.tokenizer.normalizer
+        if splitter is None or normalizer is None:
+            return None
+
+        def parts(text: str) -> list[str]:
+            return [part for part, _ in splitter.pre_tokenize_str(normalizer.normalize_str(text))]
+
+        seen = {ord(letter): "".join(parts(letter)) for letter in LETTERS}
+        return seen if parts(f"{LETTERS}.,;:!?") == [LETTERS.translate(seen), ".,;:!?"] else None
+
+    def _encode_word(self, word: str) -> bytes:
+        if self.letters and (plain := PLAIN_WORD.fullmatch(word)):
+            run, marks = plain[1].translate(self.letters), plain[2]
+            if marks not in self.known:
+                self.known[marks] = self._ids(marks)
+            return np.array([token.id for token in self.tokenizer.model.tokenize(run)], dtype=np.int32).tobytes() + self.known[marks]
+        return self._ids(word)
+
+    def _ids(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype=np.int32).tobytes()
+
+    @functools.cached_property
+    def tokens(self) -> np.ndarray:
+        return np.array([self.tokenizer.id_to_token(i) for i in range(self.tokenizer.get_vocab_size())], dtype=object)
+
+    def decode(self, ids: np.ndarray) -> str:
+        """The text of some tokens. A tokenizer without a decoder puts spaces between them."""
+        if self.tokenizer.decoder is None:
+            return " ".join(self.tokens[ids].tolist())
+        return self.tokenizer.decode(ids.tolist(), skip_special_tokens=False)
 
     def encode(self, text: str) -> np.ndarray:
         words = WORD.findall(text)
@@ -46,11 +83,10 @@ class Encoder:
             packed = b"".join([self.known[word] for word in words])
         except KeyError:
             if len(self.known) > REMEMBERED_WORDS:
-                self.known.clear()
+                self.known = {"": b""}
             for word in words:
                 if word not in self.known:
-                    ids = self.tokenizer.encode(word, add_special_tokens=False).ids
-                    self.known[word] = np.array(ids, dtype=np.int32).tobytes()
+                    self.known[word] = self._encode_word(word)
             packed = b"".join([self.known[word] for word in words])
         return np.frombuffer(packed, dtype=np.int32)
 
@@ -159,9 +195,11 @@ def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     file = _shared(encoded.sparkSession, tokenizer_file)
 
     def decode_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = _encoder(file).tokenizer
+        encoder = _encoder(file)
         for batch in batches:
-            texts = [tokenizer.decode(ids.as_py() or [], skip_special_tokens=False) for ids in batch["ids"]]
+            ids = batch["ids"].fill_null([]) if batch["ids"].null_count else batch["ids"]
+            ends, tokens = ids.offsets.to_numpy(), ids.values.to_numpy()
+            texts = [encoder.decode(tokens[begin:end]) for begin, end in zip(ends[:-1], ends[1:])]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "text"])
 
     plain = encoded.drop("text")

@@ -23,7 +23,7 @@ from tokenizers import Tokenizer
 
 from procurelens.sources.tables import Tables
 
-LEAF_CHARS = 8_192
+LEAF_CHARS = 16_384
 FIRST_WINDOW = 64
 # Characters near a cut whose tokens never count as agreement: as many as the longest fixed token has.
 GUARD = 16

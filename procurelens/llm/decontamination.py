@@ -16,16 +16,16 @@ from pyspark.sql import functions as F
 from procurelens.session import stored
 from procurelens.sources.tables import Tables
 
-# 1: the word counts, 0: it may differ.
-MASKS = ("11011011", "1101001011", "1110010101")
-# For items of fewer than LONG_ITEM_WORDS words: any one of 8 words or two of 10 may differ, and one mask still fits between.
-SHORT_MASKS = ("11111", "111011", "11010011")
-MIN_ITEM_WORDS, LONG_ITEM_WORDS = 8, 12
-# Words compared around a hit (or the whole item, if it is shorter), and the percentage that must agree.
+# 1: the word counts, 0: it may differ. Wherever one of 8 words, two of 10 or four of 20 differ, one mask still fits between.
+MASKS = ("11111", "111011", "11010011")
+# Shorter items are found by all of their words.
+MASKED_ITEM_WORDS = 8
+WHOLE_ITEMS = tuple("1" * size for size in range(1, MASKED_ITEM_WORDS))
+# Length of the stretches that are compared (the whole item, if it is shorter), and the percentage of words that must agree.
 COMPARED_WORDS = 20
 MIN_PERCENT = 80
-# Benchmark items joined in one pass over the documents. Both sides that are sent to all tasks stay within this bound.
-ITEMS_PER_PASS = 10_000
+# Words of benchmark items joined in one pass over the documents, about. All tasks get these words and their seeds.
+WORDS_PER_PASS = 1_000_000
 ITEM_WORDS = 1_000
 
 
@@ -59,17 +59,19 @@ def contaminated_documents(documents: DataFrame, benchmark: DataFrame) -> DataFr
     words of a shorter item) of which at least MIN_PERCENT percent agree in
     place. ``equal_words`` counts the agreeing words of the whole item (of one part of
     ITEM_WORDS words, if it is longer), ``first_word`` is the position in the document where the
-    item begins. Items with fewer than MIN_ITEM_WORDS words say too little
-    and are never reported, nor are null and empty texts. Repeated rows are
-    reported once. Rows without an id are reported under a null id.
+    item begins. Items of fewer than MASKED_ITEM_WORDS words count where all of their words
+    follow each other. Null and empty texts are never reported. Repeated rows are
+    reported once. Rows without an id are reported under a null id. Of equally long copies of
+    an item in a document, the first is reported.
     """
     parts = stored(benchmark_parts(benchmark).withColumn("part", F.monotonically_increasing_id()), "benchmark-parts")
-    numbered = parts.where(F.size("item") >= MIN_ITEM_WORDS).select(
-        "*", (F.size("item") < LONG_ITEM_WORDS).alias("short"),
-        F.pmod(F.xxhash64("part"), F.lit(max(1, -(-parts.count() // ITEMS_PER_PASS)))).alias("pass"))
+    n_words = parts.agg(F.sum(F.size("item"))).first()[0] or 0
+    numbered = parts.where(F.size("item") > 0).select(
+        "*", (F.size("item") < MASKED_ITEM_WORDS).alias("short"),
+        F.pmod(F.xxhash64("part"), F.lit(max(1, -(-n_words // WORDS_PER_PASS)))).alias("pass"))
     passes = sorted(tuple(row) for row in numbered.select("short", "pass").distinct().collect())
     found = [
-        _hits(documents, numbered.where((F.col("short") == short) & (F.col("pass") == n)), SHORT_MASKS if short else MASKS)
+        _hits(documents, numbered.where((F.col("short") == short) & (F.col("pass") == n)), WHOLE_ITEMS if short else MASKS)
         for short, n in passes] or [_hits(documents, numbered, MASKS)]
     hits = found[0]
     for more in found[1:]:
@@ -84,7 +86,8 @@ def _hits(documents: DataFrame, parts: DataFrame, masks: tuple[str, ...]) -> Dat
     item_seeds = (
         parts.select("part", "item", F.posexplode(F.sequence(F.lit(0), F.size("item"))).alias("at", "_"))
         .select("part", "at", F.size("item").alias("item_words"), F.posexplode(_seeds("item", "at", masks)).alias("mask", "seed"))
-        .where(F.col("at") + F.get(spans, F.col("mask")) <= F.col("item_words"))
+        .where(F.when(F.col("item_words") < MASKED_ITEM_WORDS, F.get(spans, F.col("mask")) == F.col("item_words"))
+               .otherwise(F.col("at") + F.get(spans, F.col("mask")) <= F.col("item_words")) & (F.col("at") < F.col("item_words")))
         .select("part", "at", "seed"))
     # The outer form keeps Spark from splitting every text a second time to drop empty ones.
     seeds = (
@@ -97,18 +100,23 @@ def _hits(documents: DataFrame, parts: DataFrame, masks: tuple[str, ...]) -> Dat
     begin = F.col("place") - F.col("at")
     size = F.size("item")
     compared = F.least(size, F.lit(COMPARED_WORDS))
-    low = F.greatest(F.lit(0), F.least(F.col("at") - (COMPARED_WORDS - len(masks[0])) // 2, size - compared))
+    # All stretches that hold the first word of the hit.
+    low = F.greatest(F.lit(0), F.col("at") - COMPARED_WORDS + 1)
+    high = F.least(F.col("at"), size - compared)
 
-    def equal(first: Column, count: Column) -> Column:
-        def same(k: Column) -> Column:
-            return (k + F.col("begin") >= 0) & F.get("item", k).eqNullSafe(F.get("words", k + F.col("begin")))
+    def equal(first: Column, last: Column) -> Column:
+        """Those positions of the item from ``first`` to ``last`` at which the document has the same word."""
+        return F.filter(F.sequence(first, last), lambda k: (k + F.col("begin") >= 0) & F.get("item", k).eqNullSafe(F.get("words", k + F.col("begin"))))
 
-        return F.size(F.filter(F.sequence(first, first + count - 1), same))
+    def agrees(start: Column) -> Column:
+        inside = F.filter("equal", lambda k: (k >= start) & (k < start + F.col("compared")))
+        return 100 * F.size(inside) >= MIN_PERCENT * F.col("compared")
 
     return (
-        hits.select("doc_id", "item_id", "words", "item", begin.alias("begin"), low.alias("low"), compared.alias("compared"))
-        .where(100 * equal(F.col("low"), F.col("compared")) >= MIN_PERCENT * F.col("compared"))
-        .select("doc_id", "item_id", (-F.col("begin")).alias("before"), equal(F.lit(0), size).alias("equal_words"),
+        hits.select("doc_id", "item_id", "words", "item", begin.alias("begin"), low.alias("low"), high.alias("high"), compared.alias("compared"))
+        .withColumn("equal", equal(F.col("low"), F.col("high") + F.col("compared") - 1))
+        .where(F.exists(F.sequence("low", "high"), agrees))
+        .select("doc_id", "item_id", (-F.col("begin")).alias("before"), F.size(equal(F.lit(0), size - 1)).alias("equal_words"),
                 size.alias("item_words")))
 
 

@@ -1,4 +1,5 @@
 import itertools
+import random
 
 import pytest
 
@@ -27,11 +28,11 @@ def test_exact_changed_and_partial_copies(documents, benchmark):
         (7, " ".join(f"other{n}" for n in range(12))),
     ])
     found = {(r.doc_id, r.item_id): (r.first_word, r.equal_words, r.item_words) for r in contaminated_documents(table, benchmark).collect()}
-    assert found == {(1, 1): (40, 30, 30), (2, 1): (40, 26, 30), (3, 1): (35, 22, 30), (7, None): (0, 12, 12)}
+    assert found == {(1, 1): (40, 30, 30), (2, 1): (40, 26, 30), (3, 1): (35, 22, 30), (7, None): (0, 12, 12), (6, 2): (0, 5, 5)}
 
 
 def test_many_items_take_several_passes(documents, benchmark, monkeypatch):
-    monkeypatch.setattr(decontamination, "ITEMS_PER_PASS", 2)
+    monkeypatch.setattr(decontamination, "WORDS_PER_PASS", 20)
     table = documents([(1, " ".join(ITEM)), (7, " ".join(f"other{n}" for n in range(12)))])
     assert {r.doc_id for r in contaminated_documents(table, benchmark).collect()} == {1, 7}
 
@@ -62,3 +63,27 @@ def test_short_items_with_changed_words(spark, documents):
             copies.append((len(copies), f"before {' '.join('changed' if n in places else word for n, word in enumerate(item))} after"))
     found = contaminated_documents(documents(copies), spark.createDataFrame(items, "item_id long, text string"))
     assert {r.doc_id for r in found.collect()} == {i for i, _ in copies}
+
+
+@pytest.mark.parametrize("changes", [0, 2, 4])
+def test_every_stretch_of_twenty_words(spark, documents, changes):
+    """Stretches from anywhere in a long item, between other words, compared with trying all places."""
+    chance = random.Random(changes)
+    item = [f"long{n}" for n in range(60)]
+    copies = []
+    for i in range(300):
+        start = chance.randrange(41)
+        words = item[start : start + 20]
+        for place in chance.sample(range(20), changes):
+            words[place] = "changed"
+        copies.append((i, f"{FILLER} {' '.join(words)} {FILLER}"))
+    copies += [(1000 + i, f"{FILLER} {' '.join(item[i : i + 15])} {FILLER}") for i in range(40)]
+    found = contaminated_documents(documents(copies), spark.createDataFrame([(1, " ".join(item))], "item_id long, text string"))
+    assert {r.doc_id for r in found.collect()} == set(range(300))
+
+
+def test_items_of_a_few_words(spark, documents):
+    items = [(n, " ".join(f"few{n}x{k}" for k in range(n))) for n in range(1, 8)]
+    table = documents([(n, f"so, {text}!") for n, text in items] + [(10 + n, text.rpartition(" ")[0]) for n, text in items if n > 1])
+    found = contaminated_documents(table, spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(n, n) for n in range(1, 8)}

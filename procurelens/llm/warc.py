@@ -28,6 +28,8 @@ from procurelens.sources.tables import Tables
 
 FRAME_BYTES = 1 << 20
 BUNDLE_BYTES = 64 << 20
+# Records that one task reads back, about.
+READ_BYTES = 16 << 20
 # Shorter payloads are stored with every page.
 MIN_SHARED_BYTES = 100
 INDEX = (
@@ -45,7 +47,8 @@ def _file_system(uri: str) -> tuple[fs.FileSystem, str]:
 class BundleWriter:
     """Writes records to one bundle; ``close`` returns their places in it."""
 
-    def __init__(self, folder: str):
+    def __init__(self, folder: str, frame_bytes: int = FRAME_BYTES):
+        self.frame_bytes = frame_bytes
         system, path = _file_system(folder)
         system.create_dir(path, recursive=True)
         name = f"{uuid.uuid4().hex}.warc.zst"
@@ -59,7 +62,7 @@ class BundleWriter:
     def add(self, page_id: int, record: bytes) -> None:
         self.waiting.append((page_id, len(self.frame), len(record)))
         self.frame += record
-        if len(self.frame) >= FRAME_BYTES:
+        if len(self.frame) >= self.frame_bytes:
             self._end_frame()
 
     def _end_frame(self) -> None:
@@ -112,13 +115,16 @@ def parse_record(record: bytes) -> tuple[dict[str, str], dict[str, str], bytes]:
     return warc_headers, http_headers, payload
 
 
-def write_archives(pages: DataFrame, folder: str) -> DataFrame:
+def write_archives(
+    pages: DataFrame, folder: str, frame_bytes: int = FRAME_BYTES, bundle_bytes: int = BUNDLE_BYTES
+) -> DataFrame:
     """Write a record for every row of ``pages(page_id, url, html)``; returns the index of the records.
 
     Null payloads count as empty. Rows that repeat a page are written again.
     Payloads of at least MIN_SHARED_BYTES bytes that several pages have become
     one response and revisits. Rows without a page id are always responses. An
-    empty table writes no bundle. Bundles of failed or repeated attempts may
+    empty table writes no bundle. A frame ends with the record that fills it, so
+    a very long page makes one long frame. Bundles of failed or repeated attempts may
     remain in the folder; the index names none of them.
     """
     payload = F.coalesce("html", F.lit(""))
@@ -138,10 +144,10 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
         places, writer = [], None
         for batch in batches:
             for row in range(len(batch)):
-                writer = writer or BundleWriter(folder)
+                writer = writer or BundleWriter(folder, frame_bytes)
                 page = {name: batch[name][row].as_py() for name in batch.schema.names}
                 writer.add(page["page_id"], warc_record(page))
-                if writer.written >= BUNDLE_BYTES:
+                if writer.written >= bundle_bytes:
                     places += writer.close()
                     writer = None
         if writer:
@@ -157,10 +163,14 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
 def read_archives(index: DataFrame, with_payload: bool = True) -> DataFrame:
     """The records that ``index`` names, each frame read and decompressed once.
 
+    Frames are dealt to tasks by the size of their records, as the index itself
+    is tiny.
+
     Length and digest are those of the full payload: computed for responses,
     taken from the headers of revisits, whose ``payload`` is null.
     """
-    frames = index.groupBy("bundle", "frame", "frame_start", "frame_bytes").agg(
+    tasks = 1 + (index.agg(F.sum("record_bytes")).first()[0] or 0) // READ_BYTES
+    frames = index.repartition(tasks, "bundle", "frame").groupBy("bundle", "frame", "frame_start", "frame_bytes").agg(
         F.collect_list(F.struct("record_start", "record_bytes")).alias("records"))
     schema = "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long, payload binary"
 

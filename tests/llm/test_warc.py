@@ -29,3 +29,23 @@ def test_round_trip(spark, tmp_path):
 def test_empty_table(spark, tmp_path):
     pages = spark.createDataFrame([], "page_id long, url string, html string")
     assert read_archives(write_archives(pages, str(tmp_path / "none"))).withColumn("x", F.lit(1)).collect() == []
+
+
+def test_many_frames_and_bundles(spark, tmp_path):
+    rows = [(i, f"u{i}", f"page {i} " + "".join(hashlib.sha256(f"{i} {k}".encode()).hexdigest() for k in range(40 * (i % 7))))
+            for i in range(200)] + [(200, "long", "é" * 3_000_000)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(2)
+    index = write_archives(pages, str(tmp_path / "archives"), frame_bytes=10_000, bundle_bytes=50_000)
+    places = index.agg(F.max("frame"), F.max("frame_start"), F.max("record_start"), F.countDistinct("bundle")).first()
+    assert all(place > 2 for place in places)
+    assert {r.page_id: bytes(r.payload).decode() for r in read_archives(index).collect()} == {i: html for i, _, html in rows}
+
+
+def test_reading_tasks_grow_with_the_archives(spark):
+    def tasks(records):
+        index = spark.range(records).selectExpr(
+            "id page_id", "concat('b', id % 2) bundle", "cast(id as int) frame", "id frame_start", "1L frame_bytes", "0L record_start",
+            f"{1 << 20}L record_bytes")
+        return read_archives(index).rdd.getNumPartitions()
+
+    assert [tasks(records) for records in (1, 64, 640)] == [1, 5, 41]

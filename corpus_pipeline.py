@@ -14,8 +14,17 @@ from procurelens.session import stored
 from procurelens.sources.tables import Tables
 
 
-def _without(documents: DataFrame, dropped: DataFrame) -> DataFrame:
-    return documents.join(stored(dropped.distinct(), "dropped-documents"), "doc_id", "left_anti").select(documents.columns)
+def _numbered(documents: DataFrame) -> DataFrame:
+    """``(row, document)``, stored: a number of its own for each row, since ids may be missing or repeated."""
+    return stored(documents.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("document")), "numbered")
+
+
+def _texts(rows: DataFrame) -> DataFrame:
+    return rows.select(F.col("row").alias("doc_id"), "document.text")
+
+
+def _without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
+    return rows.join(stored(dropped.distinct(), "dropped-documents"), "row", "left_anti").select("document.*")
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -24,13 +33,24 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near copies, the document with the smallest id. Rows without an id and texts without words stay."""
-    return _without(docs, ngram_join.similar_documents(docs).where("doc_id <> component_id").select("doc_id"))
+    """Of each group of near copies, the row with the smallest id; one without an id only if none has any.
+
+    Texts without words stay.
+    """
+    rows = _numbered(docs)
+    groups = ngram_join.similar_documents(_texts(rows)).where("n_shingles > 0").select(
+        F.col("doc_id").alias("row"), F.col("component_id").alias("group"))
+    members = stored(groups.join(rows.select("row", "document.doc_id"), "row"), "near-copies")
+    first = members.groupBy("group").agg(
+        F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row")).alias("first")).select("first.row")
+    return _without(rows, members.join(first, "row", "left_anti").select("row"))
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that repeat no benchmark item. Rows without an id stay, as nothing tells them apart."""
-    return _without(docs, decontamination.contaminated_documents(docs, Tables(spark, sf_dir).benchmark).select("doc_id"))
+    """Documents that repeat no benchmark item. Each row is judged by its own text, whatever its id."""
+    rows = _numbered(docs)
+    found = decontamination.contaminated_documents(_texts(rows), Tables(spark, sf_dir).benchmark)
+    return _without(rows, found.select(F.col("doc_id").alias("row")))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ Python and Java share.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 from re import _parser
 
@@ -86,12 +87,18 @@ def _read(nodes, found: set[tuple[frozenset[str], str]]) -> set[tuple[frozenset[
     return found
 
 
+def _at_each_place(grams: list[str]) -> str:
+    """A pattern that finds all given trigrams in one pass, also those that overlap. It looks at the first letter first."""
+    firsts = {gram[0]: [re.escape(other[1:]) for other in grams if other[0] == gram[0]] for gram in grams}
+    branches = [f"{re.escape(first)}(?:{'|'.join(rest)})" for first, rest in firsts.items()]
+    return f"(?=[{''.join(map(re.escape, firsts))}])(?=({'|'.join(branches)}))"
+
+
 def candidate_rules(documents: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
     """``(doc_id, candidates)``: positions of the indexed rules whose trigram query a document meets."""
     queries = {n: q for n, rule in enumerate(rules) if all(q := trigram_query(rule.pattern))}
     grams = sorted(set().union(*[a for q in queries.values() for a in q]))
-    low = F.lower("text")
-    held = F.array_compact(F.array(*[F.when(low.contains(gram), F.lit(gram)) for gram in grams])).cast("array<string>")
+    held = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(_at_each_place(grams)), F.lit(1))) if grams else F.array().cast("array<string>")
     # The outer form keeps Spark from searching every text a second time to drop those without trigrams.
     postings = documents.select("doc_id", held.alias("grams")).select(
         "doc_id", F.explode_outer("grams").alias("gram")).where("gram is not null")

@@ -28,14 +28,12 @@ def _runs(text: str, size: int) -> Column:
         F.array().cast("array<string>"))
 
 
-def _filed(texts: DataFrame) -> DataFrame:
-    """``(phrase_id, run)``: the run under which each phrase is found. Phrases of fewer than eight characters are their own run."""
-    phrases = texts.where("since is not null and text <> ''")
+def _filed(phrases: DataFrame) -> DataFrame:
+    """``(phrase_id, run)``: the run of eight characters under which each phrase of at least that length is found."""
     runs = phrases.select("id", F.explode(F.array_distinct(_runs("text", RUN))).alias("run"))
     shared = runs.groupBy("run").agg(F.count("*").alias("phrases"))
-    rarest = runs.join(shared, "run").groupBy("id").agg(F.min(F.struct("phrases", "run")).alias("rarest"))
-    short = phrases.where(F.length("text") < RUN).select(F.col("id").alias("phrase_id"), F.col("text").alias("run"))
-    return rarest.select(F.col("id").alias("phrase_id"), "rarest.run").unionByName(short)
+    rarest = runs.join(shared.hint("merge"), "run").groupBy("id").agg(F.min(F.struct("phrases", "run")).alias("rarest"))
+    return rarest.select(F.col("id").alias("phrase_id"), "rarest.run")
 
 
 def fitting_phrases(texts: DataFrame) -> DataFrame:
@@ -44,9 +42,16 @@ def fitting_phrases(texts: DataFrame) -> DataFrame:
     ``texts(id, text, since)`` has every text once; those with ``since`` are
     phrases. Empty phrases fit nowhere.
     """
-    runs = F.array_distinct(F.concat(*[_runs("text", size) for size in range(1, RUN + 1)]))
+    known = texts.where("since is not null and text <> ''")
+    # Runs are many times larger than the texts they are cut from, which Spark's size estimates do not show:
+    # without the hint, it would send all of them to every node.
+    runs = texts.select("id", F.explode(F.array_distinct(_runs("text", RUN))).alias("run"))
+    pairs = runs.join(_filed(known).hint("merge"), "run").select("id", "phrase_id")
+    # Phrases of fewer than eight characters are their own run.
+    short = stored(known.where(F.length("text") < RUN).select(F.col("id").alias("phrase_id"), F.col("text").alias("run")), "short-phrases")
+    parts = F.array_distinct(F.concat(*[_runs("text", size) for size in range(1, RUN)]))
+    pairs = pairs.unionByName(texts.select("id", F.explode(parts).alias("run")).join(short, "run").select("id", "phrase_id"))
     # Only numbers travel with the runs; the texts are fetched for the few pairs that are left.
-    pairs = texts.select("id", F.explode(runs).alias("run")).join(_filed(texts), "run").select("id", "phrase_id")
     phrases = texts.select(F.col("id").alias("phrase_id"), F.col("text").alias("phrase"), "since")
     found = pairs.join(phrases, "phrase_id").join(texts.select("id", "text"), "id")
     return found.where(F.contains("text", "phrase")).select("text", "phrase", "since")

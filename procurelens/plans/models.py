@@ -34,6 +34,7 @@ from procurelens.operators import comments, snapshots
 from procurelens.operators.snapshots import LINE_KEY, SNAPSHOT_KEY
 from procurelens.plans.analytics import receipt_delay_frame, snapshot
 from procurelens.plans.audits import classified_comments
+from procurelens.session import stored
 from procurelens.sources.tables import Tables
 
 TRAIN_UNTIL = dt.date(2026, 4, 6)
@@ -78,8 +79,9 @@ def risk_features(lines: DataFrame) -> DataFrame:
         F.count(F.lit(1)).cast("double").alias("supplier_open_lines"),
     )
     w = Window.partitionBy(*LINE_KEY).orderBy("batch_date")
-    history = lines.select(
-        *SNAPSHOT_KEY,
+    # Lines without a complete key cannot be followed over the weeks.
+    history = lines.dropna(subset=list(LINE_KEY)).select(
+        "*",
         F.row_number().over(w).cast("double").alias("weeks_seen"),
         F.coalesce(
             (F.lag("due").over(w) != F.col("due")).cast("int"), F.lit(0)
@@ -89,8 +91,7 @@ def risk_features(lines: DataFrame) -> DataFrame:
         F.sum("_moved").over(w.rowsBetween(Window.unboundedPreceding, 0)).cast("double"),
     ).drop("_moved")
     return (
-        lines.join(history, list(SNAPSHOT_KEY))
-        .join(supplier, ["batch_date", "supplier_id"], "left")
+        history.join(supplier, ["batch_date", "supplier_id"], "left")
         .select(
             *SNAPSHOT_KEY, "supplier_id", "due", "delivered",
             F.datediff(F.to_date("due"), F.col("batch_date")).cast("double").alias("days_to_due"),
@@ -122,7 +123,8 @@ def _labelled_candidates(lines: DataFrame, feats: DataFrame) -> DataFrame:
     outcome = lines.select(
         F.col("batch_date").alias("next_batch"), *LINE_KEY, F.col("delivered").alias("_next_delivered")
     )
-    labelled = mapped.join(outcome, ["next_batch", *LINE_KEY], "left")
+    # One row per line and week: few bytes on disk, but far too many rows to send to every node.
+    labelled = mapped.join(outcome.hint("merge"), ["next_batch", *LINE_KEY], "left")
     return labelled.withColumn(
         "label", F.coalesce(~F.col("_next_delivered"), F.lit(False)).cast("double")
     )
@@ -165,8 +167,9 @@ def supplier_history(cands: DataFrame, prior: float = 10.0) -> DataFrame:
 def late_risk_candidates(po_lines: DataFrame) -> DataFrame:
     """Open lines due within the horizon of their batch, with features and the
     late label (present and undelivered in the first batch after the due time)."""
-    lines = snapshot(po_lines)
-    cands = _labelled_candidates(lines, risk_features(lines))
+    lines = stored(snapshot(po_lines).select(
+        *SNAPSHOT_KEY, "supplier_id", "date_doc", "qty", "qty_del", "delivered", "due"), "risk-lines")
+    cands = stored(_labelled_candidates(lines, risk_features(lines)), "risk-candidates")
     return cands.join(supplier_history(cands), ["supplier_id", "batch_date"], "left").fillna(
         {"supplier_late_rate": 0.5, "supplier_known_outcomes": 0.0}
     )
@@ -180,7 +183,7 @@ def late_risk_scores(
 ) -> DataFrame:
     """Train on candidates of batches up to ``train_until`` and score those of
     ``score_from`` .. ``score_until``. Output keeps the label for evaluation."""
-    cands = late_risk_candidates(po_lines)
+    cands = stored(late_risk_candidates(po_lines), "risk-features")
     assembler = VectorAssembler(inputCols=RISK_FEATURES, outputCol="features")
     model = Pipeline(stages=[
         assembler,

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from procurelens.plans import catalog, phrasebook, weekly
+from procurelens.plans import catalog, models, phrasebook, weekly
 from procurelens.session import stored
 
 
@@ -49,3 +49,9 @@ def test_runs_of_texts_are_not_sent_to_all_nodes(spark):
     found = phrasebook.fitting_phrases(stored(texts, "texts"))
     assert not any("Generate" in part for part in _sent_to_all_nodes(found))
     assert sorted(row.text for row in found.collect()) == ["still waiting for parts", "waiting for parts"]
+
+
+def test_risk_labels_send_only_the_calendar_to_all_nodes(spark, small_dir):
+    lines = models.snapshot(spark.read.parquet(small_dir + "/po_lines.parquet"))
+    sent = _sent_to_all_nodes(models._labelled_candidates(lines, models.risk_features(lines)))
+    assert all("Aggregate" in part for part in sent)

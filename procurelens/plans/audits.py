@@ -296,19 +296,20 @@ def snapshot_key_conflicts(spark: SparkSession, root: str) -> DataFrame:
     """Line keys landed more than once in a week, with the file that stands.
 
     Keys are counted first (a narrow, map-side combined aggregation); only
-    rows of repeated keys are then deduplicated and compared in full (see
+    rows of repeated keys are then deduplicated and compared (see
     ``rows_of_repeated_keys``); the join is null-safe so keys with null parts
-    stay together."""
+    stay together. A 64-bit hash stands for all other columns of a row, so that
+    none of them is shuffled."""
     raw = Tables(spark, root).po_lines.where(F.col("po").isNotNull())
-    content = [c for c in raw.columns if c not in ("source_file", "source_row", "loaded_at") + SNAPSHOT_KEY]
-    candidates = landed_once(rows_of_repeated_keys(raw))
-    return candidates.groupBy(*SNAPSHOT_KEY).agg(
+    landing = ("source_file", "source_row", "loaded_at")
+    # Hashes skip nulls, so each column also says whether it is null.
+    content = [part for c in raw.columns if c not in landing + SNAPSHOT_KEY for part in (F.col(c).isNull(), F.col(c))]
+    narrow = raw.select(*SNAPSHOT_KEY, *landing, F.xxhash64(*content).alias("_content"))
+    return landed_once(rows_of_repeated_keys(narrow)).groupBy(*SNAPSHOT_KEY).agg(
         F.count(F.lit(1)).alias("row_count"),
         F.count_distinct("source_file").alias("file_count"),
         F.max_by("source_file", F.struct("loaded_at", "source_file", "source_row")).alias("winning_file"),
-        # Rows differ exactly when the smallest and largest content differ
-        # (null fields compare equal).
-        (~F.min(F.struct(*content)).eqNullSafe(F.max(F.struct(*content)))).alias("differing"),
+        (F.min("_content") != F.max("_content")).alias("differing"),
     )
 
 

@@ -49,3 +49,13 @@ def test_audit_sample_is_reproducible_and_bounded(spark, small_dir):
     ).where(F.col("rule").isNull())
     expected = eligible.groupBy("source_file").count().select(F.least("count", F.lit(3)).alias("n"))
     assert a.count() == expected.agg(F.sum("n")).first()[0]
+
+
+def test_conflicting_rows_differ_when_a_value_moves_to_another_column(spark, small_dir, tmp_path):
+    lines = spark.read.parquet(small_dir + "/po_lines.parquet")
+    row = {**lines.where("po is not null").first().asDict(), "source_file": "a.xlsx"}
+    rows = [row | {"pos": 1, "source_row": 1, "date_grd": "x", "center": None}, row | {"pos": 1, "source_row": 2, "date_grd": None, "center": "x"},
+            row | {"pos": 2, "source_row": 3}, row | {"pos": 2, "source_row": 4}]
+    spark.createDataFrame(rows, lines.schema).write.parquet(f"{tmp_path}/po_lines.parquet")
+    found = audits.snapshot_key_conflicts(spark, str(tmp_path)).collect()
+    assert {(r.pos, r.row_count, r.differing) for r in found} == {(1, 2, True), (2, 2, False)}

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from procurelens.plans import catalog, models, phrasebook, weekly
+from procurelens.plans import audits, catalog, models, phrasebook, weekly
 from procurelens.session import stored
 
 
@@ -55,3 +55,8 @@ def test_risk_labels_send_only_the_calendar_to_all_nodes(spark, small_dir):
     lines = models.snapshot(spark.read.parquet(small_dir + "/po_lines.parquet"))
     sent = _sent_to_all_nodes(models._labelled_candidates(lines, models.risk_features(lines)))
     assert all("Aggregate" in part for part in sent)
+
+
+def test_key_conflicts_shuffle_no_contents(spark, small_dir):
+    lines = [line for line in _plan(audits.snapshot_key_conflicts(spark, small_dir)).splitlines() if "supplier_id" in line]
+    assert lines and all("xxhash64" in line or "FileScan" in line for line in lines)

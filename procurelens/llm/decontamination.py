@@ -88,16 +88,20 @@ def _hits(documents: DataFrame, parts: DataFrame, masks: tuple[str, ...]) -> Dat
         .select("part", "at", F.size("item").alias("item_words"), F.posexplode(_seeds("item", "at", masks)).alias("mask", "seed"))
         .where(F.when(F.col("item_words") < MASKED_ITEM_WORDS, F.get(spans, F.col("mask")) == F.col("item_words"))
                .otherwise(F.col("at") + F.get(spans, F.col("mask")) <= F.col("item_words")) & (F.col("at") < F.col("item_words")))
-        .select("part", "at", "seed"))
+        .select("part", "at", "item_words", "seed"))
     # The outer form keeps Spark from splitting every text a second time to drop empty ones.
     seeds = (
         documents.select("doc_id", _words("text").alias("words"))
         .select("doc_id", "words", F.explode_outer(F.sequence(F.lit(0), F.size("words") - 1)).alias("place"))
         .select("doc_id", "words", "place", F.explode_outer(_seeds("words", "place", masks)).alias("seed")))
-    hits = seeds.join(F.broadcast(item_seeds), "seed").join(
-        F.broadcast(parts.select("part", "item_id", "item")), "part")
-
     begin = F.col("place") - F.col("at")
+    first = F.greatest(begin, F.lit(0))
+    # A hit takes along only those words that lie against its item: Spark holds all hits of a text at once.
+    hits = seeds.join(F.broadcast(item_seeds), "seed").select(
+        "doc_id", "part", "at", begin.alias("begin"), (first - begin).alias("missing"),
+        F.slice("words", first + 1, F.col("item_words") + begin - first).alias("words"),
+    ).join(F.broadcast(parts.select("part", "item_id", "item")), "part")
+
     size = F.size("item")
     compared = F.least(size, F.lit(COMPARED_WORDS))
     # All stretches that hold the first word of the hit.
@@ -106,14 +110,14 @@ def _hits(documents: DataFrame, parts: DataFrame, masks: tuple[str, ...]) -> Dat
 
     def equal(first: Column, last: Column) -> Column:
         """Those positions of the item from ``first`` to ``last`` at which the document has the same word."""
-        return F.filter(F.sequence(first, last), lambda k: (k + F.col("begin") >= 0) & F.get("item", k).eqNullSafe(F.get("words", k + F.col("begin"))))
+        return F.filter(F.sequence(first, last), lambda k: (k >= F.col("missing")) & F.get("item", k).eqNullSafe(F.get("words", k - F.col("missing"))))
 
     def agrees(start: Column) -> Column:
         inside = F.filter("equal", lambda k: (k >= start) & (k < start + F.col("compared")))
         return 100 * F.size(inside) >= MIN_PERCENT * F.col("compared")
 
     return (
-        hits.select("doc_id", "item_id", "words", "item", begin.alias("begin"), low.alias("low"), high.alias("high"), compared.alias("compared"))
+        hits.select("doc_id", "item_id", "words", "item", "begin", "missing", low.alias("low"), high.alias("high"), compared.alias("compared"))
         .withColumn("equal", equal(F.col("low"), F.col("high") + F.col("compared") - 1))
         .where(F.exists(F.sequence("low", "high"), agrees))
         .select("doc_id", "item_id", (-F.col("begin")).alias("before"), F.size(equal(F.lit(0), size - 1)).alias("equal_words"),

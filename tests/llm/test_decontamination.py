@@ -87,3 +87,12 @@ def test_items_of_a_few_words(spark, documents):
     table = documents([(n, f"so, {text}!") for n, text in items] + [(10 + n, text.rpartition(" ")[0]) for n, text in items if n > 1])
     found = contaminated_documents(table, spark.createDataFrame(items, "item_id long, text string"))
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(n, n) for n in range(1, 8)}
+
+
+def test_a_long_text_of_many_copies(spark, documents):
+    items = [(n, " ".join(f"many{n}x{k}" for k in range(40))) for n in range(250)]
+    whole = " ".join(text for _, text in items)
+    begun = whole.split(" ", 5)[5]
+    found = contaminated_documents(documents([(1, whole), (2, begun)]), spark.createDataFrame(items, "item_id long, text string"))
+    places = {(r.doc_id, r.item_id): (r.first_word, r.equal_words) for r in found.collect()}
+    assert places == {(doc, n): (40 * n - cut, 40 - cut * (n == 0)) for doc, cut in ((1, 0), (2, 5)) for n, _ in items}

@@ -33,7 +33,8 @@ def line_versions(po_lines: DataFrame) -> DataFrame:
     # A run begins in a week without the week before, and ends in one without the next.
     begins = F.array_except(weeks, F.transform(weeks, lambda w: w + 1))
     ends = F.array_except(weeks, F.transform(weeks, lambda w: w - 1))
-    equal = weekly_lines(po_lines).groupBy(*exported).agg(F.array_sort(F.collect_set(week)).alias("weeks"))
+    # All rows of a line meet in one task, which picks those that stand and compares the weeks.
+    equal = weekly_lines(po_lines.repartition(*LINE_KEY)).groupBy(*exported).agg(F.array_sort(F.collect_set(week)).alias("weeks"))
     runs = equal.withColumn("run", F.explode(F.arrays_zip(begins.alias("begins"), ends.alias("ends"))))
 
     def date_of(number: str):

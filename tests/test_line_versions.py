@@ -60,3 +60,9 @@ def test_versions_give_back_every_week(spark, request, folder):
         assert Counter(map(str, lines_of_week(found, batch_date).select(*want.columns).collect())) == Counter(map(str, want.collect()))
     assert_same_rows(found, root, PO_LINE_VERSIONS_SQL)
     assert found.count() == found.select("po", "pos", "ev", "valid_from").distinct().count()
+
+
+def test_lines_move_once(spark, lines):
+    """Choosing a week's rows and comparing weeks both happen where a line's rows meet."""
+    plan = line_versions(lines([(0, 1, 1, 1, "A", 1.0)]))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1

@@ -65,13 +65,14 @@ def _line_changes(inputs: WeeklyInputs) -> DataFrame:
     key = list(snapshots.SNAPSHOT_KEY)
     lines = inputs.po_lines.where("po is not null").withColumns({"delivered": delivered_flag(), "due": due_timestamp("date_stat")})
     latest = ["loaded_at", "source_file", "source_row"]
-    landed = snapshots.first_by(lines, (*key, "landing"), snapshots.latest_first()).select(*key, "landing", F.struct(
+    landed = lines.select(*key, "landing", F.struct(
         *latest, *OWNER_KEY, snapshots.is_due_last_week().alias("is_due"), "delivered", snapshots.is_late().alias("is_late"),
         in_grace_period("date_doc", "batch_date").alias("in_grace")).alias("best"))
     notes = comments.count_by_line(inputs.buyer_comments, by=[*key, "landing"]).dropna(subset=key)
     events = landed.withColumns({"comments": F.lit(0), "in_time": F.lit(0)}).unionByName(
         notes.withColumn("best", F.lit(None).cast(landed.schema["best"].dataType)))
-    events = events.groupBy(*key, "landing").agg(F.max("best").alias("best"), F.sum("comments").alias("comments"), F.sum("in_time").alias("in_time"))
+    # All events of a line meet in one task; of several rows in a landing, the greatest stands there as well.
+    events = events.repartition(*key).groupBy(*key, "landing").agg(F.max("best").alias("best"), F.sum("comments").alias("comments"), F.sum("in_time").alias("in_time"))
     copies, none = F.greatest("comments", F.lit(1)), F.lit(0)
     return _shares(events, key, {
         "scheduled": F.when(F.col("best.is_due"), copies).otherwise(none),

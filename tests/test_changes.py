@@ -92,3 +92,12 @@ def test_one_correction(spark, tmp_path):
         ("c", "Old name", "rejections"): -1, ("c", "New name", "rejections"): 1,
         ("c", "New name", "scheduled"): 2, ("c", "New name", "delivered"): 2, ("c", "New name", "total_lines"): 2, ("c", "New name", "comment_valid"): 2,
     }
+
+
+def test_lines_move_once(spark, small_dir):
+    """A line's history is put together where its rows and comments meet."""
+    inputs = WeeklyInputs.load(spark, small_dir)
+    tagged = changes._by_table(inputs, lambda _, table: table.withColumn("landing", F.col("loaded_at")))
+    plan = changes._line_changes(tagged)._jdf.queryExecution().executedPlan().toString()
+    # Comments: each file row once, then counted by line. Then the lines with their comments, and the sums.
+    assert plan.count("Exchange hashpartitioning") == 4

@@ -123,3 +123,13 @@ def test_own_rules_change_only_valid_comments(spark, small_dir, tmp_path):
     own = history.kpi_history_own_rules(spark, small_dir, store_path=store)
     assert sorted(map(str, own.select(names).collect())) == sorted(map(str, usual.select(names).collect()))
     assert own.agg(F.sum("comment_valid")).first() != usual.agg(F.sum("comment_valid")).first()
+
+
+def test_gathered_weeks_are_stored_where_they_lie(spark, tmp_path):
+    """Each task holds one week, and writes it as one file itself."""
+    weeks = [dt.date(2026, 1, 5), dt.date(2026, 1, 12)]
+    rows = spark.range(0, 100, 1, 2).select("id", F.when(F.col("id") < 50, F.lit(weeks[0])).otherwise(F.lit(weeks[1])).alias("batch_date"), F.spark_partition_id().alias("task"))
+    found = stages.store_weeks(rows, str(tmp_path), weeks, gathered=True)
+    found = found.withColumn("file", F.input_file_name())
+    assert found.groupBy("batch_date").agg(F.count("*"), F.countDistinct("file"), F.min("task"), F.max("task")).orderBy("batch_date").collect() == [
+        (weeks[0], 50, 1, 0, 0), (weeks[1], 50, 1, 1, 1)]
